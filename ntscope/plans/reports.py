@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.operators import ingest, ranking, stats
+from ntscope.operators import approx, graph, ingest, quality, ranking, stats
 from ntscope.plans import jobs
-from ntscope.plans.tables import count_lines, dump_lines, statements, table, token_triples
+from ntscope.plans.tables import count_lines, dump_lines, listing, statements, table, token_triples
 from ntscope.session import input_token, work_dir
 from ntscope.sources import sinks
-from ntscope.sources.saved_counts import load_saved_counts
+from ntscope.sources.saved_counts import load_saved_counts, run_totals
 
 CURRENT_RUN = "saved/subject-counts/"
 PREVIOUS_RUN = "saved/subject-counts-prev/"
@@ -251,3 +251,87 @@ def multi_position_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statements that occur more than once."""
     return stats.duplicate_statements(statements(spark, tables_dir))
+
+
+# Saved runs and validation --------------------------------------------------
+
+
+def compare_count_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current and previous saved subject-count runs compared key by key."""
+    lines = count_lines(spark, tables_dir)
+    current, _ = load_saved_counts(lines, CURRENT_RUN, "subject")
+    previous, _ = load_saved_counts(lines, PREVIOUS_RUN, "subject")
+    return quality.compare_runs(run_totals(current), run_totals(previous))
+
+
+def saved_counts_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current saved run against token-mode subject counts of the dump."""
+    saved, _ = load_saved_counts(count_lines(spark, tables_dir), CURRENT_RUN, "subject")
+    computed = stats.subject_triple_counts(token_triples(spark, tables_dir))
+    return quality.check_counts(run_totals(saved), computed)
+
+
+def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed file: read or not, and its line, statement and rejected counts."""
+    return quality.file_inventory(listing(spark, tables_dir), table(spark, tables_dir, "nt_lines"))
+
+
+def dump_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the ingest of the dump."""
+    return quality.ingest_summary(dump_lines(spark, tables_dir))
+
+
+# Estimates --------------------------------------------------------------------
+
+
+def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct subjects, predicates, objects and terms."""
+    return approx.approx_distinct_terms(statements(spark, tables_dir))
+
+
+def approx_distinct_subjects_per_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct subjects of every predicate."""
+    return approx.approx_distinct_per_group(
+        statements(spark, tables_dir), "predicate", "subject", "distinct_subjects"
+    )
+
+
+def approx_top_predicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicates carrying at least 1% of the statements, with estimated counts."""
+    return approx.heavy_hitters(statements(spark, tables_dir), "predicate", 0.01, 0.001)
+
+
+def approx_top_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects carrying at least 0.5% of the statements, with estimated counts."""
+    return approx.heavy_hitters(statements(spark, tables_dir), "subject", 0.005, 0.001)
+
+
+def approx_subject_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles 0.5, 0.9, 0.99 and 1.0 of subject out-degree."""
+    return approx.count_quantiles(subject_triple_counts(spark, tables_dir), [0.5, 0.9, 0.99, 1.0])
+
+
+# Graph ------------------------------------------------------------------------
+
+PART_OF = "<https://vocab.example.net/core#partOf>"
+
+
+def resource_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resource labelled with the smallest resource of its component."""
+    work_dir(spark)
+    return graph.connected_components(statements(spark, tables_dir))
+
+
+def resource_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of the resources over subject-to-object links."""
+    work_dir(spark)
+    return graph.pagerank(statements(spark, tables_dir))
+
+
+def part_of_reach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each resource, how many resources it is transitively part of."""
+    work_dir(spark)
+    edges = graph.resource_edges(
+        statements(spark, tables_dir).where(F.col("predicate") == PART_OF)
+    )
+    return graph.reach_counts(edges)
