@@ -63,13 +63,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_ntriples(lines: DataFrame) -> DataFrame:
-    """The statements of the lines, with whole verbatim terms; repeats stay."""
+def parse_ntriples(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The statements of the lines, with whole verbatim terms; repeats stay.
+
+    ``keep`` names further input columns to carry along.
+    """
     is_statement, s, p, o = statement_terms(F.col("value"))
     return (
         lines.select(
             "file_name",
             "line_no",
+            *(keep or []),
             is_statement.alias("_ok"),
             s.alias("subject"),
             p.alias("predicate"),

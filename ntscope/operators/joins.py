@@ -1,0 +1,22 @@
+"""Joins with a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a small side that may be copied to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it has at most ``max_rows`` rows.
+
+    ``small`` should be cheap to count (a checkpointed or aggregated table);
+    beyond the limit Spark plans an ordinary shuffle join.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -8,14 +8,17 @@ subfolder per job and input, and replace them on every run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ntscope.operators import approx, graph, ingest, quality, ranking, stats
-from ntscope.plans import jobs
+from ntscope.plans import incremental, jobs
 from ntscope.plans.tables import count_lines, dump_lines, listing, statements, table, token_triples
 from ntscope.session import input_token, work_dir
 from ntscope.sources import sinks
+from ntscope.sources.dump import is_scanned
 from ntscope.sources.saved_counts import load_saved_counts, run_totals
 
 CURRENT_RUN = "saved/subject-counts/"
@@ -335,3 +338,43 @@ def part_of_reach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         statements(spark, tables_dir).where(F.col("predicate") == PART_OF)
     )
     return graph.reach_counts(edges)
+
+
+# Scheduled incremental runs ---------------------------------------------------
+
+
+def _daily_cutoffs(spark: SparkSession, tables_dir: str) -> list:
+    """The start of the day after every day on which a scanned file landed, in order."""
+    files = listing(spark, tables_dir).where(is_scanned(F.col("file_name")))
+    next_day = F.date_trunc("day", "modified_at") + F.expr("INTERVAL 1 DAY")
+    return [r[0] for r in files.select(next_day.alias("c")).distinct().orderBy("c").collect()]
+
+
+def _daily_runs(spark: SparkSession, tables_dir: str, job: str, fold) -> DataFrame:
+    """Run ``fold`` once per landing day, as a daily schedule would, then once more.
+
+    The last run finds nothing new and leaves the table as it is.
+    """
+    state = work_dir(spark, job, input_token(tables_dir), uuid.uuid4().hex)
+    lines = table(spark, tables_dir, "nt_lines")
+    files = listing(spark, tables_dir)
+    for cutoff in _daily_cutoffs(spark, tables_dir):
+        fold(spark, lines, files, state, landed_before=cutoff)
+    return fold(spark, lines, files, state)
+
+
+def incremental_term_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily runs folding new files into a stored term count table."""
+    return _daily_runs(spark, tables_dir, "incremental_term_stats", incremental.fold_term_stats)
+
+
+def incremental_subject_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily runs folding new files into a stored per-subject count table."""
+    return _daily_runs(
+        spark, tables_dir, "incremental_subject_counts", incremental.fold_subject_counts
+    )
+
+
+def statement_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily runs merging new files into a table of distinct statements."""
+    return _daily_runs(spark, tables_dir, "statement_upsert", incremental.upsert_statements)
