@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.operators import approx, graph, ingest, quality, ranking, stats
+from ntscope.operators import approx, dominance, graph, ingest, quality, ranking, stats
 from ntscope.plans import incremental, jobs
 from ntscope.plans.tables import count_lines, dump_lines, listing, statements, table, token_triples
 from ntscope.session import input_token, work_dir
@@ -378,3 +378,19 @@ def incremental_subject_counts_merge(spark: SparkSession, tables_dir: str) -> Da
 def statement_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily runs merging new files into a table of distinct statements."""
     return _daily_runs(spark, tables_dir, "statement_upsert", incremental.upsert_statements)
+
+
+def late_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanned files that landed after a later-named file, with how many overtook them."""
+    work_dir(spark)
+    files = listing(spark, tables_dir).where(is_scanned(F.col("file_name"))).select(
+        "file_name", "modified_at"
+    )
+    counted = dominance.overtakers(
+        spark,
+        files,
+        [F.asc("file_name")],
+        [F.asc("modified_at"), F.asc("file_name")],
+        "overtaken_by",
+    )
+    return counted.where(F.col("overtaken_by") > 0)

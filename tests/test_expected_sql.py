@@ -50,6 +50,14 @@ CASES = [
     (R.degree_histogram, X.DEGREE_HISTOGRAM),
     (R.multi_position_terms, X.MULTI_POSITION_TERMS),
     (R.duplicate_statements, X.DUPLICATE_STATEMENTS),
+    (R.compare_count_runs, X.COMPARE_COUNT_RUNS),
+    (R.saved_counts_check, X.SAVED_COUNTS_CHECK),
+    (R.dump_file_inventory, X.DUMP_FILE_INVENTORY),
+    (R.dump_summary_report, X.DUMP_SUMMARY_REPORT),
+    (R.late_dump_files, X.LATE_DUMP_FILES),
+    (R.incremental_term_stats_merge, X.INCREMENTAL_TERM_STATS_MERGE),
+    (R.incremental_subject_counts_merge, X.INCREMENTAL_SUBJECT_COUNTS_MERGE),
+    (R.statement_table_upsert, X.STATEMENT_TABLE_UPSERT),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(tables_root(), f))]
