@@ -7,8 +7,8 @@ survive intact. Every function here returns a ``Column`` built from Spark's
 own expressions, so it runs inside whole-stage code generation.
 
 Each Spark regex function decodes its whole input string once, and literals
-can be a megabyte long, so the parser below runs one regex per line and then
-cuts the result with byte-level string functions.
+can be a megabyte long, so the parser runs one regex per line and then cuts
+the result with byte-level string functions.
 """
 
 from __future__ import annotations
@@ -66,27 +66,37 @@ def first_token_or_empty(value: Column) -> Column:
     return F.coalesce(first_tokens(value, 1)[0], F.lit(""))
 
 
-def statement_terms(value: Column) -> tuple[Column, Column, Column, Column]:
-    """Match a line against the N-Triples grammar.
-
-    Returns ``(is_statement, subject, predicate, object)``. The terms are
-    verbatim and null unless the line is a statement. A match is rewritten to
-    ``subject predicate object``: subjects and predicates cannot hold a space,
-    so the first two spaces cut the terms apart, and the rewrite always differs
-    from a matching line (it lacks the final dot), so comparing it with the
-    input tells whether the line matched.
+def rewrite_statement(value: Column) -> Column:
+    """A statement line rewritten to ``subject predicate object``; other lines unchanged.
+
+    Subjects and predicates cannot hold a space, so the first two spaces of
+    the rewrite cut the terms apart, and the rewrite always differs from a
+    matching line (it lacks the final dot), so comparing it with the input
+    tells whether the line matched.
     """
-    rewritten = F.regexp_replace(value, F.lit(STATEMENT), F.lit("$1 $2 $3"))
-    is_statement = rewritten != value
+    return F.regexp_replace(value, F.lit(STATEMENT), F.lit("$1 $2 $3"))
+
+
+def split_rewritten(rewritten: Column) -> tuple[Column, Column, Column]:
+    """``(subject, predicate, object)`` of a rewritten statement line."""
     subject = F.substring_index(rewritten, " ", 1)
     predicate = F.substring_index(F.substring_index(rewritten, " ", 2), " ", -1)
     obj = F.substr(rewritten, F.length(subject) + F.length(predicate) + F.lit(3))
-    return (
-        is_statement,
-        F.when(is_statement, subject),
-        F.when(is_statement, predicate),
-        F.when(is_statement, obj),
-    )
+    return subject, predicate, obj
+
+
+def statement_terms(value: Column) -> tuple[Column, Column, Column, Column]:
+    """Match a line against the N-Triples grammar in one expression.
+
+    Returns ``(is_statement, subject, predicate, object)``; the terms are
+    verbatim and null unless the line is a statement. Each use repeats the
+    match, so DataFrame code should compute ``rewrite_statement`` once into a
+    column and split that (as ``ntscope.operators.ingest`` does).
+    """
+    rewritten = rewrite_statement(value)
+    is_statement = rewritten != value
+    s, p, o = split_rewritten(rewritten)
+    return is_statement, F.when(is_statement, s), F.when(is_statement, p), F.when(is_statement, o)
 
 
 def line_kind(value: Column, is_statement: Column) -> Column:

@@ -6,8 +6,8 @@ DataFrame programs: each round is a few joins and aggregations, and the
 state of a round is checkpointed to the session's reliable checkpoint folder
 so lineage stays short and a lost executor costs one round, not the run.
 
-Node strings are replaced by ``bigint`` ids before iterating. The ids are
-numbered in ascending byte order of the strings, so "smallest string" and
+Node strings are replaced by ``bigint`` ids before iterating. The ids
+ascend with the byte order of the strings, so "smallest string" and
 "smallest id" agree, and every join of the loop is on a fixed-width key.
 
 Hub nodes (one subject holding a third of the edges) are handled by
@@ -17,11 +17,12 @@ splits a skewed join partition across tasks.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ntscope.functions.ntriples import is_resource
-from ntscope.operators.numbering import number_rows
 
 
 def resource_edges(triples: DataFrame) -> DataFrame:
@@ -38,8 +39,15 @@ def resource_nodes(triples: DataFrame) -> DataFrame:
 
 
 def node_ids(nodes: DataFrame) -> DataFrame:
-    """``(node, id)`` with ids 0.. in ascending byte order of the node strings."""
-    return number_rows(nodes, [F.asc("node")], "id", start=0).checkpoint()
+    """``(node, id)``: unique ids that ascend with the byte order of the node strings.
+
+    After the sort each partition holds one range of nodes, and
+    ``monotonically_increasing_id`` numbers the rows of a partition upwards
+    under the partition index, so the ids follow the sort order. They are not
+    consecutive, which no algorithm here needs. The table is checkpointed
+    at once, so the ids stay fixed for the rest of the run.
+    """
+    return nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
 
 
 def _to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
@@ -165,27 +173,93 @@ def pagerank(
     return ids.join(x, "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
+# Edge lists up to this size are copied to every task for a local search.
+LOCAL_SEARCH_EDGES = 5_000_000
+
+
+def _bfs_counts(shared):
+    # a nested function travels to the workers by value, with no import of this package
+    def run(batches):
+        indptr, indices, index = shared.value
+        n = len(indptr) - 1
+        for pdf in batches:
+            nodes = pdf["node"]
+            starts = np.array([index[x] for x in nodes], dtype="int64")
+            reach = np.zeros(len(starts), dtype="int64")
+            depth = np.zeros(len(starts), dtype="int64")
+            for i, s in enumerate(starts):
+                seen = np.zeros(n, dtype=bool)
+                frontier = np.array([s], dtype="int64")
+                level = 0
+                while frontier.size:
+                    level += 1
+                    lo, hi = indptr[frontier], indptr[frontier + 1]
+                    lens = hi - lo
+                    total = int(lens.sum())
+                    if total == 0:
+                        break
+                    base = np.repeat(lo - np.concatenate(([0], np.cumsum(lens)[:-1])), lens)
+                    nb = np.unique(indices[base + np.arange(total)])
+                    nb = nb[~seen[nb]]
+                    if nb.size == 0:
+                        break
+                    seen[nb] = True
+                    reach[i] += nb.size
+                    depth[i] = level
+                    frontier = nb
+            yield pd.DataFrame({"node": nodes, "reach": reach, "depth": depth})
+
+    return run
+
+
 def reach_counts(edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
     """Per source node: distinct nodes reachable by one or more edges, and the depth.
 
-    ``edges`` has ``src`` and ``dst``. A breadth-first search runs from every
-    source at once: each round extends the frontier by one edge and drops the
-    (source, node) pairs already reached, so every pair is found at its
-    shortest distance and cycles end. ``depth`` is the largest such distance.
+    ``edges`` has ``src`` and ``dst``. ``reach`` counts the nodes reachable
+    by one or more edges (the source itself only when it lies on a cycle)
+    and ``depth`` is the largest shortest-path length to any of them.
+
+    When the de-duplicated edge list has at most ``LOCAL_SEARCH_EDGES`` rows,
+    it is broadcast as a compressed adjacency array and the sources are
+    spread over tasks, each running a vectorised breadth-first search per
+    source: the work grows with the reachable pairs but nothing is shuffled.
+    Larger edge lists take the distributed search of ``reach_counts_joined``.
+    """
+    spark = edges.sparkSession
+    distinct_edges = edges.select("src", "dst").distinct().checkpoint()
+    if distinct_edges.limit(LOCAL_SEARCH_EDGES + 1).count() > LOCAL_SEARCH_EDGES:
+        ids = node_ids(
+            distinct_edges.select(F.col("src").alias("node"))
+            .union(distinct_edges.select(F.col("dst").alias("node")))
+            .distinct()
+        )
+        return reach_counts_joined(ids, _to_ids(distinct_edges, ids).checkpoint(), max_rounds)
+    pairs = distinct_edges.toPandas()
+    codes, names = pd.factorize(pd.concat([pairs["src"], pairs["dst"]], ignore_index=True))
+    m = len(pairs)
+    src, dst = codes[:m].astype("int64"), codes[m:].astype("int64")
+    order = np.argsort(src, kind="stable")
+    indices = dst[order]
+    indptr = np.concatenate(([0], np.cumsum(np.bincount(src, minlength=len(names))))).astype("int64")
+    index = {name: i for i, name in enumerate(names)}
+    shared = spark.sparkContext.broadcast((indptr, indices, index))
+    parts = max(1, spark.sparkContext.defaultParallelism * 2)
+    sources = distinct_edges.select(F.col("src").alias("node")).distinct().repartition(parts)
+    return sources.mapInPandas(_bfs_counts(shared), "node string, reach long, depth long")
+
+
+def reach_counts_joined(ids: DataFrame, e: DataFrame, max_rounds: int = 100000) -> DataFrame:
+    """Distributed breadth-first search for ``reach_counts`` on edge ids ``(a, b)``.
+
+    Each round joins the frontier with the edges, de-duplicates the new
+    (source, node) pairs and drops those reached before; every level is
+    checkpointed, and the union of levels gives the counts.
     """
-    ids = node_ids(
-        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    )
-    e = _to_ids(edges, ids).distinct().checkpoint()
     nexts = e.select(F.col("a").alias("node"), F.col("b").alias("next"))
     frontier = e.select(F.col("a").alias("start"), F.col("b").alias("node"), F.lit(1).alias("d"))
     reached = frontier
     for level in range(2, max_rounds + 2):
-        step = (
-            frontier.join(nexts, "node")
-            .select("start", F.col("next").alias("node"))
-            .distinct()
-        )
+        step = frontier.join(nexts, "node").select("start", F.col("next").alias("node")).distinct()
         frontier = (
             step.join(reached.select("start", "node"), ["start", "node"], "left_anti")
             .withColumn("d", F.lit(level))

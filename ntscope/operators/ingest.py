@@ -21,7 +21,8 @@ from ntscope.functions.ntriples import (
     first_tokens,
     has_content,
     line_kind,
-    statement_terms,
+    rewrite_statement,
+    split_rewritten,
 )
 
 TRIPLE_COLUMNS = ["file_name", "line_no", "subject", "predicate", "object"]
@@ -44,6 +45,16 @@ def tokenize_triples(lines: DataFrame) -> DataFrame:
     )
 
 
+_TERMS = "array<struct<subject:string,predicate:string,object:string>>"
+
+
+def _rewritten(lines: DataFrame, cols: list[str]) -> DataFrame:
+    # The match runs once, in its own projection. Later steps read ``_rw``
+    # through a generator, which Catalyst does not fold back into a filter,
+    # so no plan repeats the regex.
+    return lines.select(*cols, rewrite_statement(F.col("value")).alias("_rw"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """N-Triples mode for every line: its kind and, for statements, its terms.
 
@@ -51,37 +62,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     line's ``file_name``, ``line_no`` and ``value`` and the three terms (null
     unless the line is a statement).
     """
-    is_statement, s, p, o = statement_terms(F.col("value"))
-    return lines.select(
-        "file_name",
-        "line_no",
-        "value",
-        line_kind(F.col("value"), is_statement).alias("kind"),
-        s.alias("subject"),
-        p.alias("predicate"),
-        o.alias("object"),
+    rw = _rewritten(lines, ["file_name", "line_no", "value"])
+    ok = F.col("_rw") != F.col("value")
+    s, p, o = split_rewritten(F.col("_rw"))
+    item = F.struct(
+        line_kind(F.col("value"), ok).alias("kind"),
+        F.when(ok, s).alias("subject"),
+        F.when(ok, p).alias("predicate"),
+        F.when(ok, o).alias("object"),
     )
+    return rw.select("file_name", "line_no", "value", F.inline(F.array(item)))
 
 
 def parse_ntriples(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The statements of the lines, with whole verbatim terms; repeats stay.
 
-    ``keep`` names further input columns to carry along.
+    ``keep`` names further input columns to carry along. Each statement line
+    yields one row and every other line none.
     """
-    is_statement, s, p, o = statement_terms(F.col("value"))
-    return (
-        lines.select(
-            "file_name",
-            "line_no",
-            *(keep or []),
-            is_statement.alias("_ok"),
-            s.alias("subject"),
-            p.alias("predicate"),
-            o.alias("object"),
-        )
-        .where("_ok")
-        .drop("_ok")
+    cols = ["file_name", "line_no", *(keep or [])]
+    rw = _rewritten(lines, [*cols, "value"])
+    s, p, o = split_rewritten(F.col("_rw"))
+    item = F.struct(s.alias("subject"), p.alias("predicate"), o.alias("object"))
+    terms = F.when(F.col("_rw") != F.col("value"), F.array(item)).otherwise(
+        F.array().cast(_TERMS)
     )
+    return rw.select(*cols, F.inline(terms))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
