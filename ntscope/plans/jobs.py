@@ -53,15 +53,17 @@ def token_ingest(lines: DataFrame, out: str) -> str:
 
 
 def term_stats(triples: DataFrame, out: str) -> DataFrame:
-    """Count each term per position and write ``term,s,p,o`` lines in term order."""
-    counts = stats.term_position_counts(triples)
-    sinks.write_term_stats(counts, out)
-    return counts
+    """Count each term per position and write ``term,s,p,o`` lines in term order.
+
+    Returns the written lines read back, so the counts are computed once.
+    """
+    sinks.write_term_stats(stats.term_position_counts(triples), out)
+    return sinks.parse_term_stats_lines(read_text_lines(triples.sparkSession, out))
 
 
 def predicate_ranking(triples: DataFrame, out: str) -> DataFrame:
     """Rank every predicate by count, with no limit, and write ranking lines."""
-    ranked = ranking.sort_by_count(stats.predicate_counts(triples), "predicate")
+    ranked = ranking.sort_by_count(stats.predicate_counts(triples), "predicate").checkpoint()
     sinks.write_ranking(ranked, "predicate", out, order=[F.asc("position")])
     return ranked
 
@@ -74,10 +76,13 @@ def top_predicates(triples: DataFrame, out: str, k: int = 10) -> DataFrame:
 
 
 def subject_counts(triples: DataFrame, out: str) -> DataFrame:
-    """Count triples per subject and save ``subject,n`` lines in subject order."""
-    counts = stats.subject_triple_counts(triples)
-    sinks.write_counts(counts, "subject", out)
-    return counts
+    """Count triples per subject and save ``subject,n`` lines in subject order.
+
+    Returns the saved lines read back at their last comma.
+    """
+    sinks.write_counts(stats.subject_triple_counts(triples), "subject", out)
+    saved = parse_count_lines(read_text_lines(triples.sparkSession, out), "subject")
+    return saved.select("subject", "n")
 
 
 def rank_saved_counts(
