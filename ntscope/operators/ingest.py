@@ -1,7 +1,6 @@
 """Turning dump lines into triples.
 
-Two ingest modes mirror the two ways the classic statistics jobs can read a
-dump. Token mode splits a line into its first three whitespace tokens and
+Two ingest modes exist. Token mode splits a line into its first three whitespace tokens and
 never rejects a line; a literal with spaces is cut at its first space.
 N-Triples mode keeps whole terms and sorts every line into a statement, a
 skipped line (blank or comment) or a rejected line, so that no malformed

@@ -2,10 +2,10 @@
 
 Each job takes its input DataFrames and output paths, writes with
 ``overwrite`` so that a rerun replaces the earlier result, and returns the
-result rows as a DataFrame. The three classic statistics jobs exist in two
-readings: as their code computes (token mode, no limit, line counts) and as
-their description promises (whole terms, a top-10 limit, distinct
-predicates).
+result rows as a DataFrame. Term counts, predicate rankings and subject
+rankings each come in two modes: token mode (first three whitespace tokens,
+no limit, line counts) and N-Triples mode (whole terms, a top-10 limit,
+distinct predicates).
 """
 
 from __future__ import annotations

@@ -98,7 +98,7 @@ def token_triples_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# The classic statistics jobs ------------------------------------------------
+# Term count and ranking jobs -------------------------------------------------
 
 
 def term_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
