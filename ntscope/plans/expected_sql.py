@@ -71,33 +71,33 @@ positions AS (
 )"""
 
 
-def _with(ctes: str, body: str) -> str:
+def with_ctes(ctes: str, body: str) -> str:
     return "WITH " + ctes.strip() + "\n" + body
 
 
-SCAN_DUMP_LINES = _with(DUMP_LINES, "SELECT * FROM dump_lines")
+SCAN_DUMP_LINES = with_ctes(DUMP_LINES, "SELECT * FROM dump_lines")
 
-SCAN_DUMP_LINES_GLOB = _with(
+SCAN_DUMP_LINES_GLOB = with_ctes(
     DUMP_LINES, "SELECT * FROM dump_lines WHERE ends_with(file_name, '.nt')"
 )
 
-DROP_BLANK_LINES = _with(
+DROP_BLANK_LINES = with_ctes(
     DUMP_LINES, "SELECT * FROM dump_lines WHERE regexp_matches(value, '[^ \\t\\n\\r\\f]')"
 )
 
-TOKENIZE_TRIPLES = _with(TOKENS, "SELECT * FROM tokens")
+TOKENIZE_TRIPLES = with_ctes(TOKENS, "SELECT * FROM tokens")
 
-PARSE_NTRIPLES = _with(CLASSIFIED, "SELECT * FROM statements")
+PARSE_NTRIPLES = with_ctes(CLASSIFIED, "SELECT * FROM statements")
 
-REJECTED_NTRIPLES_LINES = _with(
+REJECTED_NTRIPLES_LINES = with_ctes(
     CLASSIFIED, "SELECT file_name, line_no, value FROM classified WHERE kind = 'rejected'"
 )
 
-TERM_POSITIONS = _with(POSITIONS, "SELECT * FROM positions")
+TERM_POSITIONS = with_ctes(POSITIONS, "SELECT * FROM positions")
 
-TERMS_AT_POSITION = _with(POSITIONS, "SELECT * FROM positions WHERE pos = 1")
+TERMS_AT_POSITION = with_ctes(POSITIONS, "SELECT * FROM positions WHERE pos = 1")
 
-SUBJECT_PREDICATE_PAIRS = _with(TOKENS, "SELECT file_name, line_no, subject, predicate FROM tokens")
+SUBJECT_PREDICATE_PAIRS = with_ctes(TOKENS, "SELECT file_name, line_no, subject, predicate FROM tokens")
 
 _COUNT_LINES = """
 saved AS (
@@ -109,18 +109,18 @@ saved AS (
 ),
 parsed AS (SELECT file_name, line_no, subject, n FROM saved WHERE shaped AND n IS NOT NULL)"""
 
-LOAD_SAVED_COUNTS = _with(_COUNT_LINES, "SELECT * FROM parsed")
+LOAD_SAVED_COUNTS = with_ctes(_COUNT_LINES, "SELECT * FROM parsed")
 
-_TERM_STATS_BODY = """
+TERM_STATS_BODY = """
 SELECT term,
        count(*) FILTER (WHERE pos = 0) AS subject_count,
        count(*) FILTER (WHERE pos = 1) AS predicate_count,
        count(*) FILTER (WHERE pos = 2) AS object_count
 FROM positions WHERE term IS NOT NULL GROUP BY term"""
 
-TERM_STATS_NTRIPLES_JOB = _with(POSITIONS, _TERM_STATS_BODY)
+TERM_STATS_NTRIPLES_JOB = with_ctes(POSITIONS, TERM_STATS_BODY)
 
-TERM_STATS_JOB = _with(
+TERM_STATS_JOB = with_ctes(
     TOKENS
     + """,
 positions AS (
@@ -128,46 +128,46 @@ positions AS (
   UNION ALL SELECT 1, predicate FROM tokens
   UNION ALL SELECT 2, object FROM tokens
 )""",
-    _TERM_STATS_BODY,
+    TERM_STATS_BODY,
 )
 
 NTRIPLES_INGEST_JOB = PARSE_NTRIPLES
 TOKEN_TRIPLES_INGEST_JOB = TOKENIZE_TRIPLES
 
-PREDICATE_RANKING_JOB = _with(
+PREDICATE_RANKING_JOB = with_ctes(
     TOKENS,
     """SELECT predicate, n, row_number() OVER (ORDER BY n DESC, predicate) AS position
 FROM (SELECT predicate, count(*) AS n FROM tokens WHERE predicate IS NOT NULL GROUP BY predicate)""",
 )
 
-PREDICATE_COUNTS = _with(
+PREDICATE_COUNTS = with_ctes(
     CLASSIFIED, "SELECT predicate, count(*) AS n FROM statements GROUP BY predicate"
 )
 
-TOP_PREDICATES_JOB = _with(
+TOP_PREDICATES_JOB = with_ctes(
     CLASSIFIED,
     """SELECT predicate, n, row_number() OVER (ORDER BY n DESC, predicate) AS position
 FROM (SELECT predicate, count(*) AS n FROM statements GROUP BY predicate)
 ORDER BY n DESC, predicate LIMIT 10""",
 )
 
-SUBJECT_COUNTS_JOB = _with(TOKENS, "SELECT subject, count(*) AS n FROM tokens GROUP BY subject")
+SUBJECT_COUNTS_JOB = with_ctes(TOKENS, "SELECT subject, count(*) AS n FROM tokens GROUP BY subject")
 
-TOP_SUBJECTS_JOB = _with(
+TOP_SUBJECTS_JOB = with_ctes(
     TOKENS,
     """SELECT subject, n, CAST(dense_rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank
 FROM (SELECT subject, count(*) AS n FROM tokens GROUP BY subject)
 QUALIFY dense_rank() OVER (ORDER BY n DESC) <= 10""",
 )
 
-TOP_SUBJECTS_BY_PREDICATES_JOB = _with(
+TOP_SUBJECTS_BY_PREDICATES_JOB = with_ctes(
     CLASSIFIED,
     """SELECT subject, n, row_number() OVER (ORDER BY n DESC, subject) AS position
 FROM (SELECT subject, count(DISTINCT predicate) AS n FROM statements GROUP BY subject)
 ORDER BY n DESC, subject LIMIT 10""",
 )
 
-SAVED_COUNTS_RANKING_JOB = _with(
+SAVED_COUNTS_RANKING_JOB = with_ctes(
     _COUNT_LINES,
     """SELECT file_name, line_no, subject, n,
        CAST(dense_rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank
@@ -175,7 +175,7 @@ FROM parsed WHERE starts_with(file_name, 'saved/subject-counts/')
 QUALIFY dense_rank() OVER (ORDER BY n DESC) <= 10""",
 )
 
-COMPARE_COUNT_RUNS = _with(
+COMPARE_COUNT_RUNS = with_ctes(
     _COUNT_LINES
     + """,
 cur AS (SELECT subject, sum(n)::BIGINT AS n FROM parsed
@@ -187,22 +187,22 @@ prev AS (SELECT subject, sum(n)::BIGINT AS n FROM parsed
 FROM cur FULL OUTER JOIN prev ON cur.subject = prev.subject""",
 )
 
-SUBJECT_TRIPLE_COUNTS = _with(
+SUBJECT_TRIPLE_COUNTS = with_ctes(
     CLASSIFIED, "SELECT subject, count(*) AS n FROM statements GROUP BY subject"
 )
 
-SUBJECT_DISTINCT_PREDICATES = _with(
+SUBJECT_DISTINCT_PREDICATES = with_ctes(
     CLASSIFIED, "SELECT subject, count(DISTINCT predicate) AS n FROM statements GROUP BY subject"
 )
 
-SUBJECT_COUNTS_PARITY = _with(
+SUBJECT_COUNTS_PARITY = with_ctes(
     DUMP_LINES,
     f"""SELECT coalesce(nullif(regexp_split_to_array(ltrim(value, {_WS}), '[ \\t\\n\\r\\f]+')[1], ''), '')
          AS subject, count(*) AS n
 FROM dump_lines GROUP BY 1""",
 )
 
-COUNT_GROUPS = _with(
+COUNT_GROUPS = with_ctes(
     CLASSIFIED,
     """SELECT n, list_sort(list(predicate)) AS terms
 FROM (SELECT predicate, count(*) AS n FROM statements GROUP BY predicate) GROUP BY n""",
@@ -216,24 +216,24 @@ def _ties(counts_sql: str, key: str) -> str:
 FROM ({counts_sql}) QUALIFY dense_rank() OVER (ORDER BY n DESC) <= 10"""
 
 
-TOP_PREDICATES_WITH_TIES = _with(
+TOP_PREDICATES_WITH_TIES = with_ctes(
     CLASSIFIED, _ties("SELECT predicate, count(*) AS n FROM statements GROUP BY predicate", "predicate")
 )
 
-TOP_SUBJECTS_BY_TRIPLES = _with(
+TOP_SUBJECTS_BY_TRIPLES = with_ctes(
     CLASSIFIED, _ties("SELECT subject, count(*) AS n FROM statements GROUP BY subject", "subject")
 )
 
-TOP_SUBJECTS_BY_PREDICATES_WITH_TIES = _with(
+TOP_SUBJECTS_BY_PREDICATES_WITH_TIES = with_ctes(
     CLASSIFIED,
     _ties("SELECT subject, count(DISTINCT predicate) AS n FROM statements GROUP BY subject", "subject"),
 )
 
-TOP_OBJECTS = _with(
+TOP_OBJECTS = with_ctes(
     CLASSIFIED, _ties("SELECT object, count(*) AS n FROM statements GROUP BY object", "object")
 )
 
-TOP_OBJECTS_PER_PREDICATE = _with(
+TOP_OBJECTS_PER_PREDICATE = with_ctes(
     CLASSIFIED,
     """SELECT predicate, CAST(rank AS INTEGER) AS rank, object, n FROM (
   SELECT predicate, object, n,
@@ -242,26 +242,26 @@ TOP_OBJECTS_PER_PREDICATE = _with(
 WHERE rank <= 3""",
 )
 
-SUBJECT_PREDICATE_COUNTS = _with(
+SUBJECT_PREDICATE_COUNTS = with_ctes(
     CLASSIFIED,
     "SELECT subject, predicate, count(*) AS n FROM statements GROUP BY subject, predicate",
 )
 
-CHARACTERISTIC_SETS = _with(
+CHARACTERISTIC_SETS = with_ctes(
     CLASSIFIED,
     """SELECT predicates, count(*) AS subjects, sum(statements)::BIGINT AS statements FROM (
   SELECT subject, list_sort(list(DISTINCT predicate)) AS predicates, count(*) AS statements
   FROM statements GROUP BY subject) GROUP BY predicates""",
 )
 
-PREDICATE_PROFILE = _with(
+PREDICATE_PROFILE = with_ctes(
     CLASSIFIED,
     """SELECT predicate, count(*) AS statements, count(DISTINCT subject) AS distinct_subjects,
        count(DISTINCT object) AS distinct_objects
 FROM statements GROUP BY predicate""",
 )
 
-TERM_KIND_COUNTS = _with(
+TERM_KIND_COUNTS = with_ctes(
     POSITIONS,
     """SELECT CAST(pos AS INTEGER) AS pos,
        CASE WHEN starts_with(term, '<') THEN 'iri' WHEN starts_with(term, '_:') THEN 'blank'
@@ -270,25 +270,25 @@ TERM_KIND_COUNTS = _with(
 FROM positions GROUP BY 1, 2""",
 )
 
-DEGREE_HISTOGRAM = _with(
+DEGREE_HISTOGRAM = with_ctes(
     CLASSIFIED,
     """SELECT n, count(*) AS subjects
 FROM (SELECT subject, count(*) AS n FROM statements GROUP BY subject) GROUP BY n""",
 )
 
-MULTI_POSITION_TERMS = _with(
+MULTI_POSITION_TERMS = with_ctes(
     POSITIONS,
-    f"""SELECT * FROM ({_TERM_STATS_BODY})
+    f"""SELECT * FROM ({TERM_STATS_BODY})
 WHERE (subject_count > 0)::INT + (predicate_count > 0)::INT + (object_count > 0)::INT >= 2""",
 )
 
-DUPLICATE_STATEMENTS = _with(
+DUPLICATE_STATEMENTS = with_ctes(
     CLASSIFIED,
     """SELECT subject, predicate, object, count(*) AS occurrences, count(DISTINCT file_name) AS files
 FROM statements GROUP BY subject, predicate, object HAVING count(*) > 1""",
 )
 
-DUMP_SUMMARY_REPORT = _with(
+DUMP_SUMMARY_REPORT = with_ctes(
     CLASSIFIED,
     """SELECT
   (SELECT count(DISTINCT file_name) FROM dump_lines) AS files_read,
@@ -330,7 +330,7 @@ SELECT a.file_name, a.modified_at, count(*) AS overtaken_by
 FROM f a JOIN f b ON b.file_name > a.file_name AND b.modified_at < a.modified_at
 GROUP BY a.file_name, a.modified_at"""
 
-SAVED_COUNTS_CHECK = _with(
+SAVED_COUNTS_CHECK = with_ctes(
     _COUNT_LINES
     + ",\n"
     + TOKENS.strip()
@@ -344,53 +344,19 @@ computed_n AS (SELECT subject, count(*) AS n FROM tokens GROUP BY subject)""",
 FROM saved_n s FULL OUTER JOIN computed_n c ON s.subject = c.subject""",
 )
 
-_LANDED = CLASSIFIED + """,
+LANDED = CLASSIFIED + """,
 landed AS (
   SELECT s.*, d.modified_at FROM statements s JOIN dump_files d USING (file_name)
 )"""
 
-DAILY_LANDED_STATEMENTS = _with(
-    _LANDED,
-    """SELECT date_trunc('day', modified_at) AS day_start, count(*) AS statements,
-       count(DISTINCT file_name) AS files
-FROM landed GROUP BY 1""",
-)
 
-STATEMENT_TABLE_UPSERT = _with(
-    _LANDED,
+STATEMENT_TABLE_UPSERT = with_ctes(
+    LANDED,
     """SELECT subject, predicate, object, count(*) AS occurrences,
        arg_min(file_name, (modified_at, file_name)) AS first_file,
        arg_max(file_name, (modified_at, file_name)) AS last_file
 FROM landed GROUP BY subject, predicate, object""",
 )
 
-STREAM_INGEST_STATEMENTS = _with(
-    _LANDED, "SELECT file_name, line_no, subject, predicate, object FROM landed"
-)
-
-STREAM_PREDICATE_COUNTS = _with(
-    _LANDED, "SELECT predicate, count(*) AS n FROM landed GROUP BY predicate"
-)
-
-STREAM_SUBJECT_COUNTS = _with(_LANDED, "SELECT subject, count(*) AS n FROM landed GROUP BY subject")
-
-STREAM_TOP_PREDICATES = _with(
-    _LANDED,
-    """SELECT predicate, n, row_number() OVER (ORDER BY n DESC, predicate) AS position
-FROM (SELECT predicate, count(*) AS n FROM landed GROUP BY predicate)
-ORDER BY n DESC, predicate LIMIT 10""",
-)
-
-STREAM_TERM_STATS = _with(
-    _LANDED
-    + """,
-positions AS (
-  SELECT 0 AS pos, subject AS term FROM landed
-  UNION ALL SELECT 1, predicate FROM landed
-  UNION ALL SELECT 2, object FROM landed
-)""",
-    _TERM_STATS_BODY,
-)
-
 INCREMENTAL_TERM_STATS_MERGE = TERM_STATS_NTRIPLES_JOB
 INCREMENTAL_SUBJECT_COUNTS_MERGE = SUBJECT_TRIPLE_COUNTS
