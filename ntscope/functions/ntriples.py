@@ -120,3 +120,53 @@ def term_kind(term: Column) -> Column:
 def is_resource(term: Column) -> Column:
     """True for IRIs and blank nodes, the terms that are graph nodes."""
     return term.startswith("<") | term.startswith("_:")
+
+
+def literal_suffix(term: Column) -> Column:
+    """What follows a literal's closing quote: '', '@tag' or '^^<datatype>'.
+
+    Quotes inside a literal are escaped and a datatype IRI holds none, so the
+    text after the last quote is the suffix. The search runs from the end of
+    the term, so a megabyte literal costs no more than a short one. Null for
+    IRIs and blank nodes.
+    """
+    return F.when(term.startswith('"'), F.substring_index(term, '"', -1))
+
+
+def literal_language(term: Column) -> Column:
+    """The language tag of a literal in lower case, or null.
+
+    Language tags are case-insensitive (BCP 47), so '@EN' and '@en' are one
+    language.
+    """
+    suffix = literal_suffix(term)
+    return F.when(suffix.startswith("@"), F.lower(F.substr(suffix, F.lit(2))))
+
+
+def literal_datatype(term: Column) -> Column:
+    """The datatype IRI of a typed literal, brackets kept, or null."""
+    suffix = literal_suffix(term)
+    return F.when(suffix.startswith("^^"), F.substr(suffix, F.lit(3)))
+
+
+def literal_form(term: Column) -> Column:
+    """'language', 'datatype' or 'plain' for a literal; null for other terms."""
+    suffix = literal_suffix(term)
+    return (
+        F.when(suffix.startswith("@"), F.lit("language"))
+        .when(suffix.startswith("^^"), F.lit("datatype"))
+        .when(suffix.isNotNull(), F.lit("plain"))
+    )
+
+
+def iri_namespace(iri: Column) -> Column:
+    """The namespace of an IRI term: its text up to the last '#', else the last '/'.
+
+    The result keeps the angle brackets, as in ``<https://example.org/v#>``.
+    An IRI with neither character is its own namespace.
+    """
+    after_hash = F.substring_index(iri, "#", -1)
+    after_slash = F.substring_index(iri, "/", -1)
+    local = F.when(F.instr(iri, "#") > 0, after_hash).when(F.instr(iri, "/") > 0, after_slash)
+    cut = F.substr(iri, F.lit(1), F.length(iri) - F.length(local))
+    return F.when(local.isNull(), iri).otherwise(F.concat(cut, F.lit(">")))

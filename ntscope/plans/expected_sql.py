@@ -360,3 +360,46 @@ FROM landed GROUP BY subject, predicate, object""",
 
 INCREMENTAL_TERM_STATS_MERGE = TERM_STATS_NTRIPLES_JOB
 INCREMENTAL_SUBJECT_COUNTS_MERGE = SUBJECT_TRIPLE_COUNTS
+
+# Literal profiles: the annotation after a literal's closing quote.
+_LITERALS = CLASSIFIED + r""",
+literals AS (
+  SELECT predicate, object,
+         regexp_extract(object, '(?s)\A"(?:[^"\\]|\\.)*"(.*)\z', 1) AS suffix
+  FROM statements WHERE starts_with(object, '"')
+)"""
+
+LITERAL_LANGUAGE_PROFILE = with_ctes(
+    _LITERALS,
+    """SELECT predicate,
+       CASE WHEN starts_with(suffix, '@') THEN 'language'
+            WHEN starts_with(suffix, '^^') THEN 'datatype' ELSE 'plain' END AS form,
+       CASE WHEN starts_with(suffix, '@') THEN lower(substr(suffix, 2)) END AS language,
+       count(*) AS statements
+FROM literals GROUP BY ALL""",
+)
+
+DATATYPE_PROFILE = with_ctes(
+    _LITERALS,
+    """SELECT predicate, substr(suffix, 3) AS datatype, count(*) AS statements,
+       count(DISTINCT object) AS distinct_values
+FROM literals WHERE starts_with(suffix, '^^') GROUP BY ALL""",
+)
+
+VOCABULARY_USAGE = with_ctes(
+    CLASSIFIED,
+    """SELECT CASE WHEN contains(predicate, '#') THEN regexp_extract(predicate, '^(.*#)', 1) || '>'
+            WHEN contains(predicate, '/') THEN regexp_extract(predicate, '^(.*/)', 1) || '>'
+            ELSE predicate END AS namespace,
+       count(*) AS statements, count(DISTINCT predicate) AS predicates
+FROM statements GROUP BY ALL""",
+)
+
+DANGLING_REFERENCES = with_ctes(
+    CLASSIFIED,
+    """SELECT object, count(*) AS occurrences
+FROM statements o
+WHERE starts_with(object, '<')
+  AND NOT EXISTS (SELECT 1 FROM statements s WHERE s.subject = o.object)
+GROUP BY object""",
+)

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.operators import approx, dominance, graph, ingest, quality, ranking, stats
+from ntscope.operators import approx, dominance, graph, ingest, profiles, quality, ranking, stats
 from ntscope.plans import incremental, jobs
 from ntscope.plans.tables import count_lines, dump_lines, listing, statements, table, token_triples
 from ntscope.session import input_token, work_dir
@@ -256,6 +256,29 @@ def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.duplicate_statements(statements(spark, tables_dir))
 
 
+# Profiles -------------------------------------------------------------------
+
+
+def literal_language_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Literal objects per predicate, form and language tag."""
+    return profiles.literal_language_profile(statements(spark, tables_dir))
+
+
+def datatype_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed literal objects per predicate and datatype."""
+    return profiles.datatype_profile(statements(spark, tables_dir))
+
+
+def vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements and distinct predicates per predicate namespace."""
+    return profiles.vocabulary_usage(statements(spark, tables_dir))
+
+
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IRI objects never described as a subject, with their occurrence counts."""
+    return profiles.dangling_references(statements(spark, tables_dir))
+
+
 # Saved runs and validation --------------------------------------------------
 
 

@@ -50,6 +50,10 @@ CASES = [
     (R.degree_histogram, X.DEGREE_HISTOGRAM),
     (R.multi_position_terms, X.MULTI_POSITION_TERMS),
     (R.duplicate_statements, X.DUPLICATE_STATEMENTS),
+    (R.literal_language_profile, X.LITERAL_LANGUAGE_PROFILE),
+    (R.datatype_profile, X.DATATYPE_PROFILE),
+    (R.vocabulary_usage, X.VOCABULARY_USAGE),
+    (R.dangling_references, X.DANGLING_REFERENCES),
     (R.compare_count_runs, X.COMPARE_COUNT_RUNS),
     (R.saved_counts_check, X.SAVED_COUNTS_CHECK),
     (R.dump_file_inventory, X.DUMP_FILE_INVENTORY),
