@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ntscope.functions.ntriples import is_resource
+from ntscope.operators.numbering import number_rows
 
 
 def resource_edges(triples: DataFrame) -> DataFrame:
@@ -180,16 +181,18 @@ LOCAL_SEARCH_EDGES = 5_000_000
 def _bfs_counts(shared):
     # a nested function travels to the workers by value, with no import of this package
     def run(batches):
-        indptr, indices, index = shared.value
+        indptr, indices = shared.value
         n = len(indptr) - 1
+        # one visited buffer per task, cleared through the nodes a search
+        # touched, so a search costs its reachable set, not the graph size
+        seen = np.zeros(n, dtype=bool)
         for pdf in batches:
-            nodes = pdf["node"]
-            starts = np.array([index[x] for x in nodes], dtype="int64")
+            starts = pdf["id"].to_numpy(dtype="int64")
             reach = np.zeros(len(starts), dtype="int64")
             depth = np.zeros(len(starts), dtype="int64")
             for i, s in enumerate(starts):
-                seen = np.zeros(n, dtype=bool)
                 frontier = np.array([s], dtype="int64")
+                touched = []
                 level = 0
                 while frontier.size:
                     level += 1
@@ -204,48 +207,57 @@ def _bfs_counts(shared):
                     if nb.size == 0:
                         break
                     seen[nb] = True
+                    touched.append(nb)
                     reach[i] += nb.size
                     depth[i] = level
                     frontier = nb
-            yield pd.DataFrame({"node": nodes, "reach": reach, "depth": depth})
+                for nb in touched:
+                    seen[nb] = False
+            yield pd.DataFrame({"id": starts, "reach": reach, "depth": depth})
 
     return run
 
 
-def reach_counts(edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def reach_counts(
+    edges: DataFrame, max_rounds: int = 100000, local_limit: int = LOCAL_SEARCH_EDGES
+) -> DataFrame:
     """Per source node: distinct nodes reachable by one or more edges, and the depth.
 
     ``edges`` has ``src`` and ``dst``. ``reach`` counts the nodes reachable
     by one or more edges (the source itself only when it lies on a cycle)
     and ``depth`` is the largest shortest-path length to any of them.
 
-    When the de-duplicated edge list has at most ``LOCAL_SEARCH_EDGES`` rows,
-    it is broadcast as a compressed adjacency array and the sources are
-    spread over tasks, each running a vectorised breadth-first search per
-    source: the work grows with the reachable pairs but nothing is shuffled.
-    Larger edge lists take the distributed search of ``reach_counts_joined``.
+    Nodes get dense ``bigint`` ids in Spark. When the de-duplicated edge list
+    has at most ``local_limit`` rows, its id pairs (16 bytes each) are
+    collected once, turned into a compressed adjacency array and broadcast;
+    the sources are spread over tasks, each running a vectorised
+    breadth-first search per source, so the work grows with the reachable
+    pairs and nothing is shuffled. Larger edge lists take the distributed
+    search of ``reach_counts_joined``.
     """
     spark = edges.sparkSession
     distinct_edges = edges.select("src", "dst").distinct().checkpoint()
-    if distinct_edges.limit(LOCAL_SEARCH_EDGES + 1).count() > LOCAL_SEARCH_EDGES:
-        ids = node_ids(
-            distinct_edges.select(F.col("src").alias("node"))
-            .union(distinct_edges.select(F.col("dst").alias("node")))
-            .distinct()
-        )
+    nodes = (
+        distinct_edges.select(F.col("src").alias("node"))
+        .union(distinct_edges.select(F.col("dst").alias("node")))
+        .distinct()
+    )
+    if distinct_edges.limit(local_limit + 1).count() > local_limit:
+        ids = node_ids(nodes)
         return reach_counts_joined(ids, _to_ids(distinct_edges, ids).checkpoint(), max_rounds)
-    pairs = distinct_edges.toPandas()
-    codes, names = pd.factorize(pd.concat([pairs["src"], pairs["dst"]], ignore_index=True))
-    m = len(pairs)
-    src, dst = codes[:m].astype("int64"), codes[m:].astype("int64")
+    ids = number_rows(nodes, [F.asc("node")], "id", start=0).checkpoint()
+    n = ids.count()
+    pairs = _to_ids(distinct_edges, ids).toPandas()
+    src = pairs["a"].to_numpy(dtype="int64")
+    dst = pairs["b"].to_numpy(dtype="int64")
     order = np.argsort(src, kind="stable")
     indices = dst[order]
-    indptr = np.concatenate(([0], np.cumsum(np.bincount(src, minlength=len(names))))).astype("int64")
-    index = {name: i for i, name in enumerate(names)}
-    shared = spark.sparkContext.broadcast((indptr, indices, index))
+    indptr = np.concatenate(([0], np.cumsum(np.bincount(src, minlength=n)))).astype("int64")
+    shared = spark.sparkContext.broadcast((indptr, indices))
     parts = max(1, spark.sparkContext.defaultParallelism * 2)
-    sources = distinct_edges.select(F.col("src").alias("node")).distinct().repartition(parts)
-    return sources.mapInPandas(_bfs_counts(shared), "node string, reach long, depth long")
+    sources = _to_ids(distinct_edges, ids).select(F.col("a").alias("id")).distinct().repartition(parts)
+    counts = sources.mapInPandas(_bfs_counts(shared), "id long, reach long, depth long")
+    return counts.join(ids, "id").select("node", "reach", "depth")
 
 
 def reach_counts_joined(ids: DataFrame, e: DataFrame, max_rounds: int = 100000) -> DataFrame:

@@ -63,10 +63,15 @@ def test_pagerank(spark):
         assert abs(got[node] - r[i]) <= 0.01 * r[i]
 
 
-def test_reach_counts_with_cycles(spark):
-    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e"), ("f", "g"), ("f", "g")]
+@pytest.mark.parametrize("local_limit", [graph.LOCAL_SEARCH_EDGES, 0], ids=["local", "joined"])
+def test_reach_counts_with_cycles(spark, local_limit):
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e"), ("f", "g"), ("f", "g"),
+             ("h", "c"), ("d", "i")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: (r.reach, r.depth) for r in graph.reach_counts(df).collect()}
+    got = {
+        r.node: (r.reach, r.depth)
+        for r in graph.reach_counts(df, local_limit=local_limit).collect()
+    }
     adj = collections.defaultdict(set)
     for a, b in edges:
         adj[a].add(b)
@@ -84,4 +89,4 @@ def test_reach_counts_with_cycles(spark):
             frontier = nxt
         expected[s] = (len(dist), max(dist.values()))
     assert got == expected
-    assert got["a"] == (4, 3) and got["e"] == (1, 1)
+    assert got["a"] == (5, 4) and got["e"] == (1, 1) and got["h"] == (5, 3)
