@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ntscope.functions.ntriples import is_resource
-from ntscope.operators.numbering import number_rows
 
 
 def resource_edges(triples: DataFrame) -> DataFrame:
@@ -187,7 +186,7 @@ def _bfs_counts(shared):
         # touched, so a search costs its reachable set, not the graph size
         seen = np.zeros(n, dtype=bool)
         for pdf in batches:
-            starts = pdf["id"].to_numpy(dtype="int64")
+            starts = pdf["code"].to_numpy(dtype="int64")
             reach = np.zeros(len(starts), dtype="int64")
             depth = np.zeros(len(starts), dtype="int64")
             for i, s in enumerate(starts):
@@ -213,7 +212,7 @@ def _bfs_counts(shared):
                     frontier = nb
                 for nb in touched:
                     seen[nb] = False
-            yield pd.DataFrame({"id": starts, "reach": reach, "depth": depth})
+            yield pd.DataFrame({"node": pdf["node"], "reach": reach, "depth": depth})
 
     return run
 
@@ -227,37 +226,38 @@ def reach_counts(
     by one or more edges (the source itself only when it lies on a cycle)
     and ``depth`` is the largest shortest-path length to any of them.
 
-    Nodes get dense ``bigint`` ids in Spark. When the de-duplicated edge list
-    has at most ``local_limit`` rows, its id pairs (16 bytes each) are
-    collected once, turned into a compressed adjacency array and broadcast;
-    the sources are spread over tasks, each running a vectorised
-    breadth-first search per source, so the work grows with the reachable
-    pairs and nothing is shuffled. Larger edge lists take the distributed
-    search of ``reach_counts_joined``.
+    When the de-duplicated edge list has at most ``local_limit`` rows, it is
+    collected once, its nodes are numbered, and the compressed adjacency
+    array (integers only) is broadcast. The sources, each with its number,
+    are spread over tasks, each running a vectorised breadth-first search
+    per source, so the work grows with the reachable pairs and nothing is
+    shuffled. Larger edge lists take the distributed search of
+    ``reach_counts_joined``.
     """
     spark = edges.sparkSession
     distinct_edges = edges.select("src", "dst").distinct().checkpoint()
-    nodes = (
-        distinct_edges.select(F.col("src").alias("node"))
-        .union(distinct_edges.select(F.col("dst").alias("node")))
-        .distinct()
-    )
     if distinct_edges.limit(local_limit + 1).count() > local_limit:
-        ids = node_ids(nodes)
+        ids = node_ids(
+            distinct_edges.select(F.col("src").alias("node"))
+            .union(distinct_edges.select(F.col("dst").alias("node")))
+            .distinct()
+        )
         return reach_counts_joined(ids, _to_ids(distinct_edges, ids).checkpoint(), max_rounds)
-    ids = number_rows(nodes, [F.asc("node")], "id", start=0).checkpoint()
-    n = ids.count()
-    pairs = _to_ids(distinct_edges, ids).toPandas()
-    src = pairs["a"].to_numpy(dtype="int64")
-    dst = pairs["b"].to_numpy(dtype="int64")
+    pairs = distinct_edges.toPandas()
+    codes, names = pd.factorize(pd.concat([pairs["src"], pairs["dst"]], ignore_index=True))
+    m = len(pairs)
+    src, dst = codes[:m].astype("int64"), codes[m:].astype("int64")
     order = np.argsort(src, kind="stable")
     indices = dst[order]
-    indptr = np.concatenate(([0], np.cumsum(np.bincount(src, minlength=n)))).astype("int64")
+    indptr = np.concatenate(([0], np.cumsum(np.bincount(src, minlength=len(names))))).astype("int64")
     shared = spark.sparkContext.broadcast((indptr, indices))
-    parts = max(1, spark.sparkContext.defaultParallelism * 2)
-    sources = _to_ids(distinct_edges, ids).select(F.col("a").alias("id")).distinct().repartition(parts)
-    counts = sources.mapInPandas(_bfs_counts(shared), "id long, reach long, depth long")
-    return counts.join(ids, "id").select("node", "reach", "depth")
+    starts = np.unique(src)
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 2, len(starts)))
+    sources = spark.createDataFrame(
+        pd.DataFrame({"node": names[starts].astype(object), "code": starts}),
+        "node string, code long",
+    ).repartition(parts)
+    return sources.mapInPandas(_bfs_counts(shared), "node string, reach long, depth long")
 
 
 def reach_counts_joined(ids: DataFrame, e: DataFrame, max_rounds: int = 100000) -> DataFrame:
