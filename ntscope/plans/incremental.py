@@ -2,17 +2,21 @@
 
 A stored table lives in a state folder with three parts:
 
-* ``table/v=<N>``: the table after run ``N``;
-* ``files/v=<N>``: every file folded in up to and including run ``N``;
-* ``commits/<N>``: an empty marker written last, once both are complete.
+* ``table/v=<N>/<attempt>``: the table after run ``N``;
+* ``files/v=<N>/<attempt>``: every file folded in up to and including run ``N``;
+* ``commits/<N>.<attempt>``: an empty marker naming the attempt, written
+  last, once both are complete, and never replaced.
 
 A run reads the newest committed version, takes the scanned files of the
 listing that are not in its file list, counts their statements, merges the
 counts into the table by key and writes version ``N+1`` and then its
-marker. A run that fails before the marker leaves no committed trace; the
-next run redoes it and overwrites the partial output. A run that finds no
-new file commits nothing. So no sequence of failed, repeated or overlapping
-runs counts a file twice.
+marker. Every attempt writes into a new folder, so nothing is ever
+overwritten. A run that fails before the marker leaves no committed trace and
+the next run redoes it in a folder of its own. If two overlapping runs
+commit the same version, every reader takes the attempt with the smaller
+name; its table and file list were written together, so the choice is
+consistent. A run that finds no new file commits nothing. So no sequence of
+failed, repeated or overlapping runs counts a file twice.
 
 The merge is a union of the stored table with the new partial counts
 followed by one aggregation by key, so each run costs one shuffle of the
@@ -23,6 +27,7 @@ files are never read again.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +47,23 @@ class StoredTable:
         self.spark = spark
         self.state_dir = state_dir
 
-    def _path(self, part: str, version: int) -> str:
-        return os.path.join(self.state_dir, part, f"v={version}")
+    def _commits(self) -> dict[int, str]:
+        out = {}
+        for name in fs.list_names(self.spark, os.path.join(self.state_dir, "commits")):
+            version, _, attempt = name.partition(".")
+            if version.isdigit() and attempt:
+                v = int(version)
+                out[v] = min(attempt, out.get(v, attempt))
+        return out
+
+    def _path(self, part: str, version: int, attempt: str | None = None) -> str:
+        if attempt is None:
+            attempt = self._commits()[version]
+        return os.path.join(self.state_dir, part, f"v={version}", attempt)
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing is committed."""
-        names = fs.list_names(self.spark, os.path.join(self.state_dir, "commits"))
-        versions = [int(n) for n in names if n.isdigit()]
-        return max(versions, default=0)
+        return max(self._commits(), default=0)
 
     def table(self, version: int | None = None) -> DataFrame | None:
         version = self.version() if version is None else version
@@ -64,9 +78,12 @@ class StoredTable:
         return self.spark.read.parquet(self._path("files", version))
 
     def commit(self, version: int, table: DataFrame, files: DataFrame) -> None:
-        table.write.mode("overwrite").parquet(self._path("table", version))
-        files.write.mode("overwrite").parquet(self._path("files", version))
-        fs.write_marker(self.spark, os.path.join(self.state_dir, "commits", str(version)))
+        if version in self._commits():
+            raise RuntimeError(f"version {version} of {self.state_dir} is already committed")
+        attempt = "attempt=a" + uuid.uuid4().hex
+        table.write.parquet(self._path("table", version, attempt))
+        files.write.parquet(self._path("files", version, attempt))
+        fs.write_marker(self.spark, os.path.join(self.state_dir, "commits", f"{version}.{attempt}"))
 
 
 def new_files(

@@ -1,8 +1,9 @@
 """Batch jobs: from dump lines to written outputs.
 
-Each job takes its input DataFrames and output paths, writes with
-``overwrite`` so that a rerun replaces the earlier result, and returns the
-result rows as a DataFrame. Term counts, predicate rankings and subject
+Each job takes its input DataFrames, output paths and a write ``mode``, and
+returns the result rows as a DataFrame. By default a job refuses to replace
+an existing output; pass ``mode="overwrite"`` for a folder the caller owns
+and wants each rerun to replace. Term counts, predicate rankings and subject
 rankings each come in two modes: token mode (first three whitespace tokens,
 no limit, line counts) and N-Triples mode (whole terms, a top-10 limit,
 distinct predicates).
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from ntscope.operators import ranking, stats
 from ntscope.operators.ingest import TRIPLE_COLUMNS, classify_lines, tokenize_triples
 from ntscope.sources import sinks
+from ntscope.sources.sinks import NEW_ONLY
 from ntscope.sources.dump import read_text_lines
 from ntscope.sources.saved_counts import load_saved_counts, parse_count_lines
 
 
-def ntriples_ingest(lines: DataFrame, out: str) -> tuple[str, str]:
+def ntriples_ingest(lines: DataFrame, out: str, mode: str = NEW_ONLY) -> tuple[str, str]:
     """Parse dump lines and write the statement table and the rejected lines.
 
     One pass over the input parses every line once and writes both tables,
@@ -31,7 +33,7 @@ def ntriples_ingest(lines: DataFrame, out: str) -> tuple[str, str]:
     """
     classified = classify_lines(lines).where(F.col("kind") != "skipped")
     sinks.write_table(
-        classified.select(*TRIPLE_COLUMNS, "value", "kind"), out, partition_by=["kind"]
+        classified.select(*TRIPLE_COLUMNS, "value", "kind"), out, mode, partition_by=["kind"]
     )
     return os.path.join(out, "kind=statement"), os.path.join(out, "kind=rejected")
 
@@ -46,77 +48,89 @@ def read_rejected_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "value")
 
 
-def token_ingest(lines: DataFrame, out: str) -> str:
+def token_ingest(lines: DataFrame, out: str, mode: str = NEW_ONLY) -> str:
     """Write the token-mode triples of the lines as a table."""
-    sinks.write_table(tokenize_triples(lines), out)
+    sinks.write_table(tokenize_triples(lines), out, mode)
     return out
 
 
-def term_stats(triples: DataFrame, out: str) -> DataFrame:
+def term_stats(triples: DataFrame, out: str, mode: str = NEW_ONLY) -> DataFrame:
     """Count each term per position and write ``term,s,p,o`` lines in term order.
 
     Returns the written lines read back, so the counts are computed once.
     """
-    sinks.write_term_stats(stats.term_position_counts(triples), out)
+    sinks.write_term_stats(stats.term_position_counts(triples), out, mode)
     return sinks.parse_term_stats_lines(read_text_lines(triples.sparkSession, out))
 
 
-def predicate_ranking(triples: DataFrame, out: str) -> DataFrame:
+def predicate_ranking(triples: DataFrame, out: str, mode: str = NEW_ONLY) -> DataFrame:
     """Rank every predicate by count, with no limit, and write ranking lines."""
     ranked = ranking.sort_by_count(stats.predicate_counts(triples), "predicate").checkpoint()
-    sinks.write_ranking(ranked, "predicate", out, order=[F.asc("position")])
+    sinks.write_ranking(ranked, "predicate", out, order=[F.asc("position")], mode=mode)
     return ranked
 
 
-def top_predicates(triples: DataFrame, out: str, k: int = 10) -> DataFrame:
+def top_predicates(triples: DataFrame, out: str, k: int = 10, mode: str = NEW_ONLY) -> DataFrame:
     """The ``k`` most frequent predicates, written as ranking lines."""
     top = ranking.top_k(stats.predicate_counts(triples), "predicate", k).checkpoint()
-    sinks.write_ranking(top, "predicate", out, order=[F.asc("position")])
+    sinks.write_ranking(top, "predicate", out, order=[F.asc("position")], mode=mode)
     return top
 
 
-def subject_counts(triples: DataFrame, out: str) -> DataFrame:
+def subject_counts(triples: DataFrame, out: str, mode: str = NEW_ONLY) -> DataFrame:
     """Count triples per subject and save ``subject,n`` lines in subject order.
 
     Returns the saved lines read back at their last comma.
     """
-    sinks.write_counts(stats.subject_triple_counts(triples), "subject", out)
+    sinks.write_counts(stats.subject_triple_counts(triples), "subject", out, mode)
     saved = parse_count_lines(read_text_lines(triples.sparkSession, out), "subject")
     return saved.select("subject", "n")
 
 
 def rank_saved_counts(
-    spark: SparkSession, saved: str, out: str, k: int = 10
+    spark: SparkSession, saved: str, out: str, k: int = 10, mode: str = NEW_ONLY
 ) -> DataFrame:
     """Second stage of the subject ranking: read saved counts, keep the top values."""
     rows = parse_count_lines(read_text_lines(spark, saved), "subject")
     counts = rows.where("parsed").select("subject", "n")
     top = ranking.top_k_with_ties(counts, k).checkpoint()
-    sinks.write_ranking(top, "subject", out)
+    sinks.write_ranking(top, "subject", out, mode=mode)
     return top
 
 
 def top_subjects(
-    spark: SparkSession, triples: DataFrame, stage_out: str, out: str, k: int = 10
+    spark: SparkSession,
+    triples: DataFrame,
+    stage_out: str,
+    out: str,
+    k: int = 10,
+    mode: str = NEW_ONLY,
 ) -> DataFrame:
     """Subjects whose line counts are among the ``k`` highest values, ties kept.
 
     Stage one saves the per-subject counts; stage two starts only after the
     first write returned, reads the saved lines back and ranks them.
     """
-    subject_counts(triples, stage_out)
-    return rank_saved_counts(spark, stage_out, out, k)
+    subject_counts(triples, stage_out, mode)
+    return rank_saved_counts(spark, stage_out, out, k, mode)
 
 
-def top_subjects_by_predicates(triples: DataFrame, out: str, k: int = 10) -> DataFrame:
+def top_subjects_by_predicates(
+    triples: DataFrame, out: str, k: int = 10, mode: str = NEW_ONLY
+) -> DataFrame:
     """The ``k`` subjects with the most distinct predicates, written as ranking lines."""
     top = ranking.top_k(stats.subject_distinct_predicates(triples), "subject", k).checkpoint()
-    sinks.write_ranking(top, "subject", out, order=[F.asc("position")])
+    sinks.write_ranking(top, "subject", out, order=[F.asc("position")], mode=mode)
     return top
 
 
 def saved_counts_ranking(
-    count_lines: DataFrame, prefix: str, out: str, quarantine_out: str, k: int = 10
+    count_lines: DataFrame,
+    prefix: str,
+    out: str,
+    quarantine_out: str,
+    k: int = 10,
+    mode: str = NEW_ONLY,
 ) -> DataFrame:
     """Rank one saved run's lines: the ``k`` highest count values, ties kept.
 
@@ -124,12 +138,13 @@ def saved_counts_ranking(
     quarantine table.
     """
     rows, quarantine = load_saved_counts(count_lines, prefix, "subject")
-    sinks.write_table(quarantine, quarantine_out)
+    sinks.write_table(quarantine, quarantine_out, mode)
     top = ranking.top_k_with_ties(rows, k).checkpoint()
     sinks.write_ranking(
         top,
         "subject",
         out,
         order=[F.desc("n"), F.asc("subject"), F.asc("file_name"), F.asc("line_no")],
+        mode=mode,
     )
     return top

@@ -3,7 +3,8 @@
 Every function takes ``(spark, tables_dir)``, reads the folder's tables and
 returns a lazy DataFrame. Jobs that write outputs put them under the
 session's shared working folder (see ``ntscope.session.work_dir``), in a
-subfolder per job and input, and replace them on every run.
+new subfolder per job, input and call, so a call never replaces the output
+of another.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ PREVIOUS_RUN = "saved/subject-counts-prev/"
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
-    return work_dir(spark, job, input_token(tables_dir), *parts)
+    return work_dir(spark, job, input_token(tables_dir), uuid.uuid4().hex, *parts)
 
 
 # Scans and ingest -----------------------------------------------------------

@@ -32,17 +32,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small file, used as a commit marker."""
+    """Create a small file, used as a commit marker; fails if it already exists."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

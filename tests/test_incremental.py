@@ -53,7 +53,7 @@ def test_failed_run_is_redone(spark, scratch):
     store = incremental.StoredTable(spark, state)
     # a run that wrote its table but died before the commit marker
     partial = store.table().limit(0)
-    partial.write.mode("overwrite").parquet(os.path.join(state, "table", "v=2"))
+    partial.write.parquet(os.path.join(state, "table", "v=2", "unfinished"))
     assert store.version() == 1
     table = incremental.fold_subject_counts(spark, lines, listing, state)
     expected = stats.subject_triple_counts(parse_ntriples(scan_dump_lines(lines)))

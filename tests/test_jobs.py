@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ntscope.operators import ingest, stats
@@ -47,12 +49,22 @@ def test_term_stats_lines_sorted_and_parsable(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, result.collect()))
 
 
-def test_rerun_replaces_output(spark, scratch):
+def test_rerun_replaces_output_when_asked(spark, scratch):
     out = os.path.join(scratch, "terms")
     triples = ingest.parse_ntriples(_lines(spark))
-    jobs.term_stats(triples, out)
+    jobs.term_stats(triples, out, mode="overwrite")
     first = _text(out)
+    jobs.term_stats(triples, out, mode="overwrite")
+    assert _text(out) == first
+
+
+def test_existing_output_is_kept_by_default(spark, scratch):
+    out = os.path.join(scratch, "terms")
+    triples = ingest.parse_ntriples(_lines(spark))
     jobs.term_stats(triples, out)
+    first = _text(out)
+    with pytest.raises(Exception, match="already exists"):
+        jobs.term_stats(triples, out)
     assert _text(out) == first
 
 
