@@ -170,3 +170,24 @@ def iri_namespace(iri: Column) -> Column:
     local = F.when(F.instr(iri, "#") > 0, after_hash).when(F.instr(iri, "/") > 0, after_slash)
     cut = F.substr(iri, F.lit(1), F.length(iri) - F.length(local))
     return F.when(local.isNull(), iri).otherwise(F.concat(cut, F.lit(">")))
+
+
+# An IRI term with an authority: scheme, '://', optional user info, host.
+_IRI_HOST = r"^<[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#>@]*@)?([^/?#>:]+)"
+
+
+def iri_host(term: Column) -> Column:
+    """The lower-case host of an IRI term with an authority, or null.
+
+    Host names are case-insensitive, so ``KB.example.org`` and
+    ``kb.example.org`` are one host. IRIs without an authority (``urn:``,
+    ``mailto:``), blank nodes and literals have no host.
+    """
+    host = F.regexp_extract(term, _IRI_HOST, 1)
+    return F.when(term.startswith("<") & (host != ""), F.lower(host))
+
+
+def literal_length(term: Column) -> Column:
+    """Characters between a literal's quotes, escapes counted as written; null for other terms."""
+    suffix = literal_suffix(term)
+    return F.when(suffix.isNotNull(), F.length(term) - F.length(suffix) - F.lit(2))

@@ -2,8 +2,9 @@
 
 These are the usual descriptive statistics of a knowledge-base dump beyond
 plain term counts: which languages and datatypes each predicate's literals
-carry, which vocabularies (IRI namespaces) the predicates come from, and
-which referenced resources the dump never describes.
+carry and how long they are, which vocabularies (IRI namespaces) the
+predicates come from, which hosts link to which, and which referenced
+resources the dump never describes.
 
 Each profile is one aggregation whose partial counts Spark combines map-side
 before the shuffle, so a hot predicate or object is one partial row per task.
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ntscope.functions.ntriples import (
+    iri_host,
     iri_namespace,
     literal_datatype,
     literal_form,
     literal_language,
+    literal_length,
 )
 from ntscope.operators.stats import predicate_counts
 
@@ -93,3 +96,48 @@ def dangling_references(triples: DataFrame) -> DataFrame:
         .where(F.col("only_object") == 1)
         .select(F.col("term").alias("object"), "occurrences")
     )
+
+
+def literal_length_profile(triples: DataFrame) -> DataFrame:
+    """Per predicate with literal objects: their count and lexical lengths.
+
+    Lengths are characters between the quotes, escapes counted as written.
+    """
+    lengths = triples.select("predicate", literal_length(F.col("object")).alias("len"))
+    return (
+        lengths.where(F.col("len").isNotNull())
+        .groupBy("predicate")
+        .agg(
+            F.count(F.lit(1)).alias("literals"),
+            F.min("len").alias("min_length"),
+            F.max("len").alias("max_length"),
+            F.avg("len").alias("avg_length"),
+        )
+    )
+
+
+def linkset_counts(triples: DataFrame) -> DataFrame:
+    """Links between hosts: statements whose subject and object IRIs have different hosts.
+
+    Per (subject host, object host): the link statements and their distinct
+    predicates, the link sets a dump publishes to other data sets. The
+    distinct count is de-duplicated map-side on (hosts, predicate) before
+    the shuffle, so a hot host pair sends one row per predicate and task.
+    """
+    hosts = triples.select(
+        iri_host(F.col("subject")).alias("subject_host"),
+        iri_host(F.col("object")).alias("object_host"),
+        "predicate",
+    )
+    return (
+        hosts.where(
+            F.col("subject_host").isNotNull()
+            & F.col("object_host").isNotNull()
+            & (F.col("subject_host") != F.col("object_host"))
+        )
+        .groupBy("subject_host", "object_host")
+        .agg(
+            F.count(F.lit(1)).alias("statements"),
+            F.count_distinct("predicate").alias("predicates"),
+        )
+    )

@@ -403,3 +403,29 @@ WHERE starts_with(object, '<')
   AND NOT EXISTS (SELECT 1 FROM statements s WHERE s.subject = o.object)
 GROUP BY object""",
 )
+
+LITERAL_LENGTH_PROFILE = with_ctes(
+    _LITERALS,
+    """SELECT predicate, count(*) AS literals,
+       min(length(object) - length(suffix) - 2) AS min_length,
+       max(length(object) - length(suffix) - 2) AS max_length,
+       avg(length(object) - length(suffix) - 2) AS avg_length
+FROM literals GROUP BY predicate""",
+)
+
+_HOST = r"lower(nullif(regexp_extract({t}, '^<[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#>@]*@)?([^/?#>:]+)', 1), ''))"
+
+LINKSET_COUNTS = with_ctes(
+    CLASSIFIED + """,
+hosts AS (
+  SELECT """ + _HOST.format(t="subject") + """ AS subject_host,
+         CASE WHEN starts_with(object, '<') THEN """ + _HOST.format(t="object") + """ END AS object_host,
+         predicate
+  FROM statements
+)""",
+    """SELECT subject_host, object_host, count(*) AS statements,
+       count(DISTINCT predicate) AS predicates
+FROM hosts
+WHERE subject_host IS NOT NULL AND object_host IS NOT NULL AND subject_host <> object_host
+GROUP BY subject_host, object_host""",
+)

@@ -275,6 +275,16 @@ def vocabulary_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.vocabulary_usage(statements(spark, tables_dir))
 
 
+def literal_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Literal objects per predicate with their shortest, longest and mean lengths."""
+    return profiles.literal_length_profile(statements(spark, tables_dir))
+
+
+def linkset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link statements and distinct predicates per pair of different IRI hosts."""
+    return profiles.linkset_counts(statements(spark, tables_dir))
+
+
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IRI objects never described as a subject, with their occurrence counts."""
     return profiles.dangling_references(statements(spark, tables_dir))

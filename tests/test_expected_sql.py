@@ -54,6 +54,8 @@ CASES = [
     (R.datatype_profile, X.DATATYPE_PROFILE),
     (R.vocabulary_usage, X.VOCABULARY_USAGE),
     (R.dangling_references, X.DANGLING_REFERENCES),
+    (R.literal_length_profile, X.LITERAL_LENGTH_PROFILE),
+    (R.linkset_counts, X.LINKSET_COUNTS),
     (R.compare_count_runs, X.COMPARE_COUNT_RUNS),
     (R.saved_counts_check, X.SAVED_COUNTS_CHECK),
     (R.dump_file_inventory, X.DUMP_FILE_INVENTORY),

@@ -94,3 +94,38 @@ def test_dangling_references(triples):
     got = {r.object: r.occurrences for r in profiles.dangling_references(triples).collect()}
     # <urn:s2> and <urn:s3> are described; blank nodes are not IRIs.
     assert got == {"<urn:gone>": 2, "<https://v.example/core#label>": 1}
+
+
+def test_host_and_length_functions(spark):
+    from ntscope.functions.ntriples import iri_host, literal_length
+
+    df = spark.createDataFrame(
+        [("<https://KB.example.org/id/1>",), ("<http://u:p@h.example:8080/x>",), ("<urn:x:y>",),
+         ("_:b",), ('"ab\\"c"@en',), ('""',)],
+        "t string",
+    )
+    got = [tuple(r) for r in df.select(iri_host(F.col("t")), literal_length(F.col("t"))).collect()]
+    assert got == [("kb.example.org", None), ("h.example", None), (None, None), (None, None),
+                   (None, 5), (None, 0)]
+
+
+def test_literal_length_profile(triples):
+    got = {r.predicate.rsplit("#", 1)[-1]: (r.literals, r.min_length, r.max_length)
+           for r in profiles.literal_length_profile(triples).collect()}
+    assert got == {"label>": (5, 3, 16), "count>": (4, 1, 6)}
+
+
+def test_linkset_counts(spark):
+    # made-up links across hosts; a host written in upper case is the same host
+    lines = [
+        "<https://a.example/1> <urn:p> <https://b.example/2> .",
+        "<https://a.example/1> <urn:q> <https://b.example/3> .",
+        "<https://a.example/1> <urn:p> <https://b.example/3> .",
+        "<https://a.example/1> <urn:p> <https://A.EXAMPLE/4> .",
+        "<https://b.example/2> <urn:p> <urn:z> .",
+        "_:x <urn:p> <https://b.example/2> .",
+    ]
+    rows = [("f.nt", i + 1, v) for i, v in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    got = [tuple(r) for r in profiles.linkset_counts(ingest.parse_ntriples(df)).collect()]
+    assert got == [("a.example", "b.example", 3, 2)]
