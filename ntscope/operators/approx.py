@@ -78,7 +78,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFr
     summaries = df.select(key).mapInPandas(
         _misra_gries(key, capacity), f"{key} string, c long, is_total boolean"
     )
-    merged = summaries.groupBy("is_total", key).agg(F.sum("c").alias("n"))
+    # the merged summaries hold at most ``capacity`` keys per task; saving
+    # them lets the total and the final filter read them without a second
+    # pass over the input
+    merged = summaries.groupBy("is_total", key).agg(F.sum("c").alias("n")).checkpoint()
     total = merged.where("is_total").agg(F.sum("n")).scalar()
     return merged.where(
         ~F.col("is_total") & (F.col("n") >= F.lit(share - eps) * total)

@@ -335,11 +335,13 @@ def approx_distinct_subjects_per_predicate(spark: SparkSession, tables_dir: str)
 
 def approx_top_predicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicates carrying at least 1% of the statements, with estimated counts."""
+    work_dir(spark)
     return approx.heavy_hitters(statements(spark, tables_dir), "predicate", 0.01, 0.001)
 
 
 def approx_top_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects carrying at least 0.5% of the statements, with estimated counts."""
+    work_dir(spark)
     return approx.heavy_hitters(statements(spark, tables_dir), "subject", 0.005, 0.001)
 
 
