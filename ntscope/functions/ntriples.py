@@ -183,8 +183,10 @@ def iri_host(term: Column) -> Column:
     ``kb.example.org`` are one host. IRIs without an authority (``urn:``,
     ``mailto:``), blank nodes and literals have no host.
     """
-    host = F.regexp_extract(term, _IRI_HOST, 1)
-    return F.when(term.startswith("<") & (host != ""), F.lower(host))
+    # the regex sits inside the IRI branch only: Spark decodes a string
+    # whole before matching, which would be costly for long literals
+    host = F.lower(F.regexp_extract(term, _IRI_HOST, 1))
+    return F.when(term.startswith("<"), F.nullif(host, F.lit("")))
 
 
 def literal_length(term: Column) -> Column:

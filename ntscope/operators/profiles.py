@@ -124,11 +124,14 @@ def linkset_counts(triples: DataFrame) -> DataFrame:
     distinct count is de-duplicated map-side on (hosts, predicate) before
     the shuffle, so a hot host pair sends one row per predicate and task.
     """
-    hosts = triples.select(
+    # the hosts come out of a generator, so the optimizer cannot copy the
+    # host regex into the filter below and each term is matched once
+    item = F.struct(
         iri_host(F.col("subject")).alias("subject_host"),
         iri_host(F.col("object")).alias("object_host"),
-        "predicate",
+        F.col("predicate").alias("predicate"),
     )
+    hosts = triples.select(F.inline(F.array(item)))
     return (
         hosts.where(
             F.col("subject_host").isNotNull()
