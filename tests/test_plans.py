@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ntscope.operators import ranking, stats
+from ntscope.operators import profiles, ranking, stats
 from ntscope.plans import reports
 from ntscope.plans.tables import statements
 
@@ -40,3 +40,19 @@ def test_ties_broadcast_only_the_top_values(spark, tiny_dir):
 def test_partial_aggregation_before_shuffle(spark, tiny_dir):
     p = plan(stats.subject_triple_counts(statements(spark, tiny_dir)))
     assert "partial_count" in p
+
+
+def test_profiles_are_single_aggregations_without_python(spark, tiny_dir):
+    st = statements(spark, tiny_dir)
+    for op in (profiles.literal_language_profile, profiles.datatype_profile,
+               profiles.vocabulary_usage, profiles.dangling_references,
+               profiles.literal_length_profile, profiles.linkset_counts):
+        p = plan(op(st))
+        assert "Python" not in p and "ArrowEval" not in p, op.__name__
+        assert "Join" not in p, op.__name__
+        assert "partial_" in p, op.__name__
+
+
+def test_dangling_references_shuffle_once(spark, tiny_dir):
+    p = plan(profiles.dangling_references(statements(spark, tiny_dir)))
+    assert p.count("Exchange") == 1
