@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.llm import decontamination, exact_dedup, license_scan, packing, quality, token_counts
+from ntscope.llm import decontamination, exact_dedup, html_text, license_scan, packing, quality, token_counts
 
 #: Documents that score less are taken as poor.
 GOOD = 0.7
@@ -45,6 +45,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), F.col(score).alias("score"), (F.col(score) >= GOOD).cast("int").alias("predicted"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return html_text.extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat passages of benchmark items, and how many of their words."""
     return decontamination.passage_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
