@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.llm import decontamination, exact_dedup, html_text, license_scan, packing, quality, token_counts
+from ntscope.llm import decontamination, exact_dedup, html_text, license_scan, near_copies, packing, quality, token_counts
 
 #: Documents that score less are taken as poor.
 GOOD = 0.7
@@ -75,3 +75,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The copy group of every document and whether it stays."""
     return exact_dedup.copy_groups(table(spark, folder, "documents"))
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_groups(table(spark, folder, "documents"))
