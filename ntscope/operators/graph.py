@@ -58,52 +58,53 @@ def _to_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
     return (
         both.where(F.col("b") > F.col("a"))
-        .join(m, "a")
+        .join(smallest, "a")
         .select(F.col("b").alias("a"), F.col("m").alias("b"))
         .distinct()
+        .checkpoint()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    # orient every edge from the larger id to the smaller one
-    hi_lo = edges.select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).where(F.col("a") != F.col("b"))
-    m = hi_lo.groupBy("a").agg(F.min("b").alias("m"))
-    linked = hi_lo.join(m, "a")
-    to_min = linked.where(F.col("b") != F.col("m")).select(
+    # every edge points from its larger to its smaller end here
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
+    to_min = edges.join(smallest, "a").where(F.col("b") != F.col("m")).select(
         F.col("b").alias("a"), F.col("m").alias("b")
     )
-    self_min = m.select("a", F.col("m").alias("b"))
-    return to_min.union(self_min).distinct()
+    return to_min.union(smallest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
 
 
-def connected_components(triples: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(node, component)``: each node labelled with the smallest node string of its component.
+def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(id, component)`` for every end of ``edges (a, b)`` but the smallest of its component.
 
+    ``component`` is the smallest id reachable over edges in either direction.
     Alternates the large-star and small-star operations of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", 2014) until the edges
     form stars around each component's smallest id, which takes a
-    logarithmic number of rounds. ``max_rounds`` only guards against a
-    non-terminating loop; reaching it raises instead of returning a partial
-    answer.
+    logarithmic number of rounds. Each node's smallest neighbour is saved
+    before it is joined, so both sides of the join are plain shuffles, and
+    adaptive execution can split the edges of a hub over several tasks.
+    ``max_rounds`` only guards against a non-terminating loop; reaching it
+    raises instead of returning a partial answer.
     """
-    ids = node_ids(resource_nodes(triples))
-    edges = _to_ids(resource_edges(triples), ids).where(F.col("a") != F.col("b")).distinct()
-    edges = edges.checkpoint()
+    edges = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
     for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = _small_star(_large_star(edges))
         # a star forest: no node is both a leaf (a) and a centre (b)
         centres = edges.select(F.col("b").alias("x")).distinct()
         leaves = edges.select(F.col("a").alias("x")).distinct()
         if centres.join(leaves, "x", "left_semi").isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = edges.select(F.col("a").alias("id"), F.col("b").alias("cid"))
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    raise RuntimeError("connected components did not converge")
+
+
+def connected_components(triples: DataFrame) -> DataFrame:
+    """``(node, component)``: each node labelled with the smallest node string of its component."""
+    ids = node_ids(resource_nodes(triples))
+    labels = component_labels(_to_ids(resource_edges(triples), ids)).withColumnRenamed("component", "cid")
     labelled = ids.join(labels, "id", "left").select(
         "node", "id", F.coalesce("cid", "id").alias("cid")
     )
