@@ -252,9 +252,9 @@ def group_links(shared: DataFrame, groups: DataFrame, shingles: DataFrame, perce
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of `docs` whose id is the smallest of their component; one row if that id repeats within it.
+    """The rows of `docs` whose id is the smallest of their component.
 
-    Rows with a null id have no name to be dropped by, so they stay.
+    Rows are dropped by id, so all rows that share a kept id stay, and so do those without one.
     """
     near = near_copy_groups(docs, id_col, text_col, **options)
     dropped = near.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint()

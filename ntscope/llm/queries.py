@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.llm import decontamination, exact_dedup, html_text, license_scan, near_copies, packing, quality, token_counts
+from ntscope.llm import decontamination, exact_dedup, html_text, license_scan, near_copies, packing, quality, repeats, token_counts
 
 #: Documents that score less are taken as poor.
 GOOD = 0.7
@@ -80,3 +80,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copy_groups(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings that occur more than once."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).drop("kept")
