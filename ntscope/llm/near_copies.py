@@ -15,6 +15,7 @@ group only if enough of its tokens are in the union. In Spark terms:
 4. Each set queries the larger groups with which it shares a first shingle.
    Large groups are cut into parts with a token union each, so no task holds
    a whole group, and members of one group are never compared with each other.
+   Sets whose sizes, or too few common first shingles, rule a link out do not query.
 
 No link is lost: common shingles and leaders only decide how much is compared.
 Sets are told apart, and shingles compared, by 64-bit hashes.
@@ -40,7 +41,7 @@ COMMON_SETS = 3
 COMMON = 200_000
 #: First shingles per bucket, about 16 MB.
 BUCKET = 1_000_000
-#: Members per part of a group.
+#: Members, and queries, per part of a group.
 PART = 500
 CHUNK_BYTES = 2 << 20
 
@@ -130,14 +131,14 @@ def shingle_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
     for batch in batches:
         for chunk in chunks(batch.column("text"), CHUNK_BYTES):
             starts, gram, key = distinct_shingles(chunk, size, values)
-            cut = [gram[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(cut, pa.binary())], names=["set_key", "grams"])
+            grams = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(gram.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(key), grams], names=["set_key", "grams"])
 
 
 def links_with_part(part: pa.Table, percent: int) -> pa.Table:
     """Links between a part of a group and the sets that query it."""
     keys, queries = part.column("set_key").to_numpy(), part.column("is_query").to_numpy(zero_copy_only=False)
-    grams = [np.frombuffer(x, np.uint64) for x in part.column("grams").to_pylist()]
+    grams = [x.values.to_numpy() for x in part.column("grams")]
     members = [g for g, q in zip(grams, queries, strict=True) if not q]
     found_a, found_b = [], []
     if members:
@@ -161,12 +162,6 @@ def links_with_part(part: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two arrays of distinct shingles are similar enough."""
-    both = F.size(F.array_intersect(a, b))
-    return 100 * both >= percent * (F.size(a) + F.size(b) - both)
-
-
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """One row per row of `docs`: id, n_shingles and component_id.
 
@@ -197,14 +192,14 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     sets = described.filter("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"))
     central = shared.groupBy("set_key").agg(F.count("*").alias("shared")).join(sets, "set_key").select(
-        "set_key", "text_key", (F.col("shared") / (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).alias("share")
+        "set_key", "text_key", "n", (F.col("shared") / (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).alias("share")
     ).checkpoint()
-    wanted = texts.join(central.select("text_key"), "text_key", "left_semi").select("text")
-    shingles = wanted.mapInArrow(partial(shingle_batches, size=size), "set_key bigint, grams binary").groupBy("set_key").agg(F.first("grams").alias("grams")).checkpoint()
+    wanted = texts.join(central.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")).select("text")
+    shingles = wanted.mapInArrow(partial(shingle_batches, size=size), "set_key bigint, grams array<bigint>").checkpoint()
 
     links = leader_links(shared, central, shingles, percent).checkpoint()
     groups = central.select("set_key").join(component_labels(links).withColumnRenamed("id", "set_key"), "set_key", "left")
-    groups = groups.select("set_key", F.coalesce("component", "set_key").alias("group")).checkpoint()
+    groups = groups.join(central, "set_key").select("set_key", "n", F.coalesce("component", "set_key").alias("group")).checkpoint()
     links = links.unionByName(group_links(shared, groups, shingles, percent))
 
     labels = component_labels(links).withColumnRenamed("id", "set_key")
@@ -215,39 +210,56 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def leader_links(shared: DataFrame, central: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links of sets to the leaders of their first shingles."""
-    leaders = shared.join(central, "set_key").groupBy("gram").agg(F.max_by("set_key", F.struct("share", "set_key")).alias("leader")).checkpoint()
-    pairs = shared.join(leaders, "gram").filter("set_key <> leader").select("set_key", "leader").distinct()
-    unpacked = shingles.mapInArrow(unpack_batches, "set_key bigint, grams array<bigint>").checkpoint()
-    return (
-        pairs.join(unpacked, "set_key")
-        .join(unpacked.select(F.col("set_key").alias("leader"), F.col("grams").alias("leader_grams")), "leader")
-        .filter(similar(F.col("grams"), F.col("leader_grams"), percent))
-        .select(F.col("set_key").alias("a"), F.col("leader").alias("b"))
-    )
+def can_link(hits: Column, n: Column, least: Column, most: Column, percent: int) -> Column:
+    """Whether a set of size n may link to one of size `least` to `most` with which it shares `hits` first shingles.
 
+    Of two linked sets, take the one whose first shingles end earlier in the
+    common order. The other has all those that they share up to there among its
+    own, so all but `hits` of them are lost to the overlap, which must still be
+    percent / (100 + percent) of both sizes. Two are taken off for rounding.
+    """
+    lost = lambda own, other: F.floor(percent * (own + other) / (100 + percent)) - F.ceil(percent * own / 100) - 1
+    near_size = (100 * n >= percent * least) & (100 * most >= percent * n)
+    return near_size & (hits >= F.least(lost(n, least), lost(most, n)))
 
-def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        arrays = [np.frombuffer(x, np.int64) for x in batch.column("grams").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(arrays, pa.list_(pa.int64()))], names=["set_key", "grams"])
+
+def leader_links(shared: DataFrame, central: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links of sets to the leaders of their first shingles."""
+    rows = shared.join(central, "set_key")
+    leaders = rows.groupBy("gram").agg(F.max_by(F.struct("set_key", "n"), F.struct("share", "set_key")).alias("leader")).checkpoint()
+    hits = rows.join(leaders, "gram").filter(F.col("set_key") != F.col("leader.set_key")).groupBy("set_key", "n", "leader").agg(F.count("*").alias("hits"))
+    size = F.col("leader.n")
+    pairs = hits.filter(can_link(F.col("hits"), F.col("n"), size, size, percent)).select("set_key", F.col("leader.set_key").alias("group")).checkpoint()
+    return links_with_groups(pairs, pairs.select("group").distinct().select(F.col("group").alias("set_key"), "group"), shingles, percent)
 
 
 def group_links(shared: DataFrame, groups: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Links between different groups: each set queries the larger ones it shares a first shingle with."""
-    sizes = groups.groupBy("group").agg(F.count("*").alias("members"), F.ceil(F.count("*") / PART).alias("parts"))
-    sized = groups.join(sizes, "group").checkpoint()
-    matrix = shared.join(sized, "set_key").checkpoint()
-    united = matrix.select("gram", F.col("group").alias("other"), F.col("members").alias("other_members"), F.col("parts").alias("other_parts")).distinct().checkpoint()
-    larger = (F.col("other_members") > F.col("members")) | (F.col("other_members") == F.col("members")) & (F.col("other") > F.col("group"))
-    queries = matrix.join(united, "gram").filter(larger).select("set_key", "other", "other_parts").distinct().checkpoint()
-    asked = queries.select("set_key", F.col("other").alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)).alias("part"), F.lit(True).alias("is_query"))
-    opened = queries.select(F.col("other").alias("group")).distinct()
-    members = sized.join(opened, "group", "left_semi").select("set_key", "group", F.pmod(F.xxhash64("set_key"), "parts").alias("part"), F.lit(False).alias("is_query"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = shared.join(groups.join(sizes, "group"), "set_key").checkpoint()
+    united = matrix.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "members", "least", "most"))).distinct().checkpoint()
+    larger = (F.col("other_members") > F.col("members")) | (F.col("other_members") == F.col("members")) & (F.col("other_group") > F.col("group"))
+    hits = matrix.join(united, "gram").filter(larger).groupBy("set_key", "n", "other_group", "other_least", "other_most").agg(F.count("*").alias("hits"))
+    likely = can_link(F.col("hits"), F.col("n"), F.col("other_least"), F.col("other_most"), percent)
+    queries = hits.filter(likely).select("set_key", F.col("other_group").alias("group")).checkpoint()
+    return links_with_groups(queries, groups.select("set_key", "group"), shingles, percent)
+
+
+def links_with_groups(queries: DataFrame, members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links between sets and the members of the groups they query, each a (set_key, group) table.
+
+    Queries and members of a group are both dealt into parts of about `PART`,
+    and every pair of parts is one task's work.
+    """
+    parts = lambda rows, name: rows.groupBy("group").agg(F.ceil(F.count("*") / PART).alias(name))
+    sizes = parts(queries, "rows").join(parts(members, "columns"), "group").checkpoint()
+    own = lambda name: F.pmod(F.xxhash64("set_key"), F.col(name))
+    each = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1))
+    asked = queries.join(sizes, "group").select("set_key", "group", own("rows").alias("row"), each("columns").alias("column"), F.lit(True).alias("is_query"))
+    held = members.join(sizes, "group").select("set_key", "group", each("rows").alias("row"), own("columns").alias("column"), F.lit(False).alias("is_query"))
     return (
-        asked.unionByName(members).join(shingles, "set_key")
-        .groupBy("group", "part").applyInArrow(lambda part: links_with_part(part, percent), "a bigint, b bigint")
+        asked.unionByName(held).join(shingles, "set_key")
+        .groupBy("group", "row", "column").applyInArrow(lambda part: links_with_part(part, percent), "a bigint, b bigint")
     )
 
 
