@@ -41,6 +41,9 @@ COMMON_SETS = 3
 COMMON = 200_000
 #: First shingles per bucket, about 16 MB.
 BUCKET = 1_000_000
+#: One in so many shingles is looked at beyond the first few that a link must share one of.
+#: Linked sets then share at least about this part of theirs, which rules out chance hits.
+MORE = 8
 #: Members, and queries, per part of a group.
 PART = 500
 CHUNK_BYTES = 2 << 20
@@ -100,7 +103,7 @@ def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent:
                 at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
                 place = np.where(grams[at] == gram, np.uint64(1 << 63) + rank[at], place)
             order = np.lexsort((place, row))
-            first = np.arange(len(row)) - starts[row] <= (n - least_overlap(n, percent))[row]
+            first = np.arange(len(row)) - starts[row] <= (n - least_overlap(n, percent) + n // MORE)[row]
             gram, owner = gram[order][first], key[row][first]
             bucket = (mix(gram) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -191,8 +194,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .checkpoint()
     )
     sets = described.filter("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"))
-    central = shared.groupBy("set_key").agg(F.count("*").alias("shared")).join(sets, "set_key").select(
-        "set_key", "text_key", "n", (F.col("shared") / (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)).alias("share")
+    enough = F.col("shared") >= F.floor(F.col("n") * percent / (100 * MORE)) - 2
+    central = shared.groupBy("set_key").agg(F.count("*").alias("shared")).join(sets, "set_key").filter(enough).select(
+        "set_key", "text_key", "n", (F.col("shared") / F.col("n")).alias("share")
     ).checkpoint()
     wanted = texts.join(central.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")).select("text")
     shingles = wanted.mapInArrow(partial(shingle_batches, size=size), "set_key bigint, grams array<bigint>").checkpoint()
@@ -218,7 +222,7 @@ def can_link(hits: Column, n: Column, least: Column, most: Column, percent: int)
     own, so all but `hits` of them are lost to the overlap, which must still be
     percent / (100 + percent) of both sizes. Two are taken off for rounding.
     """
-    lost = lambda own, other: F.floor(percent * (own + other) / (100 + percent)) - F.ceil(percent * own / 100) - 1
+    lost = lambda own, other: F.floor(percent * (own + other) / (100 + percent)) - F.ceil(percent * own / 100) + F.floor(own / MORE) - 1
     near_size = (100 * n >= percent * least) & (100 * most >= percent * n)
     return near_size & (hits >= F.least(lost(n, least), lost(most, n)))
 
