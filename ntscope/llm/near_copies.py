@@ -110,6 +110,8 @@ def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent:
             bucket, gram, owner = bucket[order], gram[order], owner[order]
             cut = np.flatnonzero(np.diff(bucket, prepend=-1))
             ends = np.append(cut[1:], len(bucket))
+            # Half a hash will do: a bucket's load does not grow with the corpus, and chance hits are compared in full later.
+            gram = gram.astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cut]), pa.array([gram[a:b].tobytes() for a, b in zip(cut, ends, strict=True)], pa.binary()), pa.array([owner[a:b].tobytes() for a, b in zip(cut, ends, strict=True)], pa.binary())],
                 names=["bucket", "grams", "set_keys"],
@@ -118,7 +120,8 @@ def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent:
 
 def shared_in_bucket(bucket: pa.Table) -> pa.Table:
     """Each shingle of a bucket that several sets have, with these sets."""
-    gram, owner = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), np.int64) for name in ("grams", "set_keys"))
+    gram = np.frombuffer(b"".join(bucket.column("grams").to_pylist()), np.uint32).astype(np.int64) + (bucket.column("bucket")[0].as_py() << 32)
+    owner = np.frombuffer(b"".join(bucket.column("set_keys").to_pylist()), np.int64)
     order = np.lexsort((owner, gram))
     gram, owner = gram[order], owner[order]
     new = np.ones(len(gram), bool)
@@ -202,9 +205,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shingles = wanted.mapInArrow(partial(shingle_batches, size=size), "set_key bigint, grams array<bigint>").checkpoint()
 
     links = leader_links(shared, central, shingles, percent).checkpoint()
-    groups = central.select("set_key").join(component_labels(links).withColumnRenamed("id", "set_key"), "set_key", "left")
-    groups = groups.join(central, "set_key").select("set_key", "n", F.coalesce("component", "set_key").alias("group")).checkpoint()
-    links = links.unionByName(group_links(shared, groups, shingles, percent))
+    links = links.unionByName(group_links(shared, grouped(central, links), shingles, percent))
 
     labels = component_labels(links).withColumnRenamed("id", "set_key")
     members = described.select("id", "n", "set_key").join(labels, "set_key", "left").withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_key"))).checkpoint()
@@ -237,10 +238,17 @@ def leader_links(shared: DataFrame, central: DataFrame, shingles: DataFrame, per
     return links_with_groups(pairs, pairs.select("group").distinct().select(F.col("group").alias("set_key"), "group"), shingles, percent)
 
 
+def grouped(central: DataFrame, links: DataFrame) -> DataFrame:
+    """Every set with its group so far and that group's sizes."""
+    labels = component_labels(links).withColumnRenamed("id", "set_key")
+    groups = central.join(labels, "set_key", "left").select("set_key", "n", F.coalesce("component", "set_key").alias("group")).checkpoint()
+    sizes = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    return groups.join(sizes, "group").checkpoint()
+
+
 def group_links(shared: DataFrame, groups: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Links between different groups: each set queries the larger ones it shares a first shingle with."""
-    sizes = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = shared.join(groups.join(sizes, "group"), "set_key").checkpoint()
+    matrix = shared.join(groups, "set_key").checkpoint()
     united = matrix.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "members", "least", "most"))).distinct().checkpoint()
     larger = (F.col("other_members") > F.col("members")) | (F.col("other_members") == F.col("members")) & (F.col("other_group") > F.col("group"))
     hits = matrix.join(united, "gram").filter(larger).groupBy("set_key", "n", "other_group", "other_least", "other_most").agg(F.count("*").alias("hits"))
