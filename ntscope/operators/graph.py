@@ -10,32 +10,32 @@ Node strings are replaced by ``bigint`` ids before iterating. The ids
 ascend with the byte order of the strings, so "smallest string" and
 "smallest id" agree, and every join of the loop is on a fixed-width key.
 
-Hub nodes (one subject holding a third of the edges) are handled by
-aggregating map-side before each shuffle and by adaptive execution, which
-splits a skewed join partition across tasks.
+Hub nodes (one subject holding a third of the edges) are aggregated map-side
+before each shuffle. Their joins are split over tasks: by adaptive execution
+where both sides are plain shuffles of saved tables, else by slices.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ntscope.functions.ntriples import is_resource
 
 
-def resource_edges(triples: DataFrame) -> DataFrame:
-    """Edges ``(src, dst)`` of statements whose object is an IRI or blank node."""
-    return triples.where(is_resource(F.col("object"))).select(
-        F.col("subject").alias("src"), F.col("object").alias("dst")
-    )
+def resource_links(triples: DataFrame) -> DataFrame:
+    """``(src, dst)`` per statement; ``dst`` is null unless the object is an IRI or blank node.
+
+    Saved, so the statements are parsed once for nodes and edges.
+    """
+    dst = F.when(is_resource(F.col("object")), F.col("object"))
+    return triples.select(F.col("subject").alias("src"), dst.alias("dst")).checkpoint()
 
 
-def resource_nodes(triples: DataFrame) -> DataFrame:
-    """Distinct nodes: every subject and every IRI or blank-node object."""
-    objs = triples.where(is_resource(F.col("object"))).select(F.col("object").alias("node"))
-    return triples.select(F.col("subject").alias("node")).union(objs).distinct()
+def link_nodes(links: DataFrame) -> DataFrame:
+    """Distinct nodes: every source and every target."""
+    targets = links.where("dst is not null").select(F.col("dst").alias("node"))
+    return links.select(F.col("src").alias("node")).union(targets).distinct()
 
 
 def node_ids(nodes: DataFrame) -> DataFrame:
@@ -103,8 +103,9 @@ def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 def connected_components(triples: DataFrame) -> DataFrame:
     """``(node, component)``: each node labelled with the smallest node string of its component."""
-    ids = node_ids(resource_nodes(triples))
-    labels = component_labels(_to_ids(resource_edges(triples), ids)).withColumnRenamed("component", "cid")
+    pairs = resource_links(triples)
+    ids = node_ids(link_nodes(pairs))
+    labels = component_labels(_to_ids(pairs.where("dst is not null"), ids)).withColumnRenamed("component", "cid")
     labelled = ids.join(labels, "id", "left").select(
         "node", "id", F.coalesce("cid", "id").alias("cid")
     )
@@ -118,6 +119,7 @@ def pagerank(
     tol: float = 1e-5,
     rounds_per_job: int = 8,
     max_rounds: int = 2000,
+    slice_links: int = 100_000,
 ) -> DataFrame:
     """``(node, rank)``: PageRank with dangling mass spread evenly, ranks summing to 1.
 
@@ -133,32 +135,46 @@ def pagerank(
     also reports the largest relative change. The error shrinks by ``d`` per
     round, so stopping when no entry moves by more than ``tol`` of itself
     leaves each rank within about ``tol * d / (1 - d)`` of the exact value.
+    The links of a hub are dealt into slices of about ``slice_links``, each
+    joined with its own copy of the hub's rank, so no task holds a whole hub.
     ``max_rounds`` only guards against a non-terminating loop.
     """
-    ids = node_ids(resource_nodes(triples))
-    edges = _to_ids(resource_edges(triples), ids)
+    pairs = resource_links(triples)
+    ids = node_ids(link_nodes(pairs))
+    edges = _to_ids(pairs.where("dst is not null"), ids)
     weighted = edges.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
-    outdeg = weighted.groupBy("a").agg(F.sum("w").alias("deg"))
+    outdeg = weighted.groupBy("a").agg(
+        F.sum("w").alias("deg"), F.ceil(F.count(F.lit(1)) / F.lit(slice_links)).alias("slices")
+    ).checkpoint()
     links = weighted.join(outdeg, "a").select(
-        "a", "b", (F.col("w") / F.col("deg") * F.lit(damping)).alias("w")
+        "a", F.pmod(F.xxhash64("b"), "slices").alias("slice"), "b",
+        (F.col("w") / F.col("deg") * F.lit(damping)).alias("w"), F.lit(None).cast("bigint").alias("slices"),
+    )
+    selfs = ids.join(outdeg.select(F.col("a").alias("id"), "slices"), "id", "left").select(
+        F.col("id").alias("a"), F.lit(0).cast("bigint").alias("slice"), F.col("id").alias("b"),
+        F.lit(0.0).alias("w"), F.coalesce("slices", F.lit(1).cast("bigint")).alias("slices"),
     )
-    selfs = ids.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("w"))
     links = links.unionByName(selfs).checkpoint()
     n = ids.count()
     teleport = 1.0 / n
 
+    def sliced(x: DataFrame) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
+        return x.select(F.col("id").alias("a"), "x", each.alias("slice"))
+
     def step(x: DataFrame) -> DataFrame:
         return (
-            links.join(x.select(F.col("id").alias("a"), "x"), "a")
+            links.join(sliced(x), ["a", "slice"])
             .groupBy("b")
             .agg(
                 (F.lit(teleport) + F.sum(F.col("w") * F.col("x"))).alias("x"),
-                F.max(F.when(F.col("a") == F.col("b"), F.col("x"))).alias("old"),
+                F.max(F.when(F.col("slices").isNotNull(), F.col("x"))).alias("old"),
+                F.max("slices").alias("slices"),
             )
-            .select(F.col("b").alias("id"), "x", "old")
+            .select(F.col("b").alias("id"), "x", "old", "slices")
         )
 
-    x = ids.select("id", F.lit(teleport).alias("x")).checkpoint()
+    x = links.where("slices is not null").select(F.col("a").alias("id"), F.lit(teleport).alias("x"), "slices").checkpoint()
     done = 0
     while True:
         for _ in range(rounds_per_job):
@@ -172,121 +188,3 @@ def pagerank(
             raise RuntimeError("PageRank did not converge")
     total = x.agg(F.sum("x")).first()[0]
     return ids.join(x, "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))
-
-
-# Edge lists up to this size are copied to every task for a local search.
-LOCAL_SEARCH_EDGES = 5_000_000
-
-
-def _bfs_counts(shared):
-    # a nested function travels to the workers by value, with no import of this package
-    def run(batches):
-        indptr, indices = shared.value
-        n = len(indptr) - 1
-        # one visited buffer per task, cleared through the nodes a search
-        # touched, so a search costs its reachable set, not the graph size
-        seen = np.zeros(n, dtype=bool)
-        for pdf in batches:
-            starts = pdf["code"].to_numpy(dtype="int64")
-            reach = np.zeros(len(starts), dtype="int64")
-            depth = np.zeros(len(starts), dtype="int64")
-            for i, s in enumerate(starts):
-                frontier = np.array([s], dtype="int64")
-                touched = []
-                level = 0
-                while frontier.size:
-                    level += 1
-                    lo, hi = indptr[frontier], indptr[frontier + 1]
-                    lens = hi - lo
-                    total = int(lens.sum())
-                    if total == 0:
-                        break
-                    base = np.repeat(lo - np.concatenate(([0], np.cumsum(lens)[:-1])), lens)
-                    nb = np.unique(indices[base + np.arange(total)])
-                    nb = nb[~seen[nb]]
-                    if nb.size == 0:
-                        break
-                    seen[nb] = True
-                    touched.append(nb)
-                    reach[i] += nb.size
-                    depth[i] = level
-                    frontier = nb
-                for nb in touched:
-                    seen[nb] = False
-            yield pd.DataFrame({"node": pdf["node"], "reach": reach, "depth": depth})
-
-    return run
-
-
-def reach_counts(
-    edges: DataFrame, max_rounds: int = 100000, local_limit: int = LOCAL_SEARCH_EDGES
-) -> DataFrame:
-    """Per source node: distinct nodes reachable by one or more edges, and the depth.
-
-    ``edges`` has ``src`` and ``dst``. ``reach`` counts the nodes reachable
-    by one or more edges (the source itself only when it lies on a cycle)
-    and ``depth`` is the largest shortest-path length to any of them.
-
-    When the de-duplicated edge list has at most ``local_limit`` rows, it is
-    collected once, its nodes are numbered, and the compressed adjacency
-    array (integers only) is broadcast. The sources, each with its number,
-    are spread over tasks, each running a vectorised breadth-first search
-    per source, so the work grows with the reachable pairs and nothing is
-    shuffled. Larger edge lists take the distributed search of
-    ``reach_counts_joined``.
-    """
-    spark = edges.sparkSession
-    distinct_edges = edges.select("src", "dst").distinct().checkpoint()
-    if distinct_edges.limit(local_limit + 1).count() > local_limit:
-        ids = node_ids(
-            distinct_edges.select(F.col("src").alias("node"))
-            .union(distinct_edges.select(F.col("dst").alias("node")))
-            .distinct()
-        )
-        return reach_counts_joined(ids, _to_ids(distinct_edges, ids).checkpoint(), max_rounds)
-    pairs = distinct_edges.toPandas()
-    codes, names = pd.factorize(pd.concat([pairs["src"], pairs["dst"]], ignore_index=True))
-    m = len(pairs)
-    src, dst = codes[:m].astype("int64"), codes[m:].astype("int64")
-    order = np.argsort(src, kind="stable")
-    indices = dst[order]
-    indptr = np.concatenate(([0], np.cumsum(np.bincount(src, minlength=len(names))))).astype("int64")
-    shared = spark.sparkContext.broadcast((indptr, indices))
-    starts = np.unique(src)
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 2, len(starts)))
-    sources = spark.createDataFrame(
-        pd.DataFrame({"node": names[starts].astype(object), "code": starts}),
-        "node string, code long",
-    ).repartition(parts)
-    return sources.mapInPandas(_bfs_counts(shared), "node string, reach long, depth long")
-
-
-def reach_counts_joined(ids: DataFrame, e: DataFrame, max_rounds: int = 100000) -> DataFrame:
-    """Distributed breadth-first search for ``reach_counts`` on edge ids ``(a, b)``.
-
-    Each round joins the frontier with the edges, de-duplicates the new
-    (source, node) pairs and drops those reached before; every level is
-    checkpointed, and the union of levels gives the counts.
-    """
-    nexts = e.select(F.col("a").alias("node"), F.col("b").alias("next"))
-    frontier = e.select(F.col("a").alias("start"), F.col("b").alias("node"), F.lit(1).alias("d"))
-    reached = frontier
-    for level in range(2, max_rounds + 2):
-        step = frontier.join(nexts, "node").select("start", F.col("next").alias("node")).distinct()
-        frontier = (
-            step.join(reached.select("start", "node"), ["start", "node"], "left_anti")
-            .withColumn("d", F.lit(level))
-            .checkpoint()
-        )
-        if frontier.isEmpty():
-            break
-        # the levels are checkpointed, so this union only reads them
-        reached = reached.unionByName(frontier)
-    else:
-        raise RuntimeError("reachability did not converge")
-    counts = reached.groupBy("start").agg(
-        F.count(F.lit(1)).alias("reach"), F.max("d").cast("bigint").alias("depth")
-    )
-    return counts.join(ids.select(F.col("id").alias("start"), "node"), "start").select(
-        "node", "reach", "depth"
-    )

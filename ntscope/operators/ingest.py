@@ -27,6 +27,11 @@ from ntscope.functions.ntriples import (
 TRIPLE_COLUMNS = ["file_name", "line_no", "subject", "predicate", "object"]
 
 
+def line_ids(rows: DataFrame) -> list[str]:
+    """The columns that tell where a line stands; text read from a folder has no line numbers."""
+    return [c for c in ("file_name", "line_no") if c in rows.columns]
+
+
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
     """Keep lines that hold a character other than space, tab, LF, CR or FF."""
     return lines.where(has_content(F.col("value")))
@@ -40,7 +45,7 @@ def tokenize_triples(lines: DataFrame) -> DataFrame:
     """
     s, p, o = first_tokens(F.col("value"), 3)
     return drop_blank_lines(lines).select(
-        "file_name", "line_no", s.alias("subject"), p.alias("predicate"), o.alias("object")
+        *line_ids(lines), s.alias("subject"), p.alias("predicate"), o.alias("object")
     )
 
 
@@ -61,7 +66,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     line's ``file_name``, ``line_no`` and ``value`` and the three terms (null
     unless the line is a statement).
     """
-    rw = _rewritten(lines, ["file_name", "line_no", "value"])
+    rw = _rewritten(lines, [*line_ids(lines), "value"])
     ok = F.col("_rw") != F.col("value")
     s, p, o = split_rewritten(F.col("_rw"))
     item = F.struct(
@@ -70,7 +75,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, p).alias("predicate"),
         F.when(ok, o).alias("object"),
     )
-    return rw.select("file_name", "line_no", "value", F.inline(F.array(item)))
+    return rw.select(*line_ids(lines), "value", F.inline(F.array(item)))
 
 
 def parse_ntriples(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ def parse_ntriples(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     ``keep`` names further input columns to carry along. Each statement line
     yields one row and every other line none.
     """
-    cols = ["file_name", "line_no", *(keep or [])]
+    cols = [*line_ids(lines), *(keep or [])]
     rw = _rewritten(lines, [*cols, "value"])
     s, p, o = split_rewritten(F.col("_rw"))
     item = F.struct(s.alias("subject"), p.alias("predicate"), o.alias("object"))
@@ -94,15 +99,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return (
         classify_lines(lines)
         .where(F.col("kind") == "rejected")
-        .select("file_name", "line_no", "value")
+        .select(*line_ids(lines), "value")
     )
 
 
 def split_statements(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split classified lines into (statements, rejected lines)."""
-    statements = classified.where(F.col("kind") == "statement").select(*TRIPLE_COLUMNS)
+    statements = classified.where(F.col("kind") == "statement").select(*line_ids(classified), "subject", "predicate", "object")
     rejected = classified.where(F.col("kind") == "rejected").select(
-        "file_name", "line_no", "value"
+        *line_ids(classified), "value"
     )
     return statements, rejected
 
@@ -113,8 +118,7 @@ def term_positions(triples: DataFrame) -> DataFrame:
     Null terms (the missing tokens of short lines) produce no row.
     """
     return triples.select(
-        "file_name",
-        "line_no",
+        *line_ids(triples),
         F.posexplode(F.array("subject", "predicate", "object")).alias("pos", "term"),
     ).where(F.col("term").isNotNull())
 
@@ -126,7 +130,7 @@ def terms_at_position(positions: DataFrame, pos: int = 1) -> DataFrame:
 
 def subject_predicate_pairs(triples: DataFrame, fill: str | None = None) -> DataFrame:
     """The subject and predicate of each triple; ``fill`` replaces missing tokens."""
-    pairs = triples.select("file_name", "line_no", "subject", "predicate")
+    pairs = triples.select(*line_ids(triples), "subject", "predicate")
     if fill is not None:
         pairs = pairs.fillna(fill, subset=["subject", "predicate"])
     return pairs
@@ -134,4 +138,4 @@ def subject_predicate_pairs(triples: DataFrame, fill: str | None = None) -> Data
 
 def first_token_subjects(lines: DataFrame) -> DataFrame:
     """The first token of every line, '' for lines without one (no line dropped)."""
-    return lines.select("file_name", "line_no", first_token_or_empty(F.col("value")).alias("subject"))
+    return lines.select(*line_ids(lines), first_token_or_empty(F.col("value")).alias("subject"))

@@ -5,7 +5,9 @@ Instead, the rows are sorted (Spark range-partitions them, so each partition
 holds one consecutive key range), ``monotonically_increasing_id`` numbers the
 rows of each partition consecutively under the partition's index, and each
 partition's offset is the number of rows in the partitions before it. The
-offsets table has one row per partition, so broadcasting it is safe.
+offsets table has one row per partition, so broadcasting it is safe. The sorted
+rows are saved first: sorted a second time for the offsets, they could fall
+into other partitions.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
     """Add ``name``: the row's place in ``order`` (a total order), counting from ``start``."""
     cols = df.columns
-    ranked = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ranked = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     ranked = ranked.select(
         *cols,
         F.shiftright("_id", 33).alias("_pid"),

@@ -22,7 +22,7 @@ from ntscope.operators.ingest import term_positions
 
 def term_position_counts(triples: DataFrame) -> DataFrame:
     """Per distinct term: its counts as subject, predicate and object (0 if never)."""
-    pos = term_positions(triples.select("file_name", "line_no", "subject", "predicate", "object"))
+    pos = term_positions(triples)
     return pos.groupBy("term").agg(
         *[
             F.count_if(F.col("pos") == i).cast("bigint").alias(name)
@@ -58,13 +58,12 @@ def object_counts(triples: DataFrame) -> DataFrame:
 def subject_distinct_predicates(triples: DataFrame) -> DataFrame:
     """Distinct predicates per subject.
 
-    Spark plans a single distinct count as de-duplication of (subject,
-    predicate) on the map side followed by one shuffle on subject.
+    Each task sends a subject's set of predicates once, in one shuffle.
     """
     return (
         triples.where(F.col("subject").isNotNull())
         .groupBy("subject")
-        .agg(F.count_distinct("predicate").alias("n"))
+        .agg(F.size(F.collect_set("predicate")).cast("bigint").alias("n"))
     )
 
 
@@ -101,7 +100,7 @@ def characteristic_sets(triples: DataFrame) -> DataFrame:
 
 def term_kind_counts(triples: DataFrame) -> DataFrame:
     """Statement terms per (position, kind): 'iri', 'blank' or 'literal'."""
-    pos = term_positions(triples.select("file_name", "line_no", "subject", "predicate", "object"))
+    pos = term_positions(triples)
     return (
         pos.select(F.col("pos").cast("int").alias("pos"), term_kind(F.col("term")).alias("kind"))
         .groupBy("pos", "kind")
@@ -128,7 +127,7 @@ def duplicate_statements(triples: DataFrame) -> DataFrame:
         triples.groupBy("subject", "predicate", "object")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("file_name").alias("files"),
+            F.size(F.collect_set("file_name")).cast("bigint").alias("files"),
         )
         .where(F.col("occurrences") > 1)
     )

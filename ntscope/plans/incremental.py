@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 
 from ntscope.operators import stats
 from ntscope.operators.ingest import parse_ntriples
-from ntscope.operators.joins import join_small
 from ntscope.sources import fs
 from ntscope.sources.dump import DEFAULT_FOLDER, is_scanned, scan_dump_lines
 
@@ -128,8 +127,10 @@ def fold_new_files(
     fresh = new_files(listing, done, landed_before=landed_before).checkpoint()
     if fresh.isEmpty():
         return store.table(version)
-    # restrict the lines to the run's files before parsing them
-    run_lines = join_small(scan_dump_lines(lines), fresh, "file_name")
+    # the names' bounds reach the Parquet scan, which skips the row groups of other files
+    first, last = fresh.agg(F.min("file_name"), F.max("file_name")).first()
+    in_bounds = lines.where(F.col("file_name").between(first, last))
+    run_lines = scan_dump_lines(in_bounds).join(fresh, "file_name")
     statements = parse_ntriples(run_lines, keep=["modified_at"]).withColumn(
         "run", F.lit(version + 1)
     )

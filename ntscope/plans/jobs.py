@@ -18,34 +18,41 @@ from pyspark.sql import functions as F
 
 from ntscope.operators import ranking, stats
 from ntscope.operators.ingest import TRIPLE_COLUMNS, classify_lines, tokenize_triples
-from ntscope.sources import sinks
+from ntscope.sources import fs, sinks
 from ntscope.sources.sinks import NEW_ONLY
 from ntscope.sources.dump import read_text_lines
 from ntscope.sources.saved_counts import load_saved_counts, parse_count_lines
 
+TRIPLE_SCHEMA = "file_name string, line_no bigint, subject string, predicate string, object string"
+
 
 def ntriples_ingest(lines: DataFrame, out: str, mode: str = NEW_ONLY) -> tuple[str, str]:
     """Parse dump lines and write the statement table and the rejected lines.
 
     One pass over the input parses every line once and writes both tables,
     as the ``kind=statement`` and ``kind=rejected`` partitions of ``out``;
-    skipped lines are not kept. Returns the two table paths.
+    skipped lines are not kept, and only rejected lines keep their text. Either
+    table may be empty. Returns the two table paths.
     """
     classified = classify_lines(lines).where(F.col("kind") != "skipped")
+    rejected = F.when(F.col("kind") == "rejected", F.col("value"))
     sinks.write_table(
-        classified.select(*TRIPLE_COLUMNS, "value", "kind"), out, mode, partition_by=["kind"]
+        classified.select(*TRIPLE_COLUMNS, rejected.alias("value"), "kind"), out, mode, partition_by=["kind"]
     )
-    return os.path.join(out, "kind=statement"), os.path.join(out, "kind=rejected")
+    paths = os.path.join(out, "kind=statement"), os.path.join(out, "kind=rejected")
+    for path in paths:
+        fs.make_folder(lines.sparkSession, path)
+    return paths
 
 
 def read_statement_table(spark: SparkSession, path: str) -> DataFrame:
     """The statements written by ``ntriples_ingest``."""
-    return spark.read.parquet(path).select(*TRIPLE_COLUMNS)
+    return spark.read.schema(TRIPLE_SCHEMA).parquet(path)
 
 
 def read_rejected_table(spark: SparkSession, path: str) -> DataFrame:
     """The rejected lines written by ``ntriples_ingest``."""
-    return spark.read.parquet(path).select("file_name", "line_no", "value")
+    return spark.read.schema("file_name string, line_no bigint, value string").parquet(path)
 
 
 def token_ingest(lines: DataFrame, out: str, mode: str = NEW_ONLY) -> str:
@@ -57,10 +64,12 @@ def token_ingest(lines: DataFrame, out: str, mode: str = NEW_ONLY) -> str:
 def term_stats(triples: DataFrame, out: str, mode: str = NEW_ONLY) -> DataFrame:
     """Count each term per position and write ``term,s,p,o`` lines in term order.
 
-    Returns the written lines read back, so the counts are computed once.
+    The counts are saved before they are written, so they are computed once
+    and returned exactly, whatever characters a term holds.
     """
-    sinks.write_term_stats(stats.term_position_counts(triples), out, mode)
-    return sinks.parse_term_stats_lines(read_text_lines(triples.sparkSession, out))
+    counts = stats.term_position_counts(triples).checkpoint()
+    sinks.write_term_stats(counts, out, mode)
+    return counts
 
 
 def predicate_ranking(triples: DataFrame, out: str, mode: str = NEW_ONLY) -> DataFrame:
@@ -80,11 +89,11 @@ def top_predicates(triples: DataFrame, out: str, k: int = 10, mode: str = NEW_ON
 def subject_counts(triples: DataFrame, out: str, mode: str = NEW_ONLY) -> DataFrame:
     """Count triples per subject and save ``subject,n`` lines in subject order.
 
-    Returns the saved lines read back at their last comma.
+    Returns the counts exactly, whatever characters a subject holds.
     """
-    sinks.write_counts(stats.subject_triple_counts(triples), "subject", out, mode)
-    saved = parse_count_lines(read_text_lines(triples.sparkSession, out), "subject")
-    return saved.select("subject", "n")
+    counts = stats.subject_triple_counts(triples).checkpoint()
+    sinks.write_counts(counts, "subject", out, mode)
+    return counts
 
 
 def rank_saved_counts(
@@ -99,7 +108,6 @@ def rank_saved_counts(
 
 
 def top_subjects(
-    spark: SparkSession,
     triples: DataFrame,
     stage_out: str,
     out: str,
@@ -108,11 +116,12 @@ def top_subjects(
 ) -> DataFrame:
     """Subjects whose line counts are among the ``k`` highest values, ties kept.
 
-    Stage one saves the per-subject counts; stage two starts only after the
-    first write returned, reads the saved lines back and ranks them.
+    Stage one saves the per-subject counts, stage two ranks them. Counts saved
+    by an earlier run are ranked by ``rank_saved_counts``.
     """
-    subject_counts(triples, stage_out, mode)
-    return rank_saved_counts(spark, stage_out, out, k, mode)
+    top = ranking.top_k_with_ties(subject_counts(triples, stage_out, mode), k).checkpoint()
+    sinks.write_ranking(top, "subject", out, mode=mode)
+    return top
 
 
 def top_subjects_by_predicates(

@@ -2,15 +2,12 @@
 
 Every function takes ``(spark, tables_dir)``, reads the folder's tables and
 returns a lazy DataFrame. Jobs that write outputs put them under the
-session's shared working folder (see ``ntscope.session.work_dir``), in a
-new subfolder per job, input and call, so a call never replaces the output
-of another.
+session's shared working folder (see ``ntscope.session.work_dir``), in one
+folder per job and input, where the newest finished run is the current output.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +17,16 @@ from ntscope.plans.tables import count_lines, dump_lines, listing, statements, t
 from ntscope.session import input_token, work_dir
 from ntscope.sources import sinks
 from ntscope.sources.dump import is_scanned
+from ntscope.sources.outputs import JobOutput
 from ntscope.sources.saved_counts import load_saved_counts, run_totals
 
 CURRENT_RUN = "saved/subject-counts/"
 PREVIOUS_RUN = "saved/subject-counts-prev/"
 
 
-def _out(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
-    return work_dir(spark, job, input_token(tables_dir), uuid.uuid4().hex, *parts)
+def output(spark: SparkSession, job: str, tables_dir: str) -> JobOutput:
+    """Where a job keeps its outputs for one input; ``current()`` is the newest."""
+    return JobOutput(spark, work_dir(spark, job, input_token(tables_dir)))
 
 
 # Scans and ingest -----------------------------------------------------------
@@ -81,21 +80,21 @@ def subject_predicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_saved_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of all saved count lines; unparsable lines are quarantined."""
     rows, quarantine = load_saved_counts(count_lines(spark, tables_dir), None, "subject")
-    sinks.write_table(quarantine, _out(spark, "load_saved_counts", tables_dir, "quarantine"))
+    output(spark, "load_saved_counts", tables_dir).run(lambda out: sinks.write_table(quarantine, out))
     return rows
 
 
 def ntriples_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the statement and rejected-line tables; return the statement table."""
-    statements_path, _ = jobs.ntriples_ingest(
-        dump_lines(spark, tables_dir), _out(spark, "ntriples_ingest", tables_dir)
-    )
+    lines = dump_lines(spark, tables_dir)
+    statements_path, _ = output(spark, "ntriples_ingest", tables_dir).run(lambda out: jobs.ntriples_ingest(lines, out))
     return jobs.read_statement_table(spark, statements_path)
 
 
 def token_triples_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token-mode triple table and return it."""
-    path = jobs.token_ingest(dump_lines(spark, tables_dir), _out(spark, "token_ingest", tables_dir))
+    lines = dump_lines(spark, tables_dir)
+    path = output(spark, "token_ingest", tables_dir).run(lambda out: jobs.token_ingest(lines, out))
     return spark.read.parquet(path)
 
 
@@ -104,57 +103,57 @@ def token_triples_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-mode term counts per position, written as ``term,s,p,o`` lines."""
-    return jobs.term_stats(token_triples(spark, tables_dir), _out(spark, "term_stats", tables_dir))
+    triples = token_triples(spark, tables_dir)
+    return output(spark, "term_stats", tables_dir).run(lambda out: jobs.term_stats(triples, out))
 
 
 def term_stats_ntriples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole-term counts per position, written as ``term,s,p,o`` lines."""
-    return jobs.term_stats(
-        statements(spark, tables_dir), _out(spark, "term_stats_ntriples", tables_dir)
-    )
+    """Whole-term counts per position, written as ``term,s,p,o`` lines; rejected lines are kept apart."""
+
+    def write(out: str) -> DataFrame:
+        sinks.write_table(ingest.rejected_lines(dump_lines(spark, tables_dir)), f"{out}/rejected")
+        return jobs.term_stats(statements(spark, tables_dir), f"{out}/counts")
+
+    return output(spark, "term_stats_ntriples", tables_dir).run(write)
 
 
 def predicate_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every second token ranked by count, with no limit."""
-    return jobs.predicate_ranking(
-        token_triples(spark, tables_dir), _out(spark, "predicate_ranking", tables_dir)
-    )
+    triples = token_triples(spark, tables_dir)
+    return output(spark, "predicate_ranking", tables_dir).run(lambda out: jobs.predicate_ranking(triples, out))
 
 
 def top_predicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most frequent predicates of the statements."""
-    return jobs.top_predicates(
-        statements(spark, tables_dir), _out(spark, "top_predicates", tables_dir), 10
-    )
+    triples = statements(spark, tables_dir)
+    return output(spark, "top_predicates", tables_dir).run(lambda out: jobs.top_predicates(triples, out, 10))
 
 
 def subject_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-mode line counts per subject, saved as ``subject,n`` lines."""
-    return jobs.subject_counts(
-        token_triples(spark, tables_dir), _out(spark, "subject_counts", tables_dir)
-    )
+    triples = token_triples(spark, tables_dir)
+    return output(spark, "subject_counts", tables_dir).run(lambda out: jobs.subject_counts(triples, out))
 
 
 def top_subjects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both stages of the token-mode subject ranking, ties kept."""
-    base = _out(spark, "top_subjects", tables_dir)
-    return jobs.top_subjects(
-        spark, token_triples(spark, tables_dir), base + "/stage1", base + "/ranking", 10
+    triples = token_triples(spark, tables_dir)
+    return output(spark, "top_subjects", tables_dir).run(
+        lambda out: jobs.top_subjects(triples, f"{out}/counts", f"{out}/ranking", 10)
     )
 
 
 def top_subjects_by_predicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 subjects with the most distinct predicates."""
-    return jobs.top_subjects_by_predicates(
-        statements(spark, tables_dir), _out(spark, "top_subjects_by_predicates", tables_dir), 10
-    )
+    triples = statements(spark, tables_dir)
+    return output(spark, "top_subjects_by_predicates", tables_dir).run(lambda out: jobs.top_subjects_by_predicates(triples, out, 10))
 
 
 def saved_counts_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top count values of the current saved run, ties kept."""
-    base = _out(spark, "saved_counts_ranking", tables_dir)
-    return jobs.saved_counts_ranking(
-        count_lines(spark, tables_dir), CURRENT_RUN, base + "/ranking", base + "/quarantine", 10
+    lines = count_lines(spark, tables_dir)
+    return output(spark, "saved_counts_ranking", tables_dir).run(
+        lambda out: jobs.saved_counts_ranking(lines, CURRENT_RUN, f"{out}/ranking", f"{out}/quarantine", 10)
     )
 
 
@@ -352,7 +351,6 @@ def approx_subject_degree_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 # Graph ------------------------------------------------------------------------
 
-PART_OF = "<https://vocab.example.net/core#partOf>"
 
 
 def resource_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,15 +365,6 @@ def resource_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank(statements(spark, tables_dir))
 
 
-def part_of_reach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each resource, how many resources it is transitively part of."""
-    work_dir(spark)
-    edges = graph.resource_edges(
-        statements(spark, tables_dir).where(F.col("predicate") == PART_OF)
-    )
-    return graph.reach_counts(edges)
-
-
 # Scheduled incremental runs ---------------------------------------------------
 
 
@@ -389,9 +378,10 @@ def _daily_cutoffs(spark: SparkSession, tables_dir: str) -> list:
 def _daily_runs(spark: SparkSession, tables_dir: str, job: str, fold) -> DataFrame:
     """Run ``fold`` once per landing day, as a daily schedule would, then once more.
 
-    The last run finds nothing new and leaves the table as it is.
+    The last run finds nothing new and leaves the table as it is, and so does a
+    later call for the same tables, as the state has one folder per job and input.
     """
-    state = work_dir(spark, job, input_token(tables_dir), uuid.uuid4().hex)
+    state = work_dir(spark, job, input_token(tables_dir))
     lines = table(spark, tables_dir, "nt_lines")
     files = listing(spark, tables_dir)
     for cutoff in _daily_cutoffs(spark, tables_dir):

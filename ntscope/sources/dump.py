@@ -51,7 +51,7 @@ def is_scanned(file_name: Column, folder: str = DEFAULT_FOLDER, glob: str | None
     """
     folder = _folder(folder)
     name = r"[^/_.][^/]*" if glob is None else r"(?=[^/_.])" + glob_to_regex(glob)
-    pattern = "^" + re.escape(folder) + name + "$"
+    pattern = "^" + re.escape(folder) + name + r"\z"
     return file_name.startswith(folder) & file_name.rlike(pattern)
 
 
@@ -84,7 +84,7 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
     line numbers, so this source suits outputs and folders whose order does
     not matter.
     """
-    reader = spark.read.option("recursiveFileLookup", "false")
+    reader = spark.read.option("recursiveFileLookup", "false").option("lineSep", "\n")
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, used as a commit marker; fails if it already exists."""
     fs, p = _fs_and_path(spark, path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import collections
 import random
 
 import numpy as np
@@ -61,32 +60,3 @@ def test_pagerank(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node, i in idx.items():
         assert abs(got[node] - r[i]) <= 0.01 * r[i]
-
-
-@pytest.mark.parametrize("local_limit", [graph.LOCAL_SEARCH_EDGES, 0], ids=["local", "joined"])
-def test_reach_counts_with_cycles(spark, local_limit):
-    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e"), ("f", "g"), ("f", "g"),
-             ("h", "c"), ("d", "i")]
-    df = spark.createDataFrame(edges, "src string, dst string")
-    got = {
-        r.node: (r.reach, r.depth)
-        for r in graph.reach_counts(df, local_limit=local_limit).collect()
-    }
-    adj = collections.defaultdict(set)
-    for a, b in edges:
-        adj[a].add(b)
-    expected = {}
-    for s in adj:
-        dist, frontier, d = {}, [s], 0
-        while frontier:
-            d += 1
-            nxt = []
-            for u in frontier:
-                for v in adj.get(u, ()):
-                    if v not in dist:
-                        dist[v] = d
-                        nxt.append(v)
-            frontier = nxt
-        expected[s] = (len(dist), max(dist.values()))
-    assert got == expected
-    assert got["a"] == (5, 4) and got["e"] == (1, 1) and got["h"] == (5, 3)

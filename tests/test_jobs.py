@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 
 import pytest
@@ -10,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ntscope.operators import ingest, stats
+from ntscope import run_job
 from ntscope.plans import jobs
 from ntscope.sources import sinks
 from ntscope.sources.dump import read_text_lines
+from ntscope.sources.outputs import JobOutput
 from ntscope.sources.saved_counts import parse_count_lines
 
 # Made-up statements; one subject holds a comma and one literal a tab.
@@ -88,7 +91,7 @@ def test_ranking_lines_highest_first(spark, scratch):
 
 def test_two_stage_subject_ranking(spark, scratch):
     top = jobs.top_subjects(
-        spark, ingest.tokenize_triples(_lines(spark)), scratch + "/s1", scratch + "/s2", 2
+        ingest.tokenize_triples(_lines(spark)), scratch + "/s1", scratch + "/s2", 2
     )
     got = sorted((r.subject, r.n, r.rank) for r in top.collect())
     assert got == [("<urn:s,1>", 2, 1), ("<urn:t>", 2, 1), ("<urn:u>", 1, 2), ("junk", 1, 2)]
@@ -100,6 +103,50 @@ def test_ingest_writes_both_tables(spark, scratch):
     assert [r.value for r in jobs.read_rejected_table(spark, rj).collect()] == ["junk line"]
 
 
+def test_ingest_without_statements_or_rejected_lines(spark, scratch):
+    st, rj = jobs.ntriples_ingest(_lines(spark).where("line_no <= 2"), scratch + "/good")
+    assert jobs.read_rejected_table(spark, rj).count() == 0
+    st, rj = jobs.ntriples_ingest(_lines(spark).where("line_no = 6"), scratch + "/bad")
+    assert jobs.read_statement_table(spark, st).count() == 0
+    assert jobs.read_statement_table(spark, st).columns == ingest.TRIPLE_COLUMNS
+
+
+def test_terms_with_control_characters_are_returned_exactly(spark, scratch):
+    # made-up terms that text files cannot give back as they are
+    rows = [("\ufeff<urn:a>", "<urn:p>", '"x\ry"'), ("<urn:b>", "<urn:p>", '"z"')]
+    triples = spark.createDataFrame(rows, "subject string, predicate string, object string")
+    terms = {r.term for r in jobs.term_stats(triples, scratch + "/terms").collect()}
+    assert terms == {"\ufeff<urn:a>", "<urn:b>", "<urn:p>", '"x\ry"', '"z"'}
+    top = jobs.top_subjects(triples, scratch + "/s1", scratch + "/s2")
+    assert {r.subject for r in top.collect()} == {"\ufeff<urn:a>", "<urn:b>"}
+
+
+def test_rerun_becomes_the_current_output(spark, scratch):
+    output = JobOutput(spark, scratch + "/job")
+    assert output.current() is None
+    triples = ingest.parse_ntriples(_lines(spark))
+    output.run(lambda out: jobs.term_stats(triples.limit(1), out))
+    first = output.current()
+    output.run(lambda out: jobs.term_stats(triples, out))
+    with pytest.raises(ZeroDivisionError):
+        output.run(lambda out: 1 / 0)
+    assert output.current() != first and '"a\tb",0,0,1' in _text(output.current())
+    assert os.path.exists(first)
+
+
+def test_jobs_over_a_text_folder_match_the_line_table(spark, scratch):
+    folder = scratch + "/dump"
+    os.makedirs(folder)
+    parts = {"a.nt": LINES[:3], "a.nt~": LINES[3:4], "b.nt.gz": LINES[4:]}
+    for name, lines in parts.items():
+        with (gzip.open if name.endswith("gz") else open)(os.path.join(folder, name), "wt", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    got = run_job.run(spark, "term-counts", folder, scratch + "/out")
+    want = stats.term_position_counts(ingest.tokenize_triples(_lines(spark)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert run_job.run(spark, "top-predicates", folder, scratch + "/top").first().predicate == "<urn:p>"
+
+
 def test_sum_laws_on_real_tables(spark, small_dir):
     from ntscope.plans.tables import statements
 

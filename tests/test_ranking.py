@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ntscope.operators import ranking
+from ntscope.operators.dominance import overtakers
 from ntscope.operators.numbering import number_rows
 
 TIES = [("a", 5), ("b", 5), ("c", 5), ("d", 4), ("e", 4), ("f", 3)]
@@ -56,3 +57,17 @@ def test_top_k_per_group(spark):
     df = spark.createDataFrame(rows, "g string, key string, n bigint")
     got = sorted((r.g, r.rank, r.key) for r in ranking.top_k_per_group(df, "g", "key", 3).collect())
     assert got == [("p", 1, "x"), ("p", 2, "y"), ("p", 3, "w"), ("q", 1, "x")]
+
+
+def test_number_rows_with_further_columns(spark):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 200).alias("wide"), "id")
+    numbered = number_rows(rows, [F.asc("key")], "place")
+    counts_ = numbered.agg(F.count_distinct("place"), F.min("place"), F.max("place")).first()
+    assert tuple(counts_) == (300_000, 1, 300_000)
+
+
+def test_overtakers_counts_every_row(spark):
+    landed = [3, 1, 2, 0, 4]  # made-up landing order of files a to e
+    files = spark.createDataFrame(list(zip("abcde", landed, strict=True)), "name string, at int")
+    got = {r.name: r.late for r in overtakers(spark, files, [F.asc("name")], [F.asc("at")], "late").collect()}
+    assert got == {"a": 3, "b": 1, "c": 1, "d": 0, "e": 0}
