@@ -23,8 +23,8 @@ from ntscope.llm.columns import fresh
 
 #: Split of a text into pieces that merges never cross.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-#: Remembered pieces per Python worker, about 150 MB.
-MEMORY = 1_000_000
+#: Remembered pieces per Python worker, about 80 MB.
+MEMORY = 500_000
 #: Longer pieces are counted anew each time, which keeps the memory bounded.
 LONG = 100
 #: Marks a word whose count depends on the white space around it.
