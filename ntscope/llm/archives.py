@@ -13,6 +13,7 @@ store that Spark reaches. Single archive files must fit a task's memory.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator
@@ -97,7 +98,8 @@ def parse_batches(batches: Iterator[pa.RecordBatch], parse: Callable[[str, bytes
     for batch in batches:
         for name, content in zip(batch.column("name"), batch.column("content"), strict=True):
             rows, size = [], 0
-            for record in parse(name.as_py(), content.as_py()):
+            data = content.as_py()
+            for record in parse(name.as_py(), gzip.decompress(data) if name.as_py().endswith(".gz") else data):
                 rows.append(record)
                 size += len(record["payload"])
                 if size > batch_bytes:
@@ -135,7 +137,7 @@ def line(name: str, value: Column) -> Column:
 
 
 def convert_to_warc(records: DataFrame, path: str, newest: Column) -> None:
-    """Write ARC records as WARC files into the new folder `path`.
+    """Write ARC records as gzip-compressed WARC files into the new folder `path`.
 
     Of records with equal payloads the one with the largest `newest` is written
     whole, the others as revisits of it, which keep their HTTP header only.
@@ -157,4 +159,4 @@ def convert_to_warc(records: DataFrame, path: str, newest: Column) -> None:
     )
     written = records.join(first, "payload_digest").withColumn("block", block)
     # The text writer puts out bytes as they are; its separator is the end of a WARC record.
-    written.select(F.concat(header.cast("binary"), "block").cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    written.select(F.concat(header.cast("binary"), "block").cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
