@@ -43,7 +43,7 @@ COMMON = 200_000
 BUCKET = 1_000_000
 #: One in so many shingles is looked at beyond the first few that a link must share one of.
 #: Linked sets then share at least about this part of theirs, which rules out chance hits.
-MORE = 8
+MORE = 16
 #: Members, and queries, per part of a group.
 PART = 500
 CHUNK_BYTES = 2 << 20
@@ -89,7 +89,10 @@ def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The first shingles of each set, packed per bucket as shingle hashes and set keys."""
+    """The first shingles of each set, packed per bucket as shingle hashes and set keys.
+
+    A hash's lowest bit tells whether the shingle comes early in its set (see `group_links`).
+    """
     values, (grams, rank) = byte_values(fold_case=True), common.value
     for batch in batches:
         for chunk in chunks(batch.column("text"), CHUNK_BYTES):
@@ -103,15 +106,16 @@ def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent:
                 at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
                 place = np.where(grams[at] == gram, np.uint64(1 << 63) + rank[at], place)
             order = np.lexsort((place, row))
-            first = np.arange(len(row)) - starts[row] <= (n - least_overlap(n, percent) + n // MORE)[row]
-            gram, owner = gram[order][first], key[row][first]
+            place = np.arange(len(row)) - starts[row] - (n // MORE)[row]
+            first = place <= (n - least_overlap(n, percent))[row]
+            gram, owner, early = gram[order][first], key[row][first], ((100 + percent) * place <= (100 - percent) * n[row])[first]
             bucket = (mix(gram) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            bucket, gram, owner = bucket[order], gram[order], owner[order]
+            bucket, gram, owner, early = bucket[order], gram[order], owner[order], early[order]
             cut = np.flatnonzero(np.diff(bucket, prepend=-1))
             ends = np.append(cut[1:], len(bucket))
             # Half a hash will do: a bucket's load does not grow with the corpus, and chance hits are compared in full later.
-            gram = gram.astype(np.uint32)
+            gram = gram.astype(np.uint32) & ~np.uint32(1) | early
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cut]), pa.array([gram[a:b].tobytes() for a, b in zip(cut, ends, strict=True)], pa.binary()), pa.array([owner[a:b].tobytes() for a, b in zip(cut, ends, strict=True)], pa.binary())],
                 names=["bucket", "grams", "set_keys"],
@@ -119,17 +123,17 @@ def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent:
 
 
 def shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    """Each shingle of a bucket that several sets have, with these sets."""
+    """Each shingle of a bucket that several sets have, with these sets; the lowest bit still says whether it comes early."""
     gram = np.frombuffer(b"".join(bucket.column("grams").to_pylist()), np.uint32).astype(np.int64) + (bucket.column("bucket")[0].as_py() << 32)
     owner = np.frombuffer(b"".join(bucket.column("set_keys").to_pylist()), np.int64)
-    order = np.lexsort((owner, gram))
+    order = np.lexsort((-gram, owner, gram >> 1))
     gram, owner = gram[order], owner[order]
     new = np.ones(len(gram), bool)
-    new[1:] = (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])
+    new[1:] = (gram[1:] >> 1 != gram[:-1] >> 1) | (owner[1:] != owner[:-1])
     gram, owner = gram[new], owner[new]
-    again = gram[1:] == gram[:-1]
+    again = gram[1:] >> 1 == gram[:-1] >> 1
     shared = np.append(again, False) | np.append(False, again)
-    return pa.table({"gram": gram[shared], "set_key": owner[shared]})
+    return pa.table({"marked_gram": gram[shared], "set_key": owner[shared]})
 
 
 def shingle_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -193,8 +197,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared = (
         texts.select("text")
         .mapInArrow(partial(first_shingle_batches, size=size, percent=percent, common=common, buckets=buckets), "bucket bigint, grams binary, set_keys binary")
-        .groupBy("bucket").applyInArrow(lambda bucket: shared_in_bucket(bucket), "gram bigint, set_key bigint")
+        .groupBy("bucket").applyInArrow(lambda bucket: shared_in_bucket(bucket), "marked_gram bigint, set_key bigint")
         .checkpoint()
+        .select(F.shiftright("marked_gram", 1).alias("gram"), "set_key", (F.col("marked_gram") % 2 == 1).alias("early"))
     )
     sets = described.filter("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"))
     enough = F.col("shared") >= F.floor(F.col("n") * percent / (100 * MORE)) - 2
@@ -247,13 +252,23 @@ def grouped(central: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def group_links(shared: DataFrame, groups: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups: each set queries the larger ones it shares a first shingle with."""
+    """Links between different groups: each set queries the larger ones it shares a first shingle with.
+
+    Linked sets of sizes n and m differ in at most (100 - percent) / (100 + percent)
+    of n + m shingles, so the first that they share come early in one of the two:
+    after at most that part of its size. Only shingles that do are counted, and
+    the many sets that share just the common end of their first shingles never meet.
+    """
     matrix = shared.join(groups, "set_key").checkpoint()
-    united = matrix.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "members", "least", "most"))).distinct().checkpoint()
+    united = matrix.groupBy("gram", "group", "members", "least", "most").agg(F.max("early").alias("early"))
+    united = united.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "members", "least", "most", "early"))).checkpoint()
     larger = (F.col("other_members") > F.col("members")) | (F.col("other_members") == F.col("members")) & (F.col("other_group") > F.col("group"))
-    hits = matrix.join(united, "gram").filter(larger).groupBy("set_key", "n", "other_group", "other_least", "other_most").agg(F.count("*").alias("hits"))
-    likely = can_link(F.col("hits"), F.col("n"), F.col("other_least"), F.col("other_most"), percent)
-    queries = hits.filter(likely).select("set_key", F.col("other_group").alias("group")).checkpoint()
+    meet = lambda sets, others: sets.join(others, "gram").filter(larger).select("set_key", "n", "other_group", "other_least", "other_most")
+    met = meet(matrix.filter("early"), united).unionByName(meet(matrix.filter("not early"), united.filter("other_early")))
+    hits = met.groupBy("set_key", "n", "other_group", "other_least", "other_most").agg(F.count("*").alias("hits"))
+    smaller = F.least(F.col("n"), F.greatest(F.col("other_least"), F.floor(F.col("n") * percent / 100)))
+    near_size = (100 * F.col("n") >= percent * F.col("other_least")) & (100 * F.col("other_most") >= percent * F.col("n"))
+    queries = hits.filter(near_size & (F.col("hits") >= F.floor(smaller / MORE))).select("set_key", F.col("other_group").alias("group")).checkpoint()
     return links_with_groups(queries, groups.select("set_key", "group"), shingles, percent)
 
 
