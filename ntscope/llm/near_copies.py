@@ -47,6 +47,9 @@ MORE = 16
 #: Members, and queries, per part of a group.
 PART = 500
 CHUNK_BYTES = 2 << 20
+#: A first shingle, and whether it comes early in its set, as saved in one number.
+GRAM = "shiftright(marked_gram, 1) AS gram"
+EARLY = "marked_gram % 2 = 1 AS early"
 
 
 def distinct_shingles(chunk: Chunk, size: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,7 +202,6 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .mapInArrow(partial(first_shingle_batches, size=size, percent=percent, common=common, buckets=buckets), "bucket bigint, grams binary, set_keys binary")
         .groupBy("bucket").applyInArrow(lambda bucket: shared_in_bucket(bucket), "marked_gram bigint, set_key bigint")
         .checkpoint()
-        .select(F.shiftright("marked_gram", 1).alias("gram"), "set_key", (F.col("marked_gram") % 2 == 1).alias("early"))
     )
     sets = described.filter("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"))
     enough = F.col("shared") >= F.floor(F.col("n") * percent / (100 * MORE)) - 2
@@ -209,7 +211,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     wanted = texts.join(central.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")).select("text")
     shingles = wanted.mapInArrow(partial(shingle_batches, size=size), "set_key bigint, grams array<bigint>").checkpoint()
 
-    links = leader_links(shared, central, shingles, percent).checkpoint()
+    links = leader_links(shared.selectExpr(GRAM, "set_key"), central, shingles, percent).checkpoint()
     links = links.unionByName(group_links(shared, grouped(central, links), shingles, percent))
 
     labels = component_labels(links).withColumnRenamed("id", "set_key")
@@ -236,10 +238,10 @@ def can_link(hits: Column, n: Column, least: Column, most: Column, percent: int)
 def leader_links(shared: DataFrame, central: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Links of sets to the leaders of their first shingles."""
     rows = shared.join(central, "set_key")
-    leaders = rows.groupBy("gram").agg(F.max_by(F.struct("set_key", "n"), F.struct("share", "set_key")).alias("leader")).checkpoint()
-    hits = rows.join(leaders, "gram").filter(F.col("set_key") != F.col("leader.set_key")).groupBy("set_key", "n", "leader").agg(F.count("*").alias("hits"))
-    size = F.col("leader.n")
-    pairs = hits.filter(can_link(F.col("hits"), F.col("n"), size, size, percent)).select("set_key", F.col("leader.set_key").alias("group")).checkpoint()
+    leaders = rows.groupBy("gram").agg(F.max(F.struct("share", "set_key", "n")).alias("leader")).select("gram", F.col("leader.set_key").alias("group"), F.col("leader.n").alias("leader_n")).checkpoint()
+    hits = rows.join(leaders, "gram").filter(F.col("set_key") != F.col("group")).groupBy("set_key", "n", "group", "leader_n").agg(F.count("*").alias("hits"))
+    size = F.col("leader_n")
+    pairs = hits.filter(can_link(F.col("hits"), F.col("n"), size, size, percent)).select("set_key", "group").checkpoint()
     return links_with_groups(pairs, pairs.select("group").distinct().select(F.col("group").alias("set_key"), "group"), shingles, percent)
 
 
@@ -259,7 +261,7 @@ def group_links(shared: DataFrame, groups: DataFrame, shingles: DataFrame, perce
     after at most that part of its size. Only shingles that do are counted, and
     the many sets that share just the common end of their first shingles never meet.
     """
-    matrix = shared.join(groups, "set_key").checkpoint()
+    matrix = shared.join(groups, "set_key").checkpoint().selectExpr(GRAM, EARLY, "set_key", "n", "group", "members", "least", "most")
     united = matrix.groupBy("gram", "group", "members", "least", "most").agg(F.max("early").alias("early"))
     united = united.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "members", "least", "most", "early"))).checkpoint()
     larger = (F.col("other_members") > F.col("members")) | (F.col("other_members") == F.col("members")) & (F.col("other_group") > F.col("group"))
