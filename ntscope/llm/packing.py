@@ -31,8 +31,8 @@ from tokenizers import Tokenizer
 
 from ntscope.llm.token_counts import byte_symbols
 
-#: Remembered words per Python worker, about 100 MB.
-MEMORY = 500_000
+#: Remembered words per Python worker, about 50 MB with their pieces.
+MEMORY = 200_000
 #: Longer words are encoded anew each time.
 LONG = 100
 WORD_END = "</w>"
