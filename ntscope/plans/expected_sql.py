@@ -429,3 +429,83 @@ FROM hosts
 WHERE subject_host IS NOT NULL AND object_host IS NOT NULL AND subject_host <> object_host
 GROUP BY subject_host, object_host""",
 )
+
+_CLASSES = CLASSIFIED + """,
+typed AS (
+  SELECT DISTINCT subject, object AS class FROM statements
+  WHERE predicate = '<https://vocab.example.net/core#type>' AND NOT starts_with(object, '"')
+)"""
+
+CLASS_LINK_SUMMARY = with_ctes(
+    _CLASSES,
+    """SELECT coalesce(a.class, '') AS subject_class, predicate, coalesce(b.class, '') AS object_class,
+       count(*) AS links
+FROM statements s LEFT JOIN typed a ON s.subject = a.subject LEFT JOIN typed b ON s.object = b.subject
+WHERE predicate <> '<https://vocab.example.net/core#type>' AND NOT starts_with(object, '"')
+GROUP BY ALL""",
+)
+
+CLASS_PROPERTY_COVERAGE = with_ctes(
+    _CLASSES + """,
+used AS (SELECT subject, predicate, count(DISTINCT object) AS objects FROM statements GROUP BY ALL),
+sizes AS (SELECT class, count(*) AS instances FROM typed GROUP BY class)""",
+    """SELECT class, predicate, instances, count(*) AS with_predicate,
+       count(*) / instances AS coverage, max(objects) AS max_objects
+FROM typed JOIN used USING (subject) JOIN sizes USING (class) GROUP BY class, predicate, instances""",
+)
+
+PREDICATE_COOCCURRENCE = with_ctes(
+    CLASSIFIED + ", used AS (SELECT DISTINCT subject, predicate FROM statements)",
+    """SELECT a.predicate AS predicate_a, b.predicate AS predicate_b, count(*) AS subjects
+FROM used a JOIN used b ON a.subject = b.subject AND a.predicate < b.predicate GROUP BY ALL""",
+)
+
+CLEAN_DUMP_RELEASE_JOB = with_ctes(
+    CLASSIFIED,
+    """SELECT DISTINCT subject || ' ' || predicate || ' '
+       || replace(replace(object, chr(10), '\\n'), chr(13), '\\r') || ' .' AS value
+FROM statements""",
+)
+
+SAME_AS_MERGE_JOB = "WITH RECURSIVE " + CLASSIFIED.strip() + """,
+links AS (
+  SELECT subject AS a, object AS b FROM statements
+  WHERE predicate = '<https://vocab.example.net/core#sameAs>' AND NOT starts_with(object, '"')
+),
+reached(term, other) AS (
+  SELECT a, a FROM links UNION SELECT b, b FROM links
+  UNION SELECT term, CASE WHEN other = a THEN b ELSE a END FROM reached JOIN links ON other = a OR other = b
+),
+mapping AS (SELECT term, min(other) AS canonical FROM reached GROUP BY term)
+SELECT coalesce(a.canonical, subject) AS subject, predicate, coalesce(b.canonical, object) AS object,
+       count(*) AS occurrences
+FROM statements LEFT JOIN mapping a ON subject = a.term LEFT JOIN mapping b ON object = b.term
+WHERE predicate <> '<https://vocab.example.net/core#sameAs>' OR starts_with(object, '"')
+GROUP BY ALL"""
+
+TERM_DICTIONARY_JOB = with_ctes(
+    POSITIONS + """,
+terms AS (SELECT term, row_number() OVER (ORDER BY term) AS id FROM (SELECT DISTINCT term FROM positions))""",
+    """SELECT DISTINCT s.id AS subject_id, p.id AS predicate_id, o.id AS object_id
+FROM statements JOIN terms s ON subject = s.term JOIN terms p ON predicate = p.term JOIN terms o ON object = o.term""",
+)
+
+DATASET_DESCRIPTION_JOB = with_ctes(
+    _CLASSES + """,
+totals AS (
+  SELECT (SELECT count(*) FROM (SELECT DISTINCT subject, predicate, object FROM statements)) AS triples,
+         count(DISTINCT subject) AS "distinctSubjects", count(DISTINCT object) AS "distinctObjects",
+         count(DISTINCT predicate) AS properties, (SELECT count(DISTINCT class) FROM typed) AS classes
+  FROM statements
+),
+properties AS (
+  SELECT predicate, count(DISTINCT (subject, object)) AS triples, count(DISTINCT subject) AS "distinctSubjects",
+         count(DISTINCT object) AS "distinctObjects"
+  FROM statements GROUP BY predicate
+)""",
+    """SELECT 'dataset' AS part, '' AS resource, measure, value
+FROM (UNPIVOT totals ON triples, "distinctSubjects", "distinctObjects", properties, classes INTO NAME measure VALUE value)
+UNION ALL SELECT 'property', predicate, measure, value
+FROM (UNPIVOT properties ON triples, "distinctSubjects", "distinctObjects" INTO NAME measure VALUE value)
+UNION ALL SELECT 'class', class, 'entities', count(*) FROM typed GROUP BY class""",
+)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.operators import approx, dominance, graph, ingest, profiles, quality, ranking, stats
-from ntscope.plans import incremental, jobs
+from ntscope.operators import approx, dominance, graph, ingest, profiles, quality, ranking, schema, stats
+from ntscope.plans import incremental, jobs, publishing
 from ntscope.plans.tables import count_lines, dump_lines, listing, statements, table, token_triples
 from ntscope.session import input_token, work_dir
 from ntscope.sources import sinks
@@ -352,7 +352,6 @@ def approx_subject_degree_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 # Graph ------------------------------------------------------------------------
 
 
-
 def resource_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resource labelled with the smallest resource of its component."""
     work_dir(spark)
@@ -365,6 +364,59 @@ def resource_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank(statements(spark, tables_dir))
 
 
+# Schema -----------------------------------------------------------------------
+
+
+def class_link_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links per subject class, predicate and object class."""
+    work_dir(spark)
+    return schema.class_link_summary(statements(spark, tables_dir))
+
+
+def class_property_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which predicates the instances of each class use, and what share of them does."""
+    work_dir(spark)
+    return schema.class_property_coverage(statements(spark, tables_dir))
+
+
+def predicate_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects that use both predicates, per pair of predicates."""
+    return schema.predicate_cooccurrence(statements(spark, tables_dir))
+
+
+# Publishing -------------------------------------------------------------------
+
+
+def clean_dump_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct statement once, written as sorted N-Triples files."""
+    triples = statements(spark, tables_dir)
+    return output(spark, "clean_release", tables_dir).run(lambda out: publishing.clean_release(triples, out))
+
+
+def same_as_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct statements after resources linked as identical are merged."""
+    triples = statements(spark, tables_dir)
+    return output(spark, "same_as_merge", tables_dir).run(lambda out: publishing.merge_same_as(triples, out))
+
+
+def term_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct statements as term ids, with the dictionary written beside them."""
+    triples = statements(spark, tables_dir)
+    return output(spark, "term_dictionary", tables_dir).run(lambda out: publishing.encode_terms(triples, out))
+
+
+def typed_literals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text, language, datatype and value of every valid literal; the others are quarantined."""
+    triples = statements(spark, tables_dir)
+    return output(spark, "typed_literals", tables_dir).run(lambda out: publishing.decode_literals(triples, out))
+
+
+def dataset_description_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of the dataset, its predicates and its classes, also written in VoID."""
+    triples = statements(spark, tables_dir)
+    return output(spark, "dataset_description", tables_dir).run(lambda out: publishing.describe_dataset(triples, out))
+
+
 # Scheduled incremental runs ---------------------------------------------------
 
 

@@ -60,6 +60,13 @@ CASES = [
     (R.saved_counts_check, X.SAVED_COUNTS_CHECK),
     (R.dump_file_inventory, X.DUMP_FILE_INVENTORY),
     (R.dump_summary_report, X.DUMP_SUMMARY_REPORT),
+    (R.class_link_summary, X.CLASS_LINK_SUMMARY),
+    (R.class_property_coverage, X.CLASS_PROPERTY_COVERAGE),
+    (R.predicate_cooccurrence, X.PREDICATE_COOCCURRENCE),
+    (R.clean_dump_release_job, X.CLEAN_DUMP_RELEASE_JOB),
+    (R.same_as_merge_job, X.SAME_AS_MERGE_JOB),
+    (R.term_dictionary_job, X.TERM_DICTIONARY_JOB),
+    (R.dataset_description_job, X.DATASET_DESCRIPTION_JOB),
     (R.late_dump_files, X.LATE_DUMP_FILES),
     (R.incremental_term_stats_merge, X.INCREMENTAL_TERM_STATS_MERGE),
     (R.incremental_subject_counts_merge, X.INCREMENTAL_SUBJECT_COUNTS_MERGE),
