@@ -157,3 +157,28 @@ def saved_counts_ranking(
         mode=mode,
     )
     return top
+
+
+REPORTS = ("terms", "predicates", "subjects")
+
+
+def dump_reports(triples: DataFrame, out: str, k: int = 10) -> DataFrame:
+    """Write the term counts, the top predicates and the top subjects of a dump.
+
+    The statements are parsed once and saved. Each report is a folder of text
+    lines below ``out``; returns their lines as ``(report, line)``.
+    """
+    triples = triples.select("subject", "predicate", "object").checkpoint()
+    term_stats(triples, os.path.join(out, "terms"))
+    top_predicates(triples, os.path.join(out, "predicates"), k)
+    top_subjects_by_predicates(triples, os.path.join(out, "subjects"), k)
+    return read_reports(triples.sparkSession, out)
+
+
+def read_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The lines written by ``dump_reports``."""
+    parts = [
+        read_text_lines(spark, os.path.join(out, name)).select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        for name in REPORTS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

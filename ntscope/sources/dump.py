@@ -76,15 +76,22 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, path: str, glob: str | None = None, line_sep: str | None = "\n"
+) -> DataFrame:
     """Read every line of the text files under ``path`` with Spark's text source.
 
+    Lines end at ``line_sep``, or at any of LF, CR and CRLF if that is None,
+    which suits dumps from other systems.
+
     Spark's file index already skips names starting with '_' or '.'. The result
     has ``file_name`` (the full path) and ``value``; plain text readers keep no
     line numbers, so this source suits outputs and folders whose order does
     not matter.
     """
-    reader = spark.read.option("recursiveFileLookup", "false").option("lineSep", "\n")
+    reader = spark.read.option("recursiveFileLookup", "false")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)
