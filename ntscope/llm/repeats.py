@@ -13,7 +13,11 @@ places. Neighbouring windows with one anchor form a segment.
    tree. An interval whose members are preceded by different bytes is a maximal
    repeat, and each occurrence is listed with the longest one that holds it;
    the shorter ones are its `parent` groups.
-3. All occurrences of a text are joined to it and cut out.
+3. A passage that very many texts share gives its anchors more segments than
+   an array can hold. Their windows are compared by hash, in steps that Spark
+   adds up: first about twenty neighbours at a time, by the bytes that all of them
+   hold, then one by one where that leaves doubt.
+4. All occurrences of a text are joined to it and cut out.
 
 Texts are told apart by 64-bit hashes of their content, so exact copies share
 one list of repeats.
@@ -22,6 +26,7 @@ one list of repeats.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +41,10 @@ ANCHOR = 32
 BUCKET = 1_000_000
 #: Bytes of text per suffix array.
 ARRAY_BYTES = 1 << 20
+#: Most segments of one anchor in a suffix array.
+SHARED = 2048
+#: Neighbouring windows that are first compared together.
+NEIGHBOURS = 20
 SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("text_key", "<i8"), ("start", "<u4"), ("windows", "<u4"), ("copies", "<u4")])
 WHOLE, COMPARE, COMPARE_WHOLE = 1, 2, 3
 
@@ -126,10 +135,14 @@ def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the segments that are to be compared."""
+    """The bytes of the segments that are to be compared, once for copies that follow each other."""
+    last = None
     for batch in batches:
         rows = []
         for text, key, wanted in zip(batch.column("text"), batch.column("text_key").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
+            if key == last:
+                continue
+            last = key
             data = text.as_py().encode()
             rows += [{**w, "text_key": key, "data": data[w["start"] : w["start"] + w["windows"] - 1 + window]} for w in wanted]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("text_key", pa.int64()), ("data", pa.binary())]))
@@ -234,7 +247,9 @@ OCCURRENCES = "repeat string, parent string, text_key bigint, start bigint, leng
 
 
 def bucket_repeats(bucket: pa.Table, window: int) -> pa.Table:
-    """Maximal repeats among the segments of one bucket."""
+    """Maximal repeats among the segments of one bucket, each of which may be listed more than once."""
+    places = np.rec.fromarrays([bucket.column("text_key").to_numpy(), bucket.column("start").to_numpy()])
+    bucket = bucket.take(np.unique(places, return_index=True)[1])
     texts, starts, keys = bucket.column("data").to_pylist(), bucket.column("start").to_numpy(), bucket.column("text_key").to_numpy()
     array = SuffixArray(texts, bucket.column("windows").to_numpy(), window)
     name = f"{bucket.column('bucket')[0].as_py()}-"
@@ -250,6 +265,68 @@ def bucket_repeats(bucket: pa.Table, window: int) -> pa.Table:
     return pa.table({k: pa.array(v, kinds.get(k, pa.int64())) for k, v in rows.items()})
 
 
+PIECES = "key bigint, content bigint, text_key bigint, segment bigint, first bigint, windows bigint"
+
+
+def cut_pieces(data: np.ndarray, spans: list[tuple[int, int]], window: int, size: int, values: np.ndarray) -> np.ndarray:
+    """Key, content, first window and number of windows of the pieces of one segment.
+
+    Windows lie in one piece if their distance to the anchor, divided by `size`,
+    is the same. The key is made of the bytes that all windows at these distances
+    hold, so equal windows have equal keys.
+    """
+    sums = prefix_sums(values[data])
+    at = np.arange(window - ANCHOR + 1)
+    anchor = int(np.argmin(span_hash(sums, at, at + ANCHOR) >> np.uint64(32)))
+    inside = np.concatenate([np.arange(first, first + windows) for first, windows in spans])
+    block = (anchor - inside) // size
+    new = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
+    first, block, windows = inside[new], block[new], np.diff(np.append(new, len(inside)))
+    low = anchor - block * size
+    key = mix(span_hash(sums, low, low - size + 1 + window) + block.astype(np.uint64))
+    content = mix(span_hash(sums, first, first + windows - 1 + window) + windows.astype(np.uint64))
+    return np.stack([key.view(np.int64), content.view(np.int64), first, windows])
+
+
+def piece_batches(batches: Iterator[pa.RecordBatch], window: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of whole segments, or of the listed spans of their windows."""
+    values = byte_values(fold_case=False)
+    for batch in batches:
+        rows = batch.to_pylist()
+        if not rows:
+            continue
+        found = [cut_pieces(np.frombuffer(r["data"], np.uint8), [(s["first"], s["windows"]) for s in r.get("spans") or [{"first": 0, **r}]], window, size, values) for r in rows]
+        counts = [f.shape[1] for f in found]
+        key, content, first, windows = np.concatenate(found, axis=1)
+        text_key, segment = (np.repeat(np.array([r[c] for r in rows], np.int64), counts) for c in ("text_key", "start"))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, content, text_key, segment, first, windows)], names=["key", "content", "text_key", "segment", "first", "windows"])
+
+
+def recurring(pieces: DataFrame) -> DataFrame:
+    """Pieces whose key occurs at several places, and whether their contents differ."""
+    place = F.struct("text_key", F.col("segment") + F.col("first"))
+    keys = pieces.groupBy("key").agg((F.min(place) != F.max(place)).alias("again"), (F.min("content") != F.max("content")).alias("differ"))
+    return pieces.join(keys.filter("again").select("key", "differ").checkpoint(), "key")
+
+
+def shared_windows(cut: DataFrame, window: int) -> DataFrame:
+    """Repeats among segments of which too many share an anchor, as `OCCURRENCES`."""
+    pieces = recurring(cut.mapInArrow(lambda batches: piece_batches(batches, window, NEIGHBOURS), PIECES)).checkpoint()
+    doubtful = pieces.filter("differ").groupBy("text_key", F.col("segment").alias("start")).agg(F.collect_set(F.struct("first", "windows")).alias("spans"))
+    again = cut.select("text_key", "start", "data").join(doubtful, ["text_key", "start"])
+    single = recurring(again.mapInArrow(lambda batches: piece_batches(batches, window, 1), PIECES))
+    return pieces.filter("not differ").unionByName(single).select(
+        F.hex("key").alias("repeat"), F.lit(None).cast("string").alias("parent"), "text_key", (F.col("segment") + F.col("first")).alias("start"), (F.col("windows") - 1 + window).alias("length")
+    )
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, written compressed to the session's shared folder and read from there."""
+    path = f"{rows.sparkSession.sparkContext.getCheckpointDir()}/segments-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def keyed_texts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
 
@@ -269,11 +346,16 @@ def repeated_strings(docs: DataFrame, text_col: str = "text", window: int = 400)
     whole = packed.filter("bucket < 0").select("segments").mapInArrow(unpack_batches, MARKS).unionByName(marked.filter(F.col("mark") != COMPARE))
 
     compare = marked.filter(F.col("mark") != WHOLE)
-    size = compare.agg(F.sum(F.col("windows") + window)).first()[0] or 0
-    arrays = 1 + size // ARRAY_BYTES
-    wanted = compare.groupBy("text_key").agg(F.collect_list(F.struct(F.pmod(F.xxhash64("anchor"), F.lit(arrays)).alias("bucket"), "start", "windows")).alias("wanted")).checkpoint()
-    cut = texts.join(wanted, "text_key").mapInArrow(lambda batches: cut_batches(batches, window), "bucket bigint, start bigint, windows bigint, text_key bigint, data binary")
-    partial = cut.dropDuplicates(["text_key", "start"]).groupBy("bucket").applyInArrow(lambda bucket: bucket_repeats(bucket, window), OCCURRENCES)
+    crowded = compare.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).filter(F.col("crowd") > SHARED).checkpoint()
+    compare = compare.join(crowded, "anchor", "left")
+    size = compare.filter("crowd is null").agg(F.sum(F.col("windows") + window)).first()[0] or 0
+    bucket = F.when(F.col("crowd").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(1 + size // ARRAY_BYTES)))
+    wanted = compare.groupBy("text_key").agg(F.collect_list(F.struct(bucket.alias("bucket"), "start", "windows")).alias("wanted")).checkpoint()
+    # Copies of a text stand together, so that their segments are cut once in a task.
+    copies = texts.join(wanted, "text_key").sortWithinPartitions("text_key")
+    cut = saved(copies.mapInArrow(lambda batches: cut_batches(batches, window), "bucket bigint, start bigint, windows bigint, text_key bigint, data binary"))
+    partial = cut.filter("bucket is not null").groupBy("bucket").applyInArrow(lambda bucket: bucket_repeats(bucket, window), OCCURRENCES)
+    partial = partial.unionByName(shared_windows(cut.filter("bucket is null"), window))
     equal = whole.select(F.hex("content").alias("repeat"), F.lit(None).cast("string").alias("parent"), "text_key", "start", (F.col("windows") - 1 + window).alias("length"))
     return equal.unionByName(partial)
 

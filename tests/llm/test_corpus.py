@@ -142,7 +142,9 @@ def test_near_copy_groups(spark):
     assert len(set(label)) < len(label) - 6
 
 
-def test_repeated_strings_are_removed(spark):
+@pytest.mark.parametrize("shared", [repeats.SHARED, 2, 0])
+def test_repeated_strings_are_removed(spark, monkeypatch, shared):
+    monkeypatch.setattr(repeats, "SHARED", shared)
     window = 100
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(d[k : k + window] for d in data for k in range(len(d) - window + 1))
