@@ -39,6 +39,8 @@ from ntscope.llm.word_hash import byte_values, chunks, mix, prefix_sums, span_ha
 ANCHOR = 32
 #: Segments per bucket in the first step, about 32 MB.
 BUCKET = 1_000_000
+#: Most segments that one task takes whole; an anchor with very many can overfill its bucket.
+FULL = 4 * BUCKET
 #: Bytes of text per suffix array.
 ARRAY_BYTES = 1 << 20
 #: Most segments of one anchor in a suffix array.
@@ -128,10 +130,23 @@ def mark_bucket(bucket: pa.Table) -> pa.Table:
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments as rows, with their copies as `mark`."""
     for batch in batches:
         for packed in batch.column("segments"):
             found = np.frombuffer(packed.as_py(), SEGMENT)
-            yield from marks(found, np.full(len(found), WHOLE)).to_batches()
+            yield from marks(found, found["copies"]).to_batches()
+
+
+def mark_segments(packed: DataFrame) -> DataFrame:
+    """What `mark_bucket` tells, found by grouping and joining rows, so that no task holds a bucket."""
+    rows = packed.select("segments").mapInArrow(unpack_batches, MARKS).withColumnRenamed("mark", "copies")
+    place = F.struct("text_key", "start")
+    contents = rows.groupBy("anchor", "content").agg(F.sum("copies").alias("total"), F.min(place).alias("leader")).checkpoint()
+    anchors = contents.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("several"), (F.min("total") == 1).alias("unsure"))
+    known = contents.join(anchors, "anchor").filter("total > 1 or several").checkpoint()
+    leads = F.col("several") & F.col("unsure") & (place == F.col("leader"))
+    mark = F.when(F.col("total") == 1, COMPARE).when(leads, COMPARE_WHOLE).otherwise(WHOLE)
+    return rows.join(known, ["anchor", "content"]).select("anchor", "content", "text_key", "start", "windows", mark.alias("mark"))
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -342,8 +357,11 @@ def repeated_strings(docs: DataFrame, text_col: str = "text", window: int = 400)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 2 * total // window // BUCKET
     packed = texts.mapInArrow(lambda batches: segment_batches(batches, window, buckets), "bucket bigint, segments binary").checkpoint()
-    marked = packed.filter("bucket >= 0").groupBy("bucket").applyInArrow(lambda bucket: mark_bucket(bucket), MARKS).checkpoint()
-    whole = packed.filter("bucket < 0").select("segments").mapInArrow(unpack_batches, MARKS).unionByName(marked.filter(F.col("mark") != COMPARE))
+    sizes = packed.filter("bucket >= 0").groupBy("bucket").agg(F.sum(F.octet_length("segments")).alias("size"))
+    full = sizes.filter(F.col("size") > FULL * SEGMENT.itemsize).select("bucket").checkpoint()
+    marked = packed.filter("bucket >= 0").join(full, "bucket", "left_anti").groupBy("bucket").applyInArrow(lambda bucket: mark_bucket(bucket), MARKS)
+    marked = marked.unionByName(mark_segments(packed.join(full, "bucket", "left_semi"))).checkpoint()
+    whole = packed.filter("bucket < 0").select("segments").mapInArrow(unpack_batches, MARKS).withColumn("mark", F.lit(WHOLE)).unionByName(marked.filter(F.col("mark") != COMPARE))
 
     compare = marked.filter(F.col("mark") != WHOLE)
     crowded = compare.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).filter(F.col("crowd") > SHARED).checkpoint()

@@ -142,9 +142,10 @@ def test_near_copy_groups(spark):
     assert len(set(label)) < len(label) - 6
 
 
-@pytest.mark.parametrize("shared", [repeats.SHARED, 2, 0])
-def test_repeated_strings_are_removed(spark, monkeypatch, shared):
+@pytest.mark.parametrize("shared,full", [(repeats.SHARED, repeats.FULL), (2, repeats.FULL), (0, 0), (repeats.SHARED, 0)])
+def test_repeated_strings_are_removed(spark, monkeypatch, shared, full):
     monkeypatch.setattr(repeats, "SHARED", shared)
+    monkeypatch.setattr(repeats, "FULL", full)
     window = 100
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(d[k : k + window] for d in data for k in range(len(d) - window + 1))
