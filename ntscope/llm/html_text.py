@@ -4,7 +4,11 @@ Pages of one host share a layout. Each page's containers are scored by the text
 they hold outside links and boilerplate, and give their generalised path (tags
 and classes, digits removed) a vote. Votes are added up per host in Spark, and
 the text is extracted again from the containers on the winning path. A page
-without such a container uses its own best one.
+without such a container uses its own best one. Either is widened on each page
+to the container that also holds the headline, lead and further sections.
+
+An element with a class like "has-sidebar" may be boilerplate or wrap the whole
+page, so marked elements are judged by the text they hold once a page is read.
 """
 
 from __future__ import annotations
@@ -28,13 +32,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
 #: Elements that never belong to the main text.
-DROPPED = frozenset("head nav header footer aside form script style noscript iframe template svg canvas object button select textarea dialog menu title".split())
+DROPPED = frozenset("head nav header footer aside script style noscript iframe template svg canvas object button select textarea dialog menu title".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that may hold a page's main text.
 CONTAINERS = frozenset("article main section div td body html".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An opening tag closes these open elements, up to the nearest listed barrier.
 IMPLIED_END = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 #: Words in a class, id or role that mark boilerplate.
@@ -43,58 +48,77 @@ BOILERPLATE = frozenset(
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs toolbar share sharing social comment comments disqus reply replies related recommended recommendations "
     "footer header masthead popup modal overlay widget pagination pager tags login search complementary contentinfo".split()
 )
+#: Those of them that mark text which can be longer than the page's own.
+OTHER_TEXT = frozenset("cookie cookies consent gdpr comment comments disqus reply replies related recommended recommendations".split())
+#: Share of a page's text that boilerplate does not hold.
+MOST = 0.5
+#: Characters of running text, which a short notice beside the main text does not have.
+PASSAGE = 80
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
 
-@dataclass
+@dataclass(eq=False)
+class Mark:
+    """An element that may be boilerplate, and the text outside links in it and in the article elements it holds."""
+
+    certain: bool
+    text: int = 0
+    articles: int = 0
+
+
+@dataclass(eq=False)
 class Element:
-    tag: str
-    path: str
-    dropped: bool
-    in_link: bool
+    """An open element with its containers' paths from the outermost in and the marked elements around it."""
+
+    tag: str = ""
+    path: str = ""
+    dropped: bool = False
+    in_link: bool = False
+    containers: tuple[str, ...] = ()
+    marks: tuple[Mark, ...] = ()
+    #: How many of the marked elements hold the innermost article or main element; None outside of these.
+    article: int | None = None
+    heading: bool = False
 
 
 @dataclass
 class Block:
-    """A block's text, its containers' paths from the outermost in, and its text outside links."""
+    """A block's text, its containers' paths from the outermost in, and its text outside and inside links."""
 
     parts: list[str] = field(default_factory=list)
     containers: tuple[str, ...] = ()
     weight: int = 0
+    linked: int = 0
+    heading: bool = False
 
 
-def is_boilerplate(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether an element is boilerplate, and its generalised class."""
+def is_boilerplate(tag: str, attributes: str) -> tuple[bool, Mark | None, str]:
+    """Whether an element is boilerplate whatever it holds, its mark if that depends, and its generalised class."""
+    form = Mark(False) if tag == "form" else None
     if not attributes:
-        return tag in DROPPED, ""
+        return tag in DROPPED, form, ""
     given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-    marked = tag not in ("html", "body", "article", "main") and any(w.lower() in BOILERPLATE for w in WORDS.findall(names))
     comment = tag == "article" and any(w.lower() in ("comment", "comments", "reply") for w in WORDS.findall(names))
-    return tag in DROPPED or hidden or marked or comment, ".".join(sorted(re.sub(r"\d+", "", given.get("class", "")).split()))
+    mark = form
+    if tag not in ("html", "body", "article", "main"):
+        words = [{w.lower() for w in WORDS.findall(name)} for name in names.split()]
+        if any(w & BOILERPLATE for w in words):
+            mark = Mark(any(w and w <= BOILERPLATE or w & OTHER_TEXT for w in words))
+    return tag in DROPPED or hidden or comment, mark, ".".join(sorted(re.sub(r"\d+", "", given.get("class", "")).split()))
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text outside boilerplate, in page order."""
-    blocks: list[Block] = [Block()]
-    stack: list[Element] = [Element("", "", False, False)]
+    blocks: list[list[tuple[str, Element]]] = [[]]
+    stack: list[Element] = [Element()]
     at = 0
 
     def add(text: str) -> None:
-        top = stack[-1]
-        if text and not top.dropped:
-            block = blocks[-1]
-            block.parts.append(text)
-            if not block.containers:
-                block.containers = tuple(e.path for e in stack if e.tag in CONTAINERS)
-            if not top.in_link:
-                block.weight += len(text.strip())
-
-    def new_block() -> None:
-        if blocks[-1].parts:
-            blocks.append(Block())
+        if text and not stack[-1].dropped:
+            blocks[-1].append((text, stack[-1]))
 
     while found := MARKUP.search(page, at):
         add(html.unescape(page[at : found.start()]))
@@ -104,8 +128,8 @@ def page_blocks(page: str) -> list[Block]:
         if found["tag"] is None:
             continue
         tag = found["tag"].lower()
-        if tag in BLOCKS:
-            new_block()
+        if tag in BLOCKS and blocks[-1]:
+            blocks.append([])
         if found["close"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
@@ -124,7 +148,7 @@ def page_blocks(page: str) -> list[Block]:
                     break
                 if stack[i].tag in ended:
                     del stack[i:]
-        dropped, kind = is_boilerplate(tag, found["attributes"])
+        dropped, mark, kind = is_boilerplate(tag, found["attributes"])
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -132,10 +156,46 @@ def page_blocks(page: str) -> list[Block]:
         if found["attributes"].endswith("/") and tag not in BLOCKS and tag not in ("a", "b", "i", "span"):
             continue
         parent = stack[-1]
-        path = f"{parent.path}>{tag}{'.' + kind if kind else ''}" if tag in CONTAINERS else parent.path
-        stack.append(Element(tag, path, parent.dropped or dropped, parent.in_link or tag == "a"))
+        path, containers = parent.path, parent.containers
+        if tag in CONTAINERS:
+            path = f"{path}>{tag}{'.' + kind if kind else ''}"
+            containers = (*containers, path)
+        marks = (*parent.marks, mark) if mark else parent.marks
+        article = len(marks) if tag in ("article", "main") else parent.article
+        stack.append(Element(tag, path, parent.dropped or dropped, parent.in_link or tag == "a", containers, marks, article, parent.heading or tag in HEADINGS))
     add(html.unescape(page[at:]))
-    return [b for b in blocks if b.parts]
+    return without_boilerplate(blocks)
+
+
+def without_boilerplate(blocks: list[list[tuple[str, Element]]]) -> list[Block]:
+    """The blocks without the text of marked elements, save those that hold most of the page.
+
+    A marked element stays if it holds most of the text of article and main
+    elements, or most of all text. One that is surely named for boilerplate, like
+    "sidebar" or "comments-area", only stays for the latter if there is no other text.
+    """
+    total = articles = 0
+    marks: dict[Mark, None] = {}
+    for text, element in (run for block in blocks for run in block):
+        if element.in_link:
+            continue
+        size = len(text.strip())
+        total += size
+        articles += size * (element.article is not None)
+        for i, mark in enumerate(element.marks):
+            marks[mark] = None
+            mark.text += size
+            mark.articles += size * (element.article is not None and i < element.article)
+    kept = {m for m in marks if m.articles > MOST * articles or (m.text == total if m.certain else m.text > MOST * total)}
+    result = []
+    for runs in blocks:
+        runs = [(text, element) for text, element in runs if not element.marks or kept.issuperset(element.marks)]
+        if runs:
+            sizes = [0, 0]
+            for text, element in runs:
+                sizes[element.in_link] += len(text.strip())
+            result.append(Block([text for text, _ in runs], runs[0][1].containers, *sizes, any(e.heading for _, e in runs)))
+    return result
 
 
 def close_paragraph(stack: list[Element]) -> None:
@@ -148,11 +208,15 @@ def close_paragraph(stack: list[Element]) -> None:
             return
 
 
+def last_tag(path: str) -> str:
+    return path.rpartition(">")[2].split(".")[0]
+
+
 def container_scores(blocks: list[Block]) -> dict[str, float]:
     """Text outside links by container path; an article or main element takes all of its text."""
     scores: dict[str, float] = defaultdict(float)
     for block in blocks:
-        own = [p for p in block.containers if p.rpartition(">")[2].split(".")[0] in ("article", "main")]
+        own = [p for p in block.containers if last_tag(p) in ("article", "main")]
         if own:
             scores[own[-1]] += 2 * block.weight
         elif block.containers:
@@ -166,11 +230,35 @@ def best_path(scores: dict[str, float]) -> str | None:
     return max(scores, key=lambda p: (scores[p], p), default=None)
 
 
+def widened(blocks: list[Block], path: str | None) -> str | None:
+    """The outermost container around `path` that adds text of its own, a heading, a section or a passage.
+
+    An article or main element is whole. Cells beside the main text are other
+    columns of the page, and only a heading in them counts.
+    """
+    around = next((b.containers[: b.containers.index(path)] for b in blocks if path in b.containers), ())
+    for outer in reversed(around):
+        if last_tag(path) in ("article", "main"):
+            break
+        for block in blocks:
+            if outer not in block.containers or path in block.containers or block.weight <= block.linked:
+                continue
+            between = [last_tag(p) for p in block.containers[block.containers.index(outer) + 1 :]]
+            if not between or block.heading or "td" not in between and ("section" in between or block.weight >= PASSAGE):
+                path = outer
+                break
+        else:
+            if last_tag(outer) in ("article", "main"):
+                path = outer
+    return path
+
+
 def main_text(page: str | None, host_path: str | None) -> str:
-    """Blocks inside the host's container, or else the page's best one, two line feeds apart."""
+    """Blocks inside the host's container, or else the page's best one, widened; two line feeds apart."""
     blocks = page_blocks(page or "")
     if not any(host_path in b.containers for b in blocks):
         host_path = best_path(container_scores(blocks))
+    host_path = widened(blocks, host_path)
     texts = (SPACE.sub(" ", "".join(b.parts)).strip() for b in blocks if host_path in b.containers or host_path is None)
     return "\n\n".join(t for t in texts if t)
 

@@ -196,6 +196,41 @@ def test_main_text(page, text):
     assert html_text.main_text(page, None) == text
 
 
+STORY = "A long made-up story. " * 9
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article><div class='sidebar'>no</div></div>",
+        "<div class='content sidebar'><main>{}</main></div><p>no",
+        "<body><form action=/><div class='page'>{}</div><div class='login'>no</div></form></body>",
+        "<main><div class='with-header-image'>{}<div class='related'>no</div></div></main>",
+        "<article>{}<div class='comments-area'>" + "no " * 200 + "</div></article>",
+        "<div class='has-sidebar'><article>{}<div class='related-posts'><article>no</article></div></article></div>",
+    ],
+)
+def test_boilerplate_names_on_wrappers(page):
+    assert html_text.main_text(page.format(f"<p>{STORY}</p>"), None) == STORY.strip()
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class=post><h1>T</h1><p>lead</p><div class=text>{}</div></div><div class=end>(c)</div></body>",
+        "<body><div class=post><div class=title><h1>T</h1></div><div class=b><p>lead</p><div class=text>{}</div></div></div></body>",
+        "<body><section class=a>T</section><section class=b>lead</section><section class=c>{}</section></body>",
+        "<table><tr><td class=left>" + "no " * 40 + "<td class=mid><h1>T</h1>lead<div class=text>{}</div></table>",
+    ],
+)
+def test_pages_of_plain_containers_are_whole(spark, page):
+    html = page.format(f"<p>{STORY}</p>")
+    whole = f"T\n\nlead\n\n{STORY.strip()}"
+    assert html_text.main_text(html, None) == whole
+    pages = spark.createDataFrame([(i, "http://a.example/", html) for i in range(2)], "page_id bigint, url string, html string")
+    assert {r.text for r in html_text.extract_main_text(pages).collect()} == {whole}
+
+
 def test_hosts_vote(spark):
     # The last page has more text in its list of links to stories than in the story.
     page = lambda story, other: f"<div class='story-1'><p>{story}</p></div><div class='teasers'><p>{other}</p></div>"
