@@ -42,6 +42,11 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
+def lower(word: str) -> str:
+    """Lower case by single characters, as the tokenizer has it: a capital sigma never becomes a final one."""
+    return word.replace("\u03a3", "\u03c3").lower()
+
+
 class WordIds(dict):
     """Token ids (little-endian 32-bit) of words, encoded when first asked for.
 
@@ -79,10 +84,11 @@ class WordIds(dict):
         if len(self) >= MEMORY:
             self.clear()
             self.pieces.clear()
-        if any(s in word for s in self.special):
+        if any(s in word for s in self.special) or not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            # Characters newer than Python's tables may be letters to the tokenizer.
             ids = self.exactly(word)
         else:
-            ids = b"".join(map(self.piece, PIECES.findall(unicodedata.normalize("NFC", word).lower())))
+            ids = b"".join(map(self.piece, PIECES.findall(lower(unicodedata.normalize("NFC", word)))))
         if len(word) < LONG:
             self[word] = ids
         return ids

@@ -57,9 +57,9 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encoded(name: str) -> list[list[int]]:
+def encoded(name: str, texts: list[str | None] = TEXTS) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_exact_copies(spark):
@@ -86,8 +86,10 @@ def test_token_counts(spark):
 
 
 def test_packing_round_trip(spark):
-    pieces = packing.pack_documents(documents(spark), vocabulary("word_bpe_49k.json"), capacity=256).collect()
-    ids = [np.array([*x, 1], "<u4") for x in encoded("word_bpe_49k.json")]
+    # Words that end in a capital sigma, and a letter that Unicode has only had since version 16.
+    texts = [*TEXTS, "\u039f\u0394\u039f\u03a3 \u03a3 \u03bf\u03c2", "a\ua7cb"]
+    pieces = packing.pack_documents(documents(spark, texts), vocabulary("word_bpe_49k.json"), capacity=256).collect()
+    ids = [np.array([*x, 1], "<u4") for x in encoded("word_bpe_49k.json", texts)]
     ends = collections.Counter()
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == ends[p.doc_id] and p.doc_tokens == len(ids[p.doc_id])
