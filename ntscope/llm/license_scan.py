@@ -4,7 +4,9 @@ Every run of three words is hashed and joined to the places of the same run in
 a small table of licence wordings. Hits of one wording at one offset between
 text and wording (a diagonal) are counted together. Neighbouring diagonals
 merge, which bridges words left out or put in, and a merged span counts when
-enough of the wording is there. Short key phrases must stand word for word.
+enough of the wording is there. As one changed word breaks three runs, the words
+around each diagonal are also compared with the wording in order, so that it costs
+a short wording one word only. Short key phrases must stand word for word.
 
 All steps are DataFrame expressions. The wordings are a constant table of a few
 hundred rows, so their broadcast does not grow with the data.
@@ -22,6 +24,10 @@ GRAM = 3
 SHIFT = 3
 #: Share of a wording's runs of three words that a span must hold.
 SHARE = 0.7
+#: Share of a wording's words that is enough if they stand in order: all but one in nine.
+WORDS_SHARE = 0.88
+#: Words without which a wording is that of another licence.
+NEEDED = {"lgpl": "lesser"}
 #: Words are runs of ASCII letters and digits and of all non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -49,14 +55,26 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def words_in_order(text: Column, wording: Column) -> Column:
+    """Length of the longest common subsequence of two arrays of words."""
+
+    def next_row(row: Column, word: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(wording)), F.array(F.lit(0)),
+            lambda new, j: F.concat(new, F.array(F.greatest(F.element_at(new, -1), F.get(row, j), F.get(row, j - 1) + (F.get(wording, j - 1) == word).cast("int")))),
+        )
+
+    return F.aggregate(text, F.array_repeat(F.lit(0), F.size(wording) + 1), next_row, lambda row: F.element_at(row, -1))
+
+
 def wordings(spark: SparkSession) -> DataFrame:
     """One row per run of three words of each wording."""
-    rows = [(i, text, label, text in PHRASES) for i, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])]
-    table = spark.createDataFrame(rows, "wording int, wording_text string, label string, is_phrase boolean")
+    rows = [(i, text, label, text in PHRASES, NEEDED.get(label)) for i, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])]
+    table = spark.createDataFrame(rows, "wording int, wording_text string, label string, is_phrase boolean, needed string")
     split = table.withColumn("w", F.split("wording_text", " "))
     places = split.select("*", F.explode(F.sequence(F.lit(0), F.size("w") - GRAM)).alias("wording_word"))
     return places.select(
-        "wording", "wording_text", "label", "is_phrase", "wording_word", F.size("w").alias("wording_words"),
+        "wording", "wording_text", "label", "is_phrase", "needed", "wording_word", F.size("w").alias("wording_words"),
         F.xxhash64(*(F.get("w", F.col("wording_word") + i) for i in range(GRAM))).alias("gram"),
     )
 
@@ -66,8 +84,8 @@ def license_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     n_base counts the places of key phrases, first_word and last_word are the
     first and last of these (null without any), and base_labels their labels.
-    labels adds those of the notices; the score is the largest share of a wording
-    that a text holds, 1 for a key phrase. A null text counts as empty. Rows are
+    labels adds those of the notices; the score is the largest share of a wording's
+    runs or words that a text holds, 1 for a key phrase. A null text counts as empty. Rows are
     told apart by position, so repeated or null ids do no harm.
     """
     texts = docs.select(
@@ -83,9 +101,16 @@ def license_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     # Each text keeps its first word's row, with or without a hit, so none is lost.
     there = F.when(F.col("is_phrase") & (F.col("diagonal") >= 0), ascii_lower(F.array_join(F.slice("words", F.greatest(F.col("diagonal"), F.lit(0)) + 1, F.col("wording_words")), " ")) == F.col("wording_text"))
-    diagonals = hits.select("row", "id", "n_words", "wording", "label", "is_phrase", "wording_words", "diagonal", "word", there.alias("verbatim")).groupBy(
-        "row", "id", "n_words", "wording", "label", "is_phrase", "wording_words", "diagonal"
+    around = F.split(ascii_lower(F.array_join(F.slice("words", F.greatest(F.col("diagonal") - SHIFT, F.lit(0)) + 1, F.col("wording_words") + 2 * SHIFT), " ")), " ")
+    wording = F.split("wording_text", " ")
+    enough = F.size(F.filter(wording, lambda w: F.array_contains(around, w))) >= WORDS_SHARE * F.col("wording_words")
+    candidate = ~F.col("is_phrase") & enough & (F.col("needed").isNull() | F.array_contains(around, F.col("needed")))
+    nearby = F.when(candidate, F.array_join(around, " "))
+    diagonals = hits.select("row", "id", "n_words", "wording", "wording_text", "label", "is_phrase", "wording_words", "diagonal", "word", there.alias("verbatim"), nearby.alias("nearby")).groupBy(
+        "row", "id", "n_words", "wording", "wording_text", "label", "is_phrase", "wording_words", "diagonal", "nearby"
     ).agg(F.count("wording").alias("votes"), F.min("word").alias("begin"), F.max("word").alias("end"), F.first("verbatim").alias("verbatim"))
+    held = F.when(F.col("nearby").isNotNull(), words_in_order(F.split("nearby", " "), wording) / F.col("wording_words"))
+    diagonals = diagonals.withColumn("held", F.when(held >= WORDS_SHARE, held))
 
     in_order = Window.partitionBy("row", "wording").orderBy("begin", "diagonal")
     apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(in_order)) > SHIFT) | (F.col("begin") - F.lag("end").over(in_order) > SHIFT + GRAM)
@@ -94,8 +119,8 @@ def license_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         diagonals.withColumn("new_span", new_span)
         .withColumn("span", F.sum("new_span").over(in_order))
         .groupBy("row", "id", "n_words", "wording", "label", "is_phrase", "wording_words", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("diagonal"), F.first("verbatim").alias("verbatim"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / (F.col("wording_words") - GRAM + 1)))
+        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("diagonal"), F.first("verbatim").alias("verbatim"), F.max("held").alias("held"))
+        .withColumn("share", F.greatest("held", F.least(F.lit(1.0), F.col("votes") / (F.col("wording_words") - GRAM + 1))))
     )
     phrase = F.coalesce(F.col("is_phrase") & F.col("verbatim"), F.lit(False))
     notice = F.coalesce(~F.col("is_phrase") & (F.col("share") >= SHARE), F.lit(False))

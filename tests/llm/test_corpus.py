@@ -170,6 +170,20 @@ def test_license_notices(spark):
     assert all(r.labels == "" and r.score == 0 for i, r in got.items() if i < n - 6)
 
 
+def test_license_notices_with_a_changed_word(spark):
+    texts, labels = ["This work is licensed under the Creative Commons Attribution 4.0 International License"], ["cc-by"]
+    for wording, label in license_scan.NOTICES.items():
+        words = wording.split(" ")
+        for at in range(len(words)):
+            if words[at] != license_scan.NEEDED.get(label):
+                texts += [" ".join(["so", *words[:at], *new, *words[at + 1 :], "on"]) for new in (["other"], [])]
+                labels += [label] * 2
+    others = ["under the terms of the GNU General Public License", "licensed under the Other Union Public License version 3"]
+    got = by_id(license_scan.license_report(documents(spark, texts + others)))
+    assert [t for i, (t, label) in enumerate(zip(texts, labels, strict=True)) if label not in got[i].labels.split(",")] == []
+    assert [got[len(texts) + i].labels for i in range(len(others))] == [""] * len(others)
+
+
 def test_quality_on_held_out_texts(spark):
     rnd = random.Random(3)
     plain = lambda: " ".join("".join(rnd.choices("aeiorstln", k=rnd.randint(2, 8))) for _ in range(60)) + "."
