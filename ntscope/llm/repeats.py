@@ -201,6 +201,8 @@ class SuffixArray:
         self.common = np.where(same, at, 0)
         pairs = np.flatnonzero(same)
         self.common[pairs] = self.extend(self.starts[pairs - 1], self.starts[pairs], at, data, end)
+        # The runs compared so far leave out up to seven bytes of a window.
+        self.common[self.common < window] = 0
         before = np.where(self.offset > 0, data[self.starts - 1].astype(np.int64), -1 - np.arange(len(order)))
         self.before = before
 

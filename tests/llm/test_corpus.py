@@ -162,6 +162,13 @@ def test_repeated_strings_are_removed(spark, monkeypatch, shared, full):
         assert bytes(got[i].kept) == kept
 
 
+@pytest.mark.parametrize("shared", [49, 50])
+def test_repeats_fill_a_window(shared):
+    texts = [b"a" * 20 + bytes(range(100, 100 + shared)) + b"b" * 20, b"c" * 20 + bytes(range(100, 100 + shared)) + b"d" * 20]
+    array = repeats.SuffixArray(texts, np.array([len(t) - 49 for t in texts]), 50)
+    assert [length for _, _, length, _ in array.maximal_repeats()] == [50] * (shared == 50)
+
+
 def test_license_notices(spark):
     got = by_id(license_scan.license_report(documents(spark)))
     n = len(TEXTS)
