@@ -1,7 +1,7 @@
 """The operators of this package applied to whole tables of a corpus folder.
 
 Each query is a function of (spark, folder) over the Parquet tables
-documents, labels, benchmark and pages.
+documents, labels, benchmark, pages and embeddings.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.llm import decontamination, exact_dedup, html_text, license_scan, near_copies, packing, quality, repeats, token_counts
+from ntscope.llm import decontamination, exact_dedup, fill_in_middle, hard_negatives, html_text, license_scan, near_copies, packing, quality, repeats, sharding, token_counts
 
 #: Documents that score less are taken as poor.
 GOOD = 0.7
@@ -85,3 +85,28 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings that occur more than once."""
     return repeats.remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def labelled_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, against all vectors.
+
+    Every seventh vector counts under the next label, as a share of wrong labels does in practice.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, and its place there, among 40 of nearly equal bytes."""
+    sharded = sharding.shard_documents(table(spark, folder, "documents"))
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and reordered, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
