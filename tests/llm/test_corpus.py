@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -237,6 +238,36 @@ def test_boilerplate_names_on_wrappers(page):
     assert html_text.main_text(page.format(f"<p>{STORY}</p>"), None) == STORY.strip()
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=page>{}</div>"])
+def test_page_builder_blocks_are_kept(around):
+    blocks = "".join(f"<div class='elementor-widget elementor-widget-{kind}'><p>{kind} {STORY}</p></div>" for kind in ("heading", "text", "list"))
+    assert html_text.main_text(around.format(blocks), None) == "\n\n".join(f"{kind} {STORY.strip()}" for kind in ("heading", "text", "list"))
+
+
+def test_only_whole_boilerplate_names_count_in_an_article():
+    page = f"<article><p>{STORY}<p class='share-price'>12<p class='ad-hoc'>13<div class='ad-slot'>no</div><div class='share-buttons'>no</div></article>"
+    assert html_text.main_text(page, None) == f"{STORY.strip()}\n\n12\n\n13"
+
+
+@pytest.mark.parametrize(
+    "page,length",
+    [
+        ("<p>x</p>" + "<a " * 350_000, 1_050_002),
+        ("<div>" * 20_000 + "story", 5),
+        ("<div>x" * 20_000, 59_998),
+        ("<div class=ad-x>x" * 20_000, 59_998),
+        ("<a \">" * 250_000, 0),
+        ("<![CDATA[" * 100_000, 900_000),
+        ("<b>" * 20_000 + "</i>" * 20_000 + "x", 1),
+    ],
+    ids=["open tags", "deep", "deep text", "deep marks", "open quotes", "open sections", "strange ends"],
+)
+def test_broken_pages_take_seconds(page, length):
+    start = time.process_time()
+    assert len(html_text.main_text(page, None)) == length
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize(
     "page",
     [
