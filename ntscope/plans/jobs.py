@@ -116,12 +116,10 @@ def top_subjects(
 ) -> DataFrame:
     """Subjects whose line counts are among the ``k`` highest values, ties kept.
 
-    Stage one saves the per-subject counts, stage two ranks them. Counts saved
-    by an earlier run are ranked by ``rank_saved_counts``.
+    Stage one saves the per-subject counts, stage two reads them back and ranks them.
     """
-    top = ranking.top_k_with_ties(subject_counts(triples, stage_out, mode), k).checkpoint()
-    sinks.write_ranking(top, "subject", out, mode=mode)
-    return top
+    subject_counts(triples, stage_out, mode)
+    return rank_saved_counts(triples.sparkSession, stage_out, out, k, mode)
 
 
 def top_subjects_by_predicates(

@@ -5,13 +5,15 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import subprocess
+import sys
 
 import pytest
 
 from pyspark.sql import functions as F
 
+import run_job
 from ntscope.operators import ingest, stats
-from ntscope import run_job
 from ntscope.plans import jobs
 from ntscope.sources import sinks
 from ntscope.sources.dump import read_text_lines
@@ -147,6 +149,25 @@ def test_jobs_over_a_text_folder_match_the_line_table(spark, scratch):
     assert run_job.run(spark, "top-predicates", folder, scratch + "/top").first().predicate == "<urn:p>"
 
 
+def test_command_starts_from_any_folder(scratch):
+    os.makedirs(scratch + "/dump")
+    with open(scratch + "/dump/a.nt", "w", encoding="utf-8") as file:
+        file.write("\n".join(LINES))
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    command = [sys.executable, run_job.__file__, "reports", scratch + "/dump", scratch + "/out"]
+    done = subprocess.run(command, cwd=scratch, env=environment, capture_output=True, text=True, check=True)
+    assert "<urn:p>\t3" in _text(done.stdout.split()[-1] + "/predicates")
+
+
+def test_ranking_reads_the_saved_counts(spark, scratch):
+    jobs.subject_counts(ingest.tokenize_triples(_lines(spark)), scratch + "/counts")
+    os.makedirs(scratch + "/changed")
+    with open(scratch + "/changed/part-0", "w", encoding="utf-8") as file:
+        file.write("\n".join(_text(scratch + "/counts")).replace("<urn:u>,1", "<urn:u>,9"))
+    top = jobs.rank_saved_counts(spark, scratch + "/changed", scratch + "/top", 1)
+    assert [(r.subject, r.n) for r in top.collect()] == [("<urn:u>", 9)]
+
+
 def test_sum_laws_on_real_tables(spark, small_dir):
     from ntscope.plans.tables import statements
 
