@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ntscope.operators import approx, dominance, graph, ingest, profiles, quality, ranking, schema, stats
-from ntscope.plans import incremental, jobs, publishing
+from ntscope.operators import approx, dominance, graph, identifying, inclusions, ingest, neighbourhoods, profiles, quality, ranking, reach, sampling, schema, stats
+from ntscope.operators.shapes import Shape
+from ntscope.plans import incremental, jobs, publishing, resource_store
 from ntscope.plans.tables import count_lines, dump_lines, listing, statements, table, token_triples
 from ntscope.session import input_token, work_dir
 from ntscope.sources import sinks
@@ -20,6 +21,31 @@ from ntscope.sources.dump import is_scanned
 from ntscope.sources.outputs import JobOutput
 from ntscope.sources.saved_counts import load_saved_counts, run_totals
 
+#: Names of the knowledge base's own vocabulary.
+CORE = "<https://vocab.example.net/core#{}>".format
+#: What its classes and predicates imply: (relation, term, implied).
+CORE_SCHEMA = [
+    ("subclass", "Person", "Agent"),
+    ("subclass", "Organisation", "Agent"),
+    ("subclass", "Agent", "Thing"),
+    ("subclass", "Document", "Work"),
+    ("subclass", "Work", "Document"),
+    ("subpredicate", "knows", "relatedTo"),
+    ("subpredicate", "homepage", "seeAlso"),
+    ("subpredicate", "seeAlso", "relatedTo"),
+    ("domain", "isbn", "Document"),
+    ("domain", "seeAlso", "Thing"),
+    ("range", "author", "Agent"),
+    ("range", "locatedIn", "Place"),
+]
+#: What its statements must satisfy before a dump is published.
+CORE_SHAPES = [
+    Shape("minCount", CORE("name"), CORE("Person")),
+    Shape("maxCount", CORE("created")),
+    Shape("uniqueLang", CORE("label")),
+    Shape("class", CORE("memberOf"), CORE("Organisation")),
+]
+
 CURRENT_RUN = "saved/subject-counts/"
 PREVIOUS_RUN = "saved/subject-counts-prev/"
 
@@ -364,6 +390,24 @@ def resource_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pagerank(statements(spark, tables_dir))
 
 
+def resource_reach_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of resources that each one's links lead to, and their closeness."""
+    work_dir(spark)
+    return reach.reach_estimates(statements(spark, tables_dir))
+
+
+def resource_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every linked resource."""
+    work_dir(spark)
+    return neighbourhoods.clustering(statements(spark, tables_dir))
+
+
+def resource_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The core number of every linked resource, high in the densely linked part of the graph."""
+    work_dir(spark)
+    return neighbourhoods.core_numbers(statements(spark, tables_dir))
+
+
 # Schema -----------------------------------------------------------------------
 
 
@@ -384,9 +428,48 @@ def predicate_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema.predicate_cooccurrence(statements(spark, tables_dir))
 
 
+def predicate_value_inclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of predicates where at least half of the first one's values also occur under the second."""
+    work_dir(spark)
+    return inclusions.value_inclusions(statements(spark, tables_dir))
+
+
+def class_identifying_predicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest sets of predicates whose values tell the members of a class apart."""
+    work_dir(spark)
+    return identifying.identifying_predicates(statements(spark, tables_dir).select("subject", "predicate", "object").checkpoint())
+
+
+def class_weighted_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A hundred instances of each class, much-described ones more likely, with what each stands for."""
+    work_dir(spark)
+    return sampling.class_sample(statements(spark, tables_dir), 100, seed=1)
+
+
 # Publishing -------------------------------------------------------------------
 
 
+def schema_inference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements that follow from the dump and its vocabulary's schema, written apart from the dump."""
+    schema_rows = [(relation, CORE(term), CORE(implied)) for relation, term, implied in CORE_SCHEMA]
+    known = spark.createDataFrame(schema_rows, "relation string, term string, implied string")
+    triples = statements(spark, tables_dir)
+    return output(spark, "schema_inference", tables_dir).run(lambda out: publishing.add_inferred(triples, known, out))
+
+
+def shape_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation of the vocabulary's shapes; the report written beside says whether the dump conforms."""
+    triples = statements(spark, tables_dir)
+    return output(spark, "shape_validation", tables_dir).run(lambda out: publishing.validate(triples, CORE_SHAPES, out))
+
+
+def resource_description_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All statements about each resource and all links to it, saved for lookups by resource."""
+    triples = statements(spark, tables_dir)
+    name = f"resource_store_{input_token(tables_dir).rpartition('-')[2]}"
+    return output(spark, "resource_store", tables_dir).run(lambda out: resource_store.save_store(triples, out, name))
+
+
 def clean_dump_release_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct statement once, written as sorted N-Triples files."""
     triples = statements(spark, tables_dir)
