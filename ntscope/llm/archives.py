@@ -7,7 +7,8 @@ more than ARC has: a record id is made from the file name and offset, the
 digests are computed. Records whose payloads are equal refer to one of them.
 
 Archives are read and written by Spark's own sources, so they may lie in any
-store that Spark reaches. Single archive files must fit a task's memory.
+store that Spark reaches. A task holds one file as it is stored, compressed or not, and unpacks it
+record by record.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,17 +48,17 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return header + gap, body
 
 
-def arc_records(name: str, data: bytes) -> Iterator[dict]:
+def arc_records(name: str, file: BinaryIO) -> Iterator[dict]:
     """Records of one ARC file in order, without its version block."""
-    at, fields = 0, ARC_FIELDS[b"1"]
-    while at < len(data):
-        if data[at : at + 1] in (b"\n", b"\r"):
-            at += 1
+    fields = ARC_FIELDS[b"1"]
+    while start := file.readline():
+        start = start.lstrip(b"\r\n")
+        if not start:
             continue
-        end = data.index(b"\n", at)
-        line = data[at:end].rstrip(b"\r").split(b" ")
+        at = file.tell() - len(start)
+        line = start.rstrip(b"\r\n").split(b" ")
         size = int(line[-1])
-        block = data[end + 1 : end + 1 + size]
+        block = file.read(size)
         if len(block) < size:
             raise ValueError(f"{name}: the record at byte {at} is cut short")
         if line[0].startswith(b"filedesc:"):
@@ -69,37 +72,36 @@ def arc_records(name: str, data: bytes) -> Iterator[dict]:
                 "record_id": f"urn:uuid:{uuid.uuid5(IDS, f'{name}#{at}')}", **{k: given[k] for k in ("url", "ip", "date", "content_type")},
                 "http_header": header, "payload": payload, "payload_digest": payload_digest(payload),
             }
-        at = end + 1 + size
 
 
-def warc_records(name: str, data: bytes) -> Iterator[dict]:
+def warc_records(name: str, file: BinaryIO) -> Iterator[dict]:
     """Records of one WARC file in order; digests of whole payloads are checked."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].split(b"\r\n")
+    while version := file.readline():
+        at = file.tell() - len(version)
         if not version.startswith(b"WARC/"):
             raise ValueError(f"{name}: no record begins at byte {at}")
+        lines = iter(lambda: file.readline().rstrip(b"\r\n"), b"")
         given = {k.lower(): v.strip().decode() for k, _, v in (x.partition(b":") for x in lines)}
-        size = int(given[b"content-length"])
-        header, payload = split_http(data[end + 4 : end + 4 + size])
+        header, payload = split_http(file.read(int(given[b"content-length"])))
+        file.read(4)  # the empty lines that end a record
         digest = given[b"warc-payload-digest"].removeprefix("sha1:")
         if given[b"warc-type"] != "revisit" and digest != payload_digest(payload):
-            raise ValueError(f"{name}: the payload at byte {end + 4} does not match its digest")
+            raise ValueError(f"{name}: the payload of the record at byte {at} does not match its digest")
         yield {
             "record_id": given[b"warc-record-id"].strip("<>"), "record_type": given[b"warc-type"], "url": given.get(b"warc-target-uri"),
             "refers_to": given[b"warc-refers-to"].strip("<>") if b"warc-refers-to" in given else None,
             "payload_digest": digest, "http_header": header, "payload": payload,
         }
-        at = end + 4 + size + 4
 
 
-def parse_batches(batches: Iterator[pa.RecordBatch], parse: Callable[[str, bytes], Iterator[dict]], schema: pa.Schema, batch_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def parse_batches(batches: Iterator[pa.RecordBatch], parse: Callable[[str, BinaryIO], Iterator[dict]], schema: pa.Schema, batch_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch.column("name"), batch.column("content"), strict=True):
             rows, size = [], 0
-            data = content.as_py()
-            for record in parse(name.as_py(), gzip.decompress(data) if name.as_py().endswith(".gz") else data):
+            file: BinaryIO = io.BytesIO(content.as_buffer())
+            if name.as_py().endswith(".gz"):
+                file = gzip.GzipFile(fileobj=file)
+            for record in parse(name.as_py(), file):
                 rows.append(record)
                 size += len(record["payload"])
                 if size > batch_bytes:
@@ -108,7 +110,7 @@ def parse_batches(batches: Iterator[pa.RecordBatch], parse: Callable[[str, bytes
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_archives(spark: SparkSession, path: str, parse: Callable[[str, bytes], Iterator[dict]], schema: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, parse: Callable[[str, BinaryIO], Iterator[dict]], schema: str) -> DataFrame:
     kinds = {"string": pa.string(), "binary": pa.binary()}
     arrow = pa.schema([(name, kinds[kind]) for name, kind in (x.split(" ") for x in schema.split(", "))])
     files = spark.read.format("binaryFile").load(path).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")

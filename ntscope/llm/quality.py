@@ -7,7 +7,7 @@ unbiased risk
     prior * R(good, +1) + max(0, R(unlabelled, -1) - prior * R(good, -1)),
 
 so no example of a bad document is needed. The prior, the share of good
-documents in the whole, is estimated from the labels at hand unless given.
+documents among the unlabelled, is estimated from both samples unless given.
 Fitting takes bounded samples of both kinds, drawn by id hash, to the driver;
 scoring runs over every whole text.
 """
@@ -29,6 +29,8 @@ from ntscope.llm.word_hash import NON_SPACE, byte_values, chunks, words
 
 #: Most documents of each kind, good and unlabelled, that a model is fitted on.
 SAMPLE = 20_000
+#: Bound of the error of a share, times the root of the sample's size, that holds in 9 of 10 cases.
+DOUBT = 1.36
 KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "lower": b"abcdefghijklmnopqrstuvwxyz",
@@ -106,8 +108,13 @@ class QualityModel:
         return sigmoid(expand(x, self.centre, self.scale) @ self.weights)
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05, penalty: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk with the logistic loss by Adam over all rows."""
+def fit(
+    good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05, penalty: float = 1e-4, against_unlabelled: bool = False
+) -> QualityModel:
+    """Minimise the non-negative risk with the logistic loss by Adam over all rows.
+
+    `against_unlabelled` takes all unlabelled texts as bad, which tells the samples apart.
+    """
     if not len(good) or not len(unlabelled):
         return QualityModel(prior)
     both = np.concatenate([good, unlabelled])
@@ -121,11 +128,36 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 150
         of_good = -prior * (p.T @ (1 - at_p)) / len(p)
         # Below zero the model has begun to tell good samples from good unlabelled ones: step back.
         gradient = (of_good + of_bad if as_bad >= 0 else -of_bad) + penalty * w
+        if against_unlabelled:
+            gradient = (u.T @ at_u / len(u) - p.T @ (1 - at_p) / len(p)) / 2 + penalty * w
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         w = w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return QualityModel(prior, centre, scale, w)
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, kept: float = 0.85) -> float:
+    """The share of good texts among the unlabelled ones.
+
+    A model that tells both samples apart is fitted on half of each. Unlabelled
+    texts above a score are at least the prior's share of the good ones above it,
+    and hardly more where bad texts seldom score so high. Of the scores that leave at least `kept`
+    of the good texts above them, that one is taken which bounds the prior lowest, sampling error
+    included (after Garg et al., "Mixture Proportion Estimation and PU Learning: A Modern
+    Approach", 2021). The halves then change places, and the mean counts.
+    """
+    if len(good) < 2 or len(unlabelled) < 2:
+        return 1.0
+    found = []
+    for own, other in ((0, 1), (1, 0)):
+        apart = fit(good[own::2], unlabelled[own::2], 0.5, steps=500, against_unlabelled=True)
+        of_good, of_unlabelled = np.sort(apart.score(good[other::2])), np.sort(apart.score(unlabelled[other::2]))
+        share, base = (1 - np.searchsorted(scores, of_good) / len(scores) for scores in (of_unlabelled, of_good))
+        error = DOUBT / np.sqrt(len(of_good)) + DOUBT / np.sqrt(len(of_unlabelled))
+        at = np.argmin(np.where(base >= kept, (share + error) / base, np.inf))
+        found.append(min(share[at] / base[at], 1.0))
+    return float(np.mean(found))
+
+
 def sampled_features(docs: DataFrame, ids: DataFrame, sample: int, id_col: str, text_col: str) -> np.ndarray:
     """Features of the `sample` documents whose ids hash lowest; at most that many ids are broadcast."""
     chosen = ids.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
@@ -143,16 +175,14 @@ def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on documents labelled 1 in `labels` and documents that `labels` does not name.
 
-    Only the prior looks at the other labels, as a share; pass it to do without.
-    With no good or no unlabelled document, every text scores the prior (1 without labels).
+    Other labels are not looked at. With no good or no unlabelled document, every text scores the
+    prior, which is 1 unless given.
     """
     marks = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label")).filter("id is not null and label is not null")
-    if prior is None:
-        prior = marks.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
-        prior = 1.0 if prior is None else prior
     good = sampled_features(docs, marks.filter("label = 1"), sample, id_col, text_col)
     others = docs.select(F.col(f"`{id_col}`").alias("id")).filter("id is not null").join(labels.select(F.col(f"`{id_col}`").alias("id")), "id", "left_anti")
-    return fit(good, sampled_features(docs, others, sample, id_col, text_col), prior)
+    unlabelled = sampled_features(docs, others, sample, id_col, text_col)
+    return fit(good, unlabelled, estimate_prior(good, unlabelled) if prior is None else prior)
 
 
 def score_batches(batches: Iterator[pa.RecordBatch], model: QualityModel, text_col: str, score_col: str) -> Iterator[pa.RecordBatch]:

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
+import io
 import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -313,6 +317,49 @@ def test_archive_conversion(spark, scratch):
     assert all(b"X-Id: 1" in bytes(r.http_header) for r in again)
 
 
+def test_large_archives_are_unpacked_record_by_record():
+    page = b"HTTP/1.1 200 OK\r\n\r\n" + b"long " * 400_000
+    record = b"http://a.example/ 192.0.2.1 20260105120000 text/html %d\n" % len(page) + page + b"\n"
+    packed = io.BytesIO()
+    with gzip.GzipFile(fileobj=packed, mode="wb", compresslevel=1) as file:
+        for _ in range(100):
+            file.write(record)
+    schema = pa.schema([("url", pa.string()), ("payload", pa.binary())])
+    batch = pa.record_batch({"name": ["a.arc.gz"], "content": pa.array([packed.getvalue()], pa.binary())})
+    tracemalloc.start()
+    sizes = [(b.num_rows, tracemalloc.reset_peak()) for b in archives.parse_batches(iter([batch]), archives.arc_records, schema)]
+    assert sum(n for n, _ in sizes) == 100
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20 < 100 * len(page)
+    tracemalloc.stop()
+
+
+def made_up_scores(share: float, count: int) -> np.ndarray:
+    """Features of `count` texts, of which `share` are good."""
+    rnd = np.random.default_rng(count)
+    good = rnd.random(count) < share
+    return rnd.normal(size=(count, 4)) + np.where(good, 1.5, -1.5)[:, None]
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_prior_is_found_without_bad_labels(share):
+    found = quality.estimate_prior(made_up_scores(1, 4000), made_up_scores(share, 6000))
+    assert abs(found - share) < 0.05
+
+
+def test_only_good_labels_are_needed(spark):
+    rnd = random.Random(4)
+    prose = lambda: " ".join("".join(rnd.choices("aeiourstln", k=rnd.randint(2, 9))) for _ in range(60)) + "."
+    junk = lambda: "".join(rnd.choices("$%#@ 0123456789{}", k=300))
+    texts = [prose() if i % 5 < 3 else junk() for i in range(1500)] + [None, ""]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 900, 5)], "doc_id bigint, quality int")
+    model = quality.train(docs, labels)
+    assert 0.4 < model.prior < 0.65
+    scored, score = quality.add_scores(docs, model)
+    rows = [r for r in scored.select("doc_id", score).collect() if r.doc_id < 1500]
+    assert sum((r[1] >= 0.7) == (r.doc_id % 5 < 3) for r in rows) > 0.97 * len(rows)
+
+
 def test_empty_tables(spark):
     none = documents(spark).limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
