@@ -8,11 +8,14 @@ joins only the rows that the round before added, and cycles end because nothing
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ntscope.functions.ntriples import is_resource
 from ntscope.operators.schema import TYPE
+from ntscope.session import work_dir
 
 TERMS = ["subject", "predicate", "object"]
 
@@ -29,6 +32,13 @@ def transitive_closure(pairs: DataFrame) -> DataFrame:
     return known
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """The rows as a table whose size Spark knows, so that it sends a small one to every task."""
+    path = work_dir(rows.sparkSession, "schema_rules", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _relation(schema: DataFrame, name: str) -> DataFrame:
     return schema.where(F.col("relation") == name).select(F.col("term").alias("a"), F.col("implied").alias("b"))
 
@@ -52,7 +62,8 @@ def closed_rules(schema: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_predicate = implied.groupBy(F.col("a").alias("predicate")).agg(
         of_role("predicate").alias("predicates"), of_role("domain").alias("domains"), of_role("range").alias("ranges")
     )
-    return by_predicate.checkpoint(), classes.groupBy(F.col("a").alias("object")).agg(F.collect_set("b").alias("classes")).checkpoint()
+    by_class = classes.groupBy(F.col("a").alias("object")).agg(F.collect_set("b").alias("classes"))
+    return _saved(by_predicate), _saved(by_class)
 
 
 def _statement(subject: Column | str, predicate: Column | str, obj: Column | str) -> Column:
@@ -88,7 +99,7 @@ def infer(triples: DataFrame, schema: DataFrame, type_predicate: str = TYPE) ->
     by_predicate, by_class = closed_rules(schema)
     new = triples.select(*TERMS)
     produced = by_predicate.select(F.explode("predicates").alias("predicate"))
-    produced = produced.union(produced.sparkSession.createDataFrame([(type_predicate,)], "predicate string")).distinct()
+    produced = _saved(produced.union(produced.sparkSession.createDataFrame([(type_predicate,)], "predicate string")).distinct())
     known = new.join(produced, "predicate", "left_semi").select(*TERMS).distinct().checkpoint()
     found = known.limit(0)
     while True:

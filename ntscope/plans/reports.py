@@ -134,11 +134,14 @@ def term_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_stats_ntriples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole-term counts per position, written as ``term,s,p,o`` lines; rejected lines are kept apart."""
+    """Whole-term counts per position, written as ``term,s,p,o`` lines.
+
+    One pass parses the dump and saves its statements, and the rejected lines apart from them.
+    """
 
     def write(out: str) -> DataFrame:
-        sinks.write_table(ingest.rejected_lines(dump_lines(spark, tables_dir)), f"{out}/rejected")
-        return jobs.term_stats(statements(spark, tables_dir), f"{out}/counts")
+        parsed, _ = jobs.ntriples_ingest(dump_lines(spark, tables_dir), f"{out}/lines")
+        return jobs.term_stats(jobs.read_statement_table(spark, parsed), f"{out}/counts")
 
     return output(spark, "term_stats_ntriples", tables_dir).run(write)
 

@@ -27,10 +27,13 @@ def resource_entries(triples: DataFrame) -> DataFrame:
 
 
 def resource_parts(triples: DataFrame, part_size: int = 1000) -> DataFrame:
-    """``(resource, part, entries)``: every resource's entries in order, ``part_size`` to a part."""
+    """``(resource, part, entries)``: every resource's entries in order, ``part_size`` to a part.
+
+    Both sides of the join are saved, so adaptive execution can split the entries of a hub.
+    """
     order = ["resource", "inverse", "predicate", "value"]
     numbered = number_rows(resource_entries(triples), [F.asc(c) for c in order], "place", 0)
-    first = numbered.groupBy("resource").agg(F.min("place").alias("first"))
+    first = numbered.groupBy("resource").agg(F.min("place").alias("first")).checkpoint()
     part = F.floor((F.col("place") - F.col("first")) / part_size)
     entries = F.array_sort(F.collect_list(F.struct("inverse", "predicate", "value")))
     return numbered.join(first, "resource").groupBy("resource", part.alias("part")).agg(entries.alias("entries"))
