@@ -184,6 +184,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is the smallest id reachable over links. A text without words, or null, is
     linked with nothing and has its own id. Repeated rows are in one component.
     """
+    return components(docs, id_col, text_col, size, percent).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+
+
+def components(docs: DataFrame, id_col: str, text_col: str, size: int = 5, percent: int = 75) -> DataFrame:
+    """(id, text_key, n, component_id) per row of `docs`, as `near_copy_groups` describes them; text_key is xxhash64 of the text."""
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("text_key", F.xxhash64("text"))
@@ -215,11 +220,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     links = links.unionByName(group_links(shared, grouped(central, links), shingles, percent))
 
     labels = component_labels(links).withColumnRenamed("id", "set_key")
-    members = described.select("id", "n", "set_key").join(labels, "set_key", "left").withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_key"))).checkpoint()
+    members = described.select("id", "text_key", "n", "set_key").join(labels, "set_key", "left").withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_key"))).checkpoint()
     smallest = members.filter("n > 0").groupBy("component").agg(F.min("id").alias("component_id")).checkpoint()
-    return members.join(smallest, "component", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    return members.join(smallest, "component", "left").select("id", "text_key", "n", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def can_link(hits: Column, n: Column, least: Column, most: Column, percent: int) -> Column:
@@ -295,8 +298,10 @@ def links_with_groups(queries: DataFrame, members: DataFrame, shingles: DataFram
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of `docs` whose id is the smallest of their component.
 
-    Rows are dropped by id, so all rows that share a kept id stay, and so do those without one.
+    Rows are dropped by id and text, so of several texts under one id only near
+    copies go. Rows that repeat a kept one stay, and so do those without an id.
     """
-    near = near_copy_groups(docs, id_col, text_col, **options)
-    dropped = near.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint()
-    return docs.join(dropped, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    near = components(docs, id_col, text_col, **options)
+    dropped = near.filter("id != component_id").select(F.col("id").alias("_id"), "text_key").distinct().checkpoint()
+    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("dropped._id")) & (F.xxhash64(F.col(f"docs.`{text_col}`")) == F.col("dropped.text_key"))
+    return docs.alias("docs").join(dropped.alias("dropped"), same, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -360,6 +360,14 @@ def test_only_good_labels_are_needed(spark):
     assert sum((r[1] >= 0.7) == (r.doc_id % 5 < 3) for r in rows) > 0.97 * len(rows)
 
 
+def test_only_the_near_copy_of_two_texts_under_one_id_goes(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text), (2, f"{text} more"), (2, "quite another text that stays as it is"), (3, None), (None, text), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in near_copies.without_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted((r for r in rows if r[1] != f"{text} more"), key=str)
+
+
 def test_empty_tables(spark):
     none = documents(spark).limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
