@@ -96,6 +96,11 @@ def place_heavy(heavy: list[Row], room: list[float]) -> dict[tuple[bytes, int],
     return placed
 
 
+def by_node(values: list[float], kind: str) -> Column:
+    """The value of each row's node."""
+    return F.element_at(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("node") + 1)
+
+
 def cut_level(light: DataFrame, nodes: list[Node], root: Node, room: list[float], dimensions: int, exact: float) -> None:
     """Cut every node that holds several shards in two, by the room of their shards."""
     number = {id(n): i for i, n in enumerate(nodes)}
@@ -117,11 +122,8 @@ def cut_level(light: DataFrame, nodes: list[Node], root: Node, room: list[float]
     while open_nodes and bits > 0:
         bits = max(bits - BAR_BITS, 0)
         # The widest dimension of each node, cut down to the bar found before.
-        place, start = F.lit(None).cast("bigint"), F.lit(0).cast("bigint")
-        for i in open_nodes:
-            own = F.col("node") == i
-            place = F.when(own, F.col(f"p{nodes[i].dimension}")).otherwise(place)
-            start = F.when(own, F.lit(low[i])).otherwise(start)
+        place = F.element_at(F.array(*(f"p{i}" for i in range(dimensions))), by_node([n.dimension + 1 for n in nodes], "int"))
+        start = by_node([low[i] if i in open_nodes else 1 << 62 for i in range(len(nodes))], "bigint")
         bar = F.shiftright(F.col("place") - F.col("start"), bits)
         bars = (
             rows.select("node", "bytes", place.alias("place"), start.alias("start"))
@@ -129,10 +131,7 @@ def cut_level(light: DataFrame, nodes: list[Node], root: Node, room: list[float]
             .groupBy("node", bar.alias("bar")).agg(F.sum("bytes").alias("bytes"))
         )
         upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("bar"))
-        goal = F.lit(None).cast("double")
-        for i in open_nodes:
-            goal = F.when(F.col("node") == i, F.lit(float(wanted[i]))).otherwise(goal)
-        crossed = bars.withColumn("upto", upto).where(F.col("upto") >= goal).groupBy("node").agg(F.min(F.struct("bar", "upto", "bytes")).alias("at"))
+        crossed = bars.withColumn("upto", upto).where(F.col("upto") >= by_node(wanted, "double")).groupBy("node").agg(F.min(F.struct("bar", "upto", "bytes")).alias("at"))
         at = {r.node: r["at"] for r in crossed.collect()}
         for i in list(open_nodes):
             if i not in at:
