@@ -135,7 +135,8 @@ def pagerank(
     also reports the largest relative change. The error shrinks by ``d`` per
     round, so stopping when no entry moves by more than ``tol`` of itself
     leaves each rank within about ``tol * d / (1 - d)`` of the exact value.
-    The links of a hub are dealt into slices of about ``slice_links``, each
+    Most links join their source's rank where its sum was made. Only those of a
+    hub, a node with over ``slice_links`` targets, are dealt into slices, each
     joined with its own copy of the hub's rank, so no task holds a whole hub.
     ``max_rounds`` only guards against a non-terminating loop.
     """
@@ -146,35 +147,32 @@ def pagerank(
     outdeg = weighted.groupBy("a").agg(
         F.sum("w").alias("deg"), F.ceil(F.count(F.lit(1)) / F.lit(slice_links)).alias("slices")
     ).checkpoint()
-    links = weighted.join(outdeg, "a").select(
-        "a", F.pmod(F.xxhash64("b"), "slices").alias("slice"), "b",
-        (F.col("w") / F.col("deg") * F.lit(damping)).alias("w"), F.lit(None).cast("bigint").alias("slices"),
-    )
-    selfs = ids.join(outdeg.select(F.col("a").alias("id"), "slices"), "id", "left").select(
-        F.col("id").alias("a"), F.lit(0).cast("bigint").alias("slice"), F.col("id").alias("b"),
-        F.lit(0.0).alias("w"), F.coalesce("slices", F.lit(1).cast("bigint")).alias("slices"),
-    )
-    links = links.unionByName(selfs).checkpoint()
+    shares = weighted.join(outdeg, "a").select(
+        "a", "b", (F.col("w") / F.col("deg") * F.lit(damping)).alias("w"), "slices",
+        F.pmod(F.xxhash64("b"), "slices").alias("slice"),
+    ).checkpoint()
+    selfs = ids.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("w"))
+    links = shares.where("slices = 1").select("a", "b", "w").unionByName(selfs).checkpoint()
+    hub_links = shares.where("slices > 1").select("a", "slice", "b", "w")
+    each_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
+    hub_slices = outdeg.where("slices > 1").select("a", each_slice.alias("slice")).checkpoint()
+    has_hubs = not hub_slices.isEmpty()
     n = ids.count()
     teleport = 1.0 / n
 
-    def sliced(x: DataFrame) -> DataFrame:
-        each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
-        return x.select(F.col("id").alias("a"), "x", each.alias("slice"))
-
     def step(x: DataFrame) -> DataFrame:
-        return (
-            links.join(sliced(x), ["a", "slice"])
-            .groupBy("b")
-            .agg(
-                (F.lit(teleport) + F.sum(F.col("w") * F.col("x"))).alias("x"),
-                F.max(F.when(F.col("slices").isNotNull(), F.col("x"))).alias("old"),
-                F.max("slices").alias("slices"),
+        old = F.when(F.col("a") == F.col("b"), F.col("x")).alias("old")
+        given = links.join(x, "a").select("b", (F.col("w") * F.col("x")).alias("given"), old)
+        if has_hubs:
+            sliced = hub_slices.join(x, "a").select("a", "slice", "x")
+            given = given.unionByName(
+                hub_links.join(sliced, ["a", "slice"]).select("b", (F.col("w") * F.col("x")).alias("given"), old)
             )
-            .select(F.col("b").alias("id"), "x", "old", "slices")
+        return given.groupBy(F.col("b").alias("a")).agg(
+            (F.lit(teleport) + F.sum("given")).alias("x"), F.max("old").alias("old")
         )
 
-    x = links.where("slices is not null").select(F.col("a").alias("id"), F.lit(teleport).alias("x"), "slices").checkpoint()
+    x = ids.select(F.col("id").alias("a"), F.lit(teleport).alias("x")).checkpoint()
     done = 0
     while True:
         for _ in range(rounds_per_job):
@@ -187,4 +185,4 @@ def pagerank(
         if done >= max_rounds:
             raise RuntimeError("PageRank did not converge")
     total = x.agg(F.sum("x")).first()[0]
-    return ids.join(x, "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return ids.join(x.withColumnRenamed("a", "id"), "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))

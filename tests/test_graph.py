@@ -44,9 +44,11 @@ def test_components(spark, seed):
     assert got == {n: find(n) for n in parent}
 
 
-def test_pagerank(spark):
+@pytest.mark.parametrize("slice_links", [100_000, 4], ids=["no hubs", "hubs in slices"])
+def test_pagerank(spark, slice_links):
     edges = _random_edges(5)
-    got = {r.node: r.rank for r in graph.pagerank(_triples(spark, edges, ["<urn:alone>"])).collect()}
+    ranks = graph.pagerank(_triples(spark, edges, ["<urn:alone>"]), slice_links=slice_links)
+    got = {r.node: r.rank for r in ranks.collect()}
     nodes = sorted({x for e in edges for x in e} | {"<urn:alone>"})
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
