@@ -138,6 +138,7 @@ def pagerank(
     Most links join their source's rank where its sum was made. Only those of a
     hub, a node with over ``slice_links`` targets, are dealt into slices, each
     joined with its own copy of the hub's rank, so no task holds a whole hub.
+    Ranks then are read twice a round and saved after each.
     ``max_rounds`` only guards against a non-terminating loop.
     """
     pairs = resource_links(triples)
@@ -157,6 +158,7 @@ def pagerank(
     each_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
     hub_slices = outdeg.where("slices > 1").select("a", each_slice.alias("slice")).checkpoint()
     has_hubs = not hub_slices.isEmpty()
+    rounds_per_job = 1 if has_hubs else rounds_per_job
     n = ids.count()
     teleport = 1.0 / n
 

@@ -44,10 +44,10 @@ def test_components(spark, seed):
     assert got == {n: find(n) for n in parent}
 
 
-@pytest.mark.parametrize("slice_links", [100_000, 4], ids=["no hubs", "hubs in slices"])
-def test_pagerank(spark, slice_links):
+@pytest.mark.parametrize("options", [{}, {"slice_links": 4, "tol": 1e-3}], ids=["no hubs", "hubs in slices"])
+def test_pagerank(spark, options):
     edges = _random_edges(5)
-    ranks = graph.pagerank(_triples(spark, edges, ["<urn:alone>"]), slice_links=slice_links)
+    ranks = graph.pagerank(_triples(spark, edges, ["<urn:alone>"]), **options)
     got = {r.node: r.rank for r in ranks.collect()}
     nodes = sorted({x for e in edges for x in e} | {"<urn:alone>"})
     idx = {n: i for i, n in enumerate(nodes)}
