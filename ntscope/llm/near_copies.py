@@ -18,12 +18,12 @@ group only if enough of its tokens are in the union. In Spark terms:
    Sets whose sizes, or too few common first shingles, rule a link out do not query.
 
 No link is lost: common shingles and leaders only decide how much is compared.
-Sets are told apart, and shingles compared, by 64-bit hashes.
+Shingles are compared by 64-bit hashes, and sets told apart by two of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -32,6 +32,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ntscope.llm import text_keys
 from ntscope.llm.word_hash import NON_SPACE, Chunk, byte_values, chunks, gram_hashes, mix, words
 from ntscope.operators.graph import component_labels
 
@@ -47,13 +48,24 @@ MORE = 16
 #: Members, and queries, per part of a group.
 PART = 500
 CHUNK_BYTES = 2 << 20
+#: Seed of the second hash of a set.
+SECOND = 0x5DEECE66D
 #: A first shingle, and whether it comes early in its set, as saved in one number.
 GRAM = "shiftright(marked_gram, 1) AS gram"
 EARLY = "marked_gram % 2 = 1 AS early"
 
 
-def distinct_shingles(chunk: Chunk, size: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row starts, and the sorted distinct shingles of each row; a key for each row's set."""
+def set_hashes(starts: np.ndarray, gram: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of each row's set of shingles; another one for another seed."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram ^ np.uint64(seed)))])
+    return mix(total[starts[1:]] - total[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64)
+
+
+def distinct_shingles(chunk: Chunk, size: int, values: np.ndarray, clashes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row starts, and the sorted distinct shingles of each row; a key for each row's set.
+
+    The key is the first hash of the set, or the second if the first is among `clashes`.
+    """
     row, gram = gram_hashes(words(chunk, NON_SPACE, values), size)
     order = np.lexsort((gram, row))
     row, gram = row[order], gram[order]
@@ -61,18 +73,21 @@ def distinct_shingles(chunk: Chunk, size: int, values: np.ndarray) -> tuple[np.n
     new[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
     row, gram = row[new], gram[new]
     starts = np.searchsorted(row, np.arange(chunk.rows + 1))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram))])
-    return starts, gram, mix(total[starts[1:]] - total[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64)
+    key = set_hashes(starts, gram)
+    if clashes:
+        key = np.where(np.isin(key, clashes), set_hashes(starts, gram, SECOND), key)
+    return starts, gram, key
 
 
 def describe_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Each text's set key and size; a chunk's common shingles go with its first row."""
+    """Both hashes of each text's set, and its size; a chunk's common shingles go with its first row."""
     values = byte_values(fold_case=True)
     for batch in batches:
-        keys, sizes, common = [], [], []
+        keys, others, sizes, common = [], [], [], []
         for chunk in chunks(batch.column("text"), CHUNK_BYTES):
-            starts, gram, key = distinct_shingles(chunk, size, values)
+            starts, gram, key = distinct_shingles(chunk, size, values, [])
             keys.append(key)
+            others.append(set_hashes(starts, gram, SECOND))
             sizes.append(np.diff(starts))
             _, first = np.unique(key, return_index=True)
             once = np.zeros(chunk.rows, bool)
@@ -82,8 +97,8 @@ def describe_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
             common += [list(zip(shared[often].view(np.int64).tolist(), times[often].tolist(), strict=True)), *[None] * (chunk.rows - 1)]
         kind = pa.list_(pa.struct([("gram", pa.int64()), ("sets", pa.int64())]))
         rows = [[{"gram": g, "sets": n} for g, n in c] if c else None for c in common]
-        key, n = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, sizes))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(key), pa.array(n), pa.array(rows, kind)], names=["id", "text_key", "set_key", "n", "common"])
+        first, second, n = (pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for x in (keys, others, sizes))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), first, second, n, pa.array(rows, kind)], names=["id", "text_key", "first", "second", "n", "common"])
 
 
 def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
@@ -91,7 +106,7 @@ def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * size // 100)
 
 
-def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
+def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: Broadcast, buckets: int, clashes: list[int]) -> Iterator[pa.RecordBatch]:
     """The first shingles of each set, packed per bucket as shingle hashes and set keys.
 
     A hash's lowest bit tells whether the shingle comes early in its set (see `group_links`).
@@ -99,7 +114,7 @@ def first_shingle_batches(batches: Iterator[pa.RecordBatch], size: int, percent:
     values, (grams, rank) = byte_values(fold_case=True), common.value
     for batch in batches:
         for chunk in chunks(batch.column("text"), CHUNK_BYTES):
-            starts, gram, key = distinct_shingles(chunk, size, values)
+            starts, gram, key = distinct_shingles(chunk, size, values, clashes)
             if not len(gram):
                 continue
             n = np.diff(starts)
@@ -139,11 +154,11 @@ def shared_in_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"marked_gram": gram[shared], "set_key": owner[shared]})
 
 
-def shingle_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def shingle_batches(batches: Iterator[pa.RecordBatch], size: int, clashes: list[int]) -> Iterator[pa.RecordBatch]:
     values = byte_values(fold_case=True)
     for batch in batches:
         for chunk in chunks(batch.column("text"), CHUNK_BYTES):
-            starts, gram, key = distinct_shingles(chunk, size, values)
+            starts, gram, key = distinct_shingles(chunk, size, values, clashes)
             grams = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(gram.view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(key), grams], names=["set_key", "grams"])
 
@@ -184,17 +199,20 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is the smallest id reachable over links. A text without words, or null, is
     linked with nothing and has its own id. Repeated rows are in one component.
     """
-    return components(docs, id_col, text_col, size, percent).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+    text_key = text_keys.text_keys(docs, F.col(f"`{text_col}`"))
+    return components(docs, id_col, text_col, text_key, size, percent).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 
 
-def components(docs: DataFrame, id_col: str, text_col: str, size: int = 5, percent: int = 75) -> DataFrame:
-    """(id, text_key, n, component_id) per row of `docs`, as `near_copy_groups` describes them; text_key is xxhash64 of the text."""
+def components(docs: DataFrame, id_col: str, text_col: str, text_key: Callable[[Column], Column], size: int = 5, percent: int = 75) -> DataFrame:
+    """(id, text_key, n, component_id) per row of `docs`, as `near_copy_groups` describes them."""
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("text_key", F.xxhash64("text"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("text_key", text_key(F.col("text")))
     described = texts.mapInArrow(
-        partial(describe_batches, size=size), f"id {id_type}, text_key bigint, set_key bigint, n bigint, common array<struct<gram: bigint, sets: bigint>>"
+        partial(describe_batches, size=size), f"id {id_type}, text_key bigint, first bigint, second bigint, n bigint, common array<struct<gram: bigint, sets: bigint>>"
     ).checkpoint()
+    clashes = text_keys.clashing(described)
+    described = described.withColumn("set_key", text_keys.either(F.col("first"), F.col("second"), clashes))
     often = described.select(F.explode("common").alias("c")).groupBy("c.gram").agg(F.sum("c.sets").alias("sets")).orderBy(F.desc("sets"), "gram").limit(COMMON).toPandas()
     grams = often["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
@@ -204,7 +222,7 @@ def components(docs: DataFrame, id_col: str, text_col: str, size: int = 5, perce
     buckets = 1 + total * (100 - percent) // 100 // BUCKET
     shared = (
         texts.select("text")
-        .mapInArrow(partial(first_shingle_batches, size=size, percent=percent, common=common, buckets=buckets), "bucket bigint, grams binary, set_keys binary")
+        .mapInArrow(partial(first_shingle_batches, size=size, percent=percent, common=common, buckets=buckets, clashes=clashes), "bucket bigint, grams binary, set_keys binary")
         .groupBy("bucket").applyInArrow(lambda bucket: shared_in_bucket(bucket), "marked_gram bigint, set_key bigint")
         .checkpoint()
     )
@@ -214,7 +232,7 @@ def components(docs: DataFrame, id_col: str, text_col: str, size: int = 5, perce
         "set_key", "text_key", "n", (F.col("shared") / F.col("n")).alias("share")
     ).checkpoint()
     wanted = texts.join(central.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")).select("text")
-    shingles = wanted.mapInArrow(partial(shingle_batches, size=size), "set_key bigint, grams array<bigint>").checkpoint()
+    shingles = wanted.mapInArrow(partial(shingle_batches, size=size, clashes=clashes), "set_key bigint, grams array<bigint>").checkpoint()
 
     links = leader_links(shared.selectExpr(GRAM, "set_key"), central, shingles, percent).checkpoint()
     links = links.unionByName(group_links(shared, grouped(central, links), shingles, percent))
@@ -301,7 +319,8 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows are dropped by id and text, so of several texts under one id only near
     copies go. Rows that repeat a kept one stay, and so do those without an id.
     """
-    near = components(docs, id_col, text_col, **options)
+    text_key = text_keys.text_keys(docs, F.col(f"`{text_col}`"))
+    near = components(docs, id_col, text_col, text_key, **options)
     dropped = near.filter("id != component_id").select(F.col("id").alias("_id"), "text_key").distinct().checkpoint()
-    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("dropped._id")) & (F.xxhash64(F.col(f"docs.`{text_col}`")) == F.col("dropped.text_key"))
+    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("dropped._id")) & (text_key(F.col(f"docs.`{text_col}`")) == F.col("dropped.text_key"))
     return docs.alias("docs").join(dropped.alias("dropped"), same, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

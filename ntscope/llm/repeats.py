@@ -19,21 +19,23 @@ places. Neighbouring windows with one anchor form a segment.
    hold, then one by one where that leaves doubt.
 4. All occurrences of a text are joined to it and cut out.
 
-Texts are told apart by 64-bit hashes of their content, so exact copies share
-one list of repeats.
+Texts are told apart by keys made of their content, so exact copies share one
+list of repeats.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ntscope.llm.exact_dedup import text_or_empty
+from ntscope.llm.text_keys import text_keys
 from ntscope.llm.word_hash import byte_values, chunks, mix, prefix_sums, span_hash
 
 ANCHOR = 32
@@ -344,18 +346,14 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def keyed_texts(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-
-
-def repeated_strings(docs: DataFrame, text_col: str = "text", window: int = 400) -> DataFrame:
+def repeated_strings(docs: DataFrame, text_key: Callable[[Column], Column], text_col: str = "text", window: int = 400) -> DataFrame:
     """Repeats of at least `window` bytes: repeat, parent, text_key, start and length in bytes.
 
-    `text_key` is xxhash64 of the text. Equal segments carry the hash of their
+    `text_key` gives the key of a text, see `text_keys`. Equal segments carry the hash of their
     content as `repeat`. A repeat longer than a segment is a chain of
     overlapping ones. Null is the empty text, and matches never cross texts.
     """
-    texts = keyed_texts(docs, text_col)
+    texts = docs.select(text_or_empty(text_col).alias("text")).withColumn("text_key", text_key(F.col("text")))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 2 * total // window // BUCKET
     packed = texts.mapInArrow(lambda batches: segment_batches(batches, window, buckets), "bucket bigint, segments binary").checkpoint()
@@ -407,8 +405,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Every byte inside a string of `window` bytes that also starts elsewhere is
     removed, at all its places. What is left may end inside a character.
     """
-    spans = repeated_strings(docs, text_col, window).groupBy("text_key", "start").agg(F.max("length").alias("length"))
+    text_key = text_keys(docs, text_or_empty(text_col))
+    spans = repeated_strings(docs, text_key, text_col, window).groupBy("text_key", "start").agg(F.max("length").alias("length"))
     by_text = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "length")).alias("spans")).checkpoint()
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(text_col).alias("text")).withColumn("text_key", text_key(F.col("text")))
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     return rows.join(by_text, "text_key", "left").select("id", "text", "spans").mapInArrow(remove_batches, schema).withColumnRenamed("id", id_col)

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ntscope.llm import archives, decontamination, exact_dedup, html_text, license_scan, near_copies, packing, quality, repeats, token_counts
+from ntscope.llm import archives, decontamination, exact_dedup, html_text, license_scan, near_copies, packing, quality, repeats, text_keys, token_counts
 
 # score, kept, n_words and passages also are names that the operators use.
 SCHEMA = "doc_id bigint, text string, score string, kept int, n_words int, passages string"
@@ -133,7 +133,19 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, r in got.items() if not r.contaminated}
 
 
-def test_near_copy_groups(spark):
+def test_clashing_hashes_are_found(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (3, 7)], "first bigint, second bigint")
+    assert text_keys.clashing(rows) == [2]
+
+
+@pytest.fixture(params=[False, True], ids=["", "clashing hashes"])
+def clashes(request, monkeypatch):
+    """Runs a test again as if all first hashes clashed."""
+    if request.param:
+        monkeypatch.setattr(text_keys, "clashing", lambda hashes: [r[0] for r in hashes.select("first").distinct().collect()])
+
+
+def test_near_copy_groups(spark, clashes):
     sets = []
     for t in TEXTS:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(ASCII_LOWER))
@@ -150,7 +162,7 @@ def test_near_copy_groups(spark):
 
 
 @pytest.mark.parametrize("shared,full", [(repeats.SHARED, repeats.FULL), (2, repeats.FULL), (0, 0), (repeats.SHARED, 0)])
-def test_repeated_strings_are_removed(spark, monkeypatch, shared, full):
+def test_repeated_strings_are_removed(spark, monkeypatch, clashes, shared, full):
     monkeypatch.setattr(repeats, "SHARED", shared)
     monkeypatch.setattr(repeats, "FULL", full)
     window = 100
@@ -360,7 +372,7 @@ def test_only_good_labels_are_needed(spark):
     assert sum((r[1] >= 0.7) == (r.doc_id % 5 < 3) for r in rows) > 0.97 * len(rows)
 
 
-def test_only_the_near_copy_of_two_texts_under_one_id_goes(spark):
+def test_only_the_near_copy_of_two_texts_under_one_id_goes(spark, clashes):
     text = " ".join(f"word{i}" for i in range(80))
     rows = [(1, text), (2, f"{text} more"), (2, "quite another text that stays as it is"), (3, None), (None, text), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
