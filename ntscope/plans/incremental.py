@@ -2,15 +2,15 @@
 
 A stored table lives in a state folder with three parts:
 
-* ``table/v=<N>/<attempt>``: the table after run ``N``;
-* ``files/v=<N>/<attempt>``: every file folded in up to and including run ``N``;
+* ``table/v=<N>/<attempt>``: rows that run ``N`` stored;
+* ``files/v=<N>/<attempt>``: the files they come from;
 * ``commits/<N>.<attempt>``: an empty marker naming the attempt, written
   last, once both are complete, and never replaced.
 
-A run reads the newest committed version, takes the scanned files of the
-listing that are not in its file list, counts their statements, merges the
-counts into the table by key and writes version ``N+1`` and then its
-marker. Every attempt writes into a new folder, so nothing is ever
+A run takes the scanned files of the listing that no earlier run folded in,
+counts their statements, merges the counts by key with those of the runs just
+before it, stores them as version ``N+1`` and then writes its marker. Every
+attempt writes into a new folder, so nothing is ever
 overwritten. A run that fails before the marker leaves no committed trace and
 the next run redoes it in a folder of its own. If two overlapping runs
 commit the same version, every reader takes the attempt with the smaller
@@ -18,10 +18,11 @@ name; its table and file list were written together, so the choice is
 consistent. A run that finds no new file commits nothing. So no sequence of
 failed, repeated or overlapping runs counts a file twice.
 
-The merge is a union of the stored table with the new partial counts
-followed by one aggregation by key, so each run costs one shuffle of the
-stored table plus the new files' partial counts; the raw lines of earlier
-files are never read again.
+How many runs a version merges depends on its number only: every eighth takes
+in the last eight, every 64th the last 64, and so on, and others just their
+own. A row so is written again once per power of eight and not by every later
+run, and the table after any run is found by merging the few versions that
+``StoredTable.pieces`` names. The raw lines of earlier files are never read again.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ntscope.operators import stats
 from ntscope.operators.ingest import parse_ntriples
@@ -39,12 +41,29 @@ from ntscope.sources import fs
 from ntscope.sources.dump import DEFAULT_FOLDER, is_scanned, scan_dump_lines
 
 
+#: Each power of this many runs is merged into one piece.
+MERGED_RUNS = 8
+
+
+def first_merged(version: int) -> int:
+    """The earliest run whose rows are merged into those of ``version``."""
+    span = 1
+    while version % (span * MERGED_RUNS) == 0:
+        span *= MERGED_RUNS
+    return version - span + 1
+
+
 class StoredTable:
-    """A versioned table with the list of files folded into it."""
+    """A versioned table with the list of files folded into it.
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    ``merge`` aggregates rows of several versions by key.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.state_dir = state_dir
+        self.merge = merge
+        self._known: dict[int, str] = {}
 
     def _commits(self) -> dict[int, str]:
         out = {}
@@ -53,34 +72,55 @@ class StoredTable:
             if version.isdigit() and attempt:
                 v = int(version)
                 out[v] = min(attempt, out.get(v, attempt))
+        self._known = out
         return out
 
-    def _path(self, part: str, version: int, attempt: str | None = None) -> str:
-        if attempt is None:
-            attempt = self._commits()[version]
+    def _path(self, part: str, version: int, attempt: str) -> str:
         return os.path.join(self.state_dir, part, f"v={version}", attempt)
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing is committed."""
         return max(self._commits(), default=0)
 
-    def table(self, version: int | None = None) -> DataFrame | None:
-        version = self.version() if version is None else version
-        if version == 0:
+    def pieces(self, version: int, after: int = 0) -> list[int]:
+        """The versions whose rows together are those of the runs from ``after`` + 1 to ``version``."""
+        found = []
+        while version > after:
+            found.append(version)
+            version = first_merged(version) - 1
+        return found
+
+    def rows(self, part: str, versions: list[int], schema: StructType | str | None = None) -> DataFrame | None:
+        """What the versions stored in ``table`` or ``files``, not merged; None without versions."""
+        if not versions:
             return None
-        return self.spark.read.parquet(self._path("table", version))
+        # listed anew only for versions not seen yet, as a long schedule leaves many markers
+        commits = self._known if self._known.keys() >= set(versions) else self._commits()
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[self._path(part, v, commits[v]) for v in versions])
+
+    def table(self, version: int | None = None, schema: StructType | None = None) -> DataFrame | None:
+        """The table after a run, the newest one unless ``version`` is given."""
+        pieces = self.pieces(self.version() if version is None else version)
+        if len(pieces) > 1 and self.merge is None:
+            raise ValueError("this version is stored in several pieces; reading it takes the table's merge")
+        stored = self.rows("table", pieces, schema)
+        return self.merge(stored) if len(pieces) > 1 else stored
 
     def files(self, version: int | None = None) -> DataFrame | None:
-        version = self.version() if version is None else version
-        if version == 0:
-            return None
-        return self.spark.read.parquet(self._path("files", version))
+        """Every file folded in up to a run, the newest one unless ``version`` is given."""
+        return self.rows("files", self.pieces(self.version() if version is None else version), "file_name string")
 
-    def commit(self, version: int, table: DataFrame, files: DataFrame) -> None:
+    def commit(self, version: int, rows: DataFrame, files: DataFrame) -> None:
+        """Store the rows and files of one run, merged with those of the runs that ``version`` takes in."""
         if version in self._commits():
             raise RuntimeError(f"version {version} of {self.state_dir} is already committed")
+        taken_in = self.pieces(version - 1, first_merged(version) - 1)
+        if taken_in:
+            rows = rows.unionByName(self.rows("table", taken_in, rows.schema))
+            files = files.unionByName(self.rows("files", taken_in, files.schema))
         attempt = "attempt=a" + uuid.uuid4().hex
-        table.write.parquet(self._path("table", version, attempt))
+        self.merge(rows).write.parquet(self._path("table", version, attempt))
         files.write.parquet(self._path("files", version, attempt))
         fs.write_marker(self.spark, os.path.join(self.state_dir, "commits", f"{version}.{attempt}"))
 
@@ -121,25 +161,22 @@ def fold_new_files(
     rows; ``merge`` aggregates the union of stored and partial rows by key.
     Returns the newest committed table.
     """
-    store = StoredTable(spark, state_dir)
+    store = StoredTable(spark, state_dir, merge)
     version = store.version()
     done = store.files(version)
     fresh = new_files(listing, done, landed_before=landed_before).checkpoint()
-    if fresh.isEmpty():
-        return store.table(version)
     # the names' bounds reach the Parquet scan, which skips the row groups of other files
     first, last = fresh.agg(F.min("file_name"), F.max("file_name")).first()
+    if first is None:
+        return store.table(version)
     in_bounds = lines.where(F.col("file_name").between(first, last))
     run_lines = scan_dump_lines(in_bounds).join(fresh, "file_name")
     statements = parse_ntriples(run_lines, keep=["modified_at"]).withColumn(
         "run", F.lit(version + 1)
     )
     partial = count(statements)
-    previous = store.table(version)
-    merged = merge(partial if previous is None else previous.unionByName(partial))
-    files = fresh.select("file_name") if done is None else done.unionByName(fresh.select("file_name"))
-    store.commit(version + 1, merged, files)
-    return store.table(version + 1)
+    store.commit(version + 1, partial, fresh.select("file_name"))
+    return store.table(version + 1, partial.schema)
 
 
 def _term_counts(statements: DataFrame) -> DataFrame:

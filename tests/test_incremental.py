@@ -71,3 +71,24 @@ def test_upsert_first_and_last_file(spark, scratch):
     assert got[("<urn:a>", "<urn:p>", "<urn:b>")] == (2, "dumps/c-001.nt", "dumps/c-001.nt")
     assert got[("<urn:b>", "<urn:p>", "<urn:a>")] == (1, "dumps/c-002.nt", "dumps/c-002.nt")
     assert len(got) == 3
+
+
+def _daily_files(spark, days):
+    """A made-up dump: one small file a day, each with a statement of its own and one that all share."""
+    names = [(f"dumps/d-{day:03d}.nt", T0 + dt.timedelta(days=day)) for day in range(days)]
+    lines = [(name, n, 0, f"<urn:{s}> <urn:p> <urn:o> .") for name, _ in names for n, s in ((1, name[6:-3]), (2, "shared"))]
+    return (
+        spark.createDataFrame(lines, "file_name string, line_no bigint, byte_offset bigint, value string"),
+        spark.createDataFrame([(name, 1, t) for name, t in names], "file_name string, byte_size bigint, modified_at timestamp_ntz"),
+    )
+
+
+def test_runs_do_not_store_the_whole_table_again(spark, scratch):
+    lines, listing = _daily_files(spark, 10)
+    for day in range(1, 11):
+        table = incremental.fold_subject_counts(spark, lines, listing, scratch, landed_before=T0 + dt.timedelta(days=day))
+    assert _rows(table) == [*((f"<urn:d-{day:03d}>", 1) for day in range(10)), ("<urn:shared>", 10)]
+    store = incremental.StoredTable(spark, scratch)
+    assert store.pieces(10) == [10, 9, 8] and store.files().count() == 10
+    # two rows a run, but nine where eight runs are merged
+    assert [store.rows("table", [version]).count() for version in range(1, 11)] == [2] * 7 + [9] + [2] * 2
