@@ -92,3 +92,12 @@ def test_runs_do_not_store_the_whole_table_again(spark, scratch):
     assert store.pieces(10) == [10, 9, 8] and store.files().count() == 10
     # two rows a run, but nine where eight runs are merged
     assert [store.rows("table", [version]).count() for version in range(1, 11)] == [2] * 7 + [9] + [2] * 2
+
+
+def test_upserts_keep_first_and_last_file_over_many_runs(spark, scratch):
+    lines, listing = _daily_files(spark, 9)
+    for day in range(1, 10):
+        table = incremental.upsert_statements(spark, lines, listing, scratch, landed_before=T0 + dt.timedelta(days=day))
+    shared = table.where("subject = '<urn:shared>'").select("occurrences", "first_file", "last_file")
+    assert _rows(shared) == [(9, "dumps/d-000.nt", "dumps/d-008.nt")] and table.count() == 10
+    assert incremental.StoredTable(spark, scratch).rows("table", [9]).count() == 2
