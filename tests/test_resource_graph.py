@@ -266,3 +266,13 @@ def test_nothing_in_nothing_out(spark):
     for measure in (reach.reach_estimates, neighbourhoods.clustering, neighbourhoods.core_numbers, inclusions.value_inclusions, identifying.identifying_predicates, sampling.class_sample):
         assert measure(none).isEmpty()
     assert all(part.isEmpty() for part in releases.compare_releases(none, none))
+
+
+def test_core_values_are_not_broadcast(spark):
+    # a triangle with one more node on it
+    links = [(1, 2), (1, 3), (2, 3), (3, 4)]
+    pairs = spark.createDataFrame([*links, *((b, a) for a, b in links)], "a bigint, b bigint")
+    values = spark.createDataFrame([(1, 2), (2, 2), (3, 3), (4, 1)], "id bigint, value bigint")
+    new = neighbourhoods.next_values(pairs, values)
+    assert sorted(map(tuple, new.collect())) == [(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 1, 1)]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
