@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ntscope.operators import identifying, inclusions, inference, neighbourhoods, reach, releases, sampling, shapes
 from ntscope.plans import publishing, resource_store
+from ntscope.session import work_dir
+from ntscope.sources import fs
 
 TRIPLES = "subject string, predicate string, object string"
 TYPE = "<urn:type>"
@@ -126,6 +128,15 @@ def test_releases_of_random_dumps(spark, seed):
     assert set(map(tuple, changes.collect())) == plain_changes(old, new)
 
 
+def test_reach_keeps_one_round_on_disk(spark):
+    folder = work_dir(spark, "rounds")
+    before = set(fs.list_names(spark, folder))
+    chain = [(f"<urn:{i}>", "<urn:p>", f"<urn:{i + 1}>") for i in range(4)]
+    assert {r.node: round(r.reach) for r in reach.reach_estimates(frame(spark, chain)).collect()} == {f"<urn:{i}>": 4 - i for i in range(5)}
+    (own,) = set(fs.list_names(spark, folder)) - before
+    assert len(fs.list_names(spark, f"{folder}/{own}")) == 1
+
+
 def test_reach_is_close_to_exact(spark):
     rows = made_up(5, 900, 1500)
     links = defaultdict(set)
