@@ -39,6 +39,7 @@ from ntscope.operators import stats
 from ntscope.operators.ingest import parse_ntriples
 from ntscope.sources import fs
 from ntscope.sources.dump import DEFAULT_FOLDER, is_scanned, scan_dump_lines
+from ntscope.sources.rounds import brief_shuffles
 
 
 #: Each power of this many runs is merged into one piece.
@@ -120,8 +121,9 @@ class StoredTable:
             rows = rows.unionByName(self.rows("table", taken_in, rows.schema))
             files = files.unionByName(self.rows("files", taken_in, files.schema))
         attempt = "attempt=a" + uuid.uuid4().hex
-        self.merge(rows).write.parquet(self._path("table", version, attempt))
-        files.write.parquet(self._path("files", version, attempt))
+        with brief_shuffles(self.spark):  # a long schedule would fill the disks with them
+            self.merge(rows).write.parquet(self._path("table", version, attempt))
+            files.write.parquet(self._path("files", version, attempt))
         fs.write_marker(self.spark, os.path.join(self.state_dir, "commits", f"{version}.{attempt}"))
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from ntscope.operators import stats
 from ntscope.operators.ingest import parse_ntriples
@@ -101,3 +104,21 @@ def test_upserts_keep_first_and_last_file_over_many_runs(spark, scratch):
     shared = table.where("subject = '<urn:shared>'").select("occurrences", "first_file", "last_file")
     assert _rows(shared) == [(9, "dumps/d-000.nt", "dumps/d-008.nt")] and table.count() == 10
     assert incremental.StoredTable(spark, scratch).rows("table", [9]).count() == 2
+
+
+def test_runs_leave_no_shuffle_files(spark, scratch):
+    def shuffle_files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        names = disk.getAllFiles().mkString("\n").split("\n")
+        return {os.path.basename(name) for name in names if "/shuffle_" in name}
+
+    rows = spark.range(100).select(F.col("id").cast("string").alias("subject"), F.lit(1).cast("bigint").alias("n")).repartition(3)
+    files = spark.createDataFrame([("dumps/a.nt",)], "file_name string")
+    store = incremental.StoredTable(spark, scratch, lambda df: df.groupBy("subject").agg(F.sum("n").alias("n")))
+    before = shuffle_files()
+    store.commit(1, rows, files)
+    for _ in range(50):  # they are deleted in the background
+        if shuffle_files() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffle_files() <= before and store.table(1).count() == 100
