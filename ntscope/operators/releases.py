@@ -75,10 +75,18 @@ def compare_releases(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFra
     Differences are ``(change, subject, predicate, object)`` with the labels of the
     statement's own release. Ambiguous nodes are ``(release, node, matches)``.
     """
-    label = lambda rows, name: rows.select(F.lit(name).alias("release"), *TERMS).distinct()
-    both = label(old, "removed").union(label(new, "added")).checkpoint()
-    colours = blank_node_colours(both).checkpoint()
-    keyed = both
+    label = lambda rows, name: rows.select(*TERMS, *(F.lit(name == r).alias(r) for r in ("removed", "added")))
+    has_blank = is_blank(F.col("subject")) | is_blank(F.col("object"))
+    # Only statements with blank nodes need colours; the others correspond if they are equal.
+    found = (
+        label(old, "removed").union(label(new, "added")).groupBy(*TERMS)
+        .agg(F.bool_or("removed").alias("removed"), F.bool_or("added").alias("added"))
+        .where(has_blank | (F.col("removed") != F.col("added"))).checkpoint()
+    )
+    releases = F.array_compact(F.array(*(F.when(F.col(r), F.lit(r)) for r in ("removed", "added"))))
+    found = found.select(F.explode(releases).alias("release"), *TERMS)
+    keyed = found.where(has_blank)
+    colours = blank_node_colours(keyed).checkpoint()
     for place in ("subject", "object"):
         names = colours.select("release", F.col("node").alias(place), F.col("colour").alias(f"{place}_key"))
         keyed = keyed.join(names, ["release", place], "left")
@@ -88,7 +96,7 @@ def compare_releases(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFra
     only = lambda own, other: keyed.where(F.col("release") == own).join(
         keyed.where(F.col("release") == other).select(*key), key, "left_anti"
     )
-    differences = only("removed", "added").union(only("added", "removed"))
+    differences = only("removed", "added").union(only("added", "removed")).select("release", *TERMS).union(found.where(~has_blank))
     sizes = colours.groupBy("colour").agg(*(F.count_if(F.col("release") == r).alias(r) for r in ("removed", "added"))).where("removed > 0 AND added > 0")
     ambiguous = colours.join(sizes, "colour").select(
         F.when(F.col("release") == "removed", F.lit("old")).otherwise(F.lit("new")).alias("release"),

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ntscope.operators import identifying, inclusions, inference, neighbourhoods, reach, releases, sampling, shapes
+from ntscope.operators import identifying, inclusions, inference, neighbourhoods, reach, releases, sampling, schema, shapes
 from ntscope.plans import publishing, resource_store
 from ntscope.session import work_dir
 from ntscope.sources import fs
@@ -128,6 +128,15 @@ def test_releases_of_random_dumps(spark, seed):
     assert set(map(tuple, changes.collect())) == plain_changes(old, new)
 
 
+def test_only_statements_with_blank_nodes_need_colours(spark, monkeypatch):
+    old, new = made_up(1), relabelled(made_up(1)[5:])
+    coloured, colours = [], releases.blank_node_colours
+    monkeypatch.setattr(releases, "blank_node_colours", lambda rows: coloured.extend(rows.collect()) or colours(rows))
+    changes, _ = releases.compare_releases(frame(spark, old), frame(spark, new))
+    assert {tuple(r) for r in changes.collect()} == plain_changes(old, new)
+    assert coloured and all("_:" in r.subject + r.object for r in coloured)
+
+
 def test_reach_keeps_one_round_on_disk(spark):
     folder = work_dir(spark, "rounds")
     before = set(fs.list_names(spark, folder))
