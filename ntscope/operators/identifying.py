@@ -30,12 +30,19 @@ def member_values(triples: DataFrame, least: float, type_predicate: str) -> tupl
 
 
 def tested(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(class, predicates, instances, unique)``: members that use the whole set, and whether no two agree on it."""
-    by_class = sets.groupBy("class").agg(F.collect_list("predicates").alias("sets"))
-    each = members.join(by_class, "class").select("class", "values", F.explode("sets").alias("predicates"))
+    """``(class, predicates, instances, unique)``: members that use the whole set, and whether no two agree on it.
+
+    The sets, few beside the members, are sent to every task, so a large class stays spread over
+    tasks. Members are counted by a set's number and a digest of their values, which takes little memory.
+    """
+    sets = sets.withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    by_class = sets.groupBy("class").agg(F.collect_list(F.struct("set", "predicates")).alias("sets"))
+    each = members.join(F.broadcast(by_class), "class").select("values", F.inline("sets"))
     each = each.where(F.forall("predicates", lambda p: F.map_contains_key("values", p)))
-    agreeing = each.groupBy("class", "predicates", F.transform("predicates", lambda p: F.element_at("values", p)).alias("agreed")).agg(F.count(F.lit(1)).alias("n"))
-    return agreeing.groupBy("class", "predicates").agg(F.sum("n").alias("instances"), (F.max("n") == 1).alias("unique"))
+    agreed = F.transform("predicates", lambda p: F.element_at("values", p))
+    agreeing = each.groupBy("set", *(F.xxhash64(F.lit(seed), agreed).alias(f"h{seed}") for seed in (1, 2))).agg(F.count(F.lit(1)).alias("n"))
+    counts = agreeing.groupBy("set").agg(F.sum("n").alias("instances"), (F.max("n") == 1).alias("unique"))
+    return sets.join(counts, "set").select("class", "predicates", "instances", "unique")
 
 
 def next_level(left: DataFrame) -> DataFrame:

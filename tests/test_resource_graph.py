@@ -28,6 +28,16 @@ def made_up(seed: int, nodes: int = 40, count: int = 150) -> list[tuple[str, str
     return rows + rows[:20]
 
 
+@pytest.fixture()
+def few_broadcasts(spark):
+    """Only joins that ask for it send a table to every task, as with large tables."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
 def frame(spark, rows):
     return spark.createDataFrame(rows, TRIPLES).repartition(3)
 
@@ -218,6 +228,13 @@ def test_identifying_predicates(spark):
     assert len({len(k) for _, k, _ in expected}) > 1 and len(got) == len(expected)
 
 
+def test_large_classes_stay_spread_over_tasks(spark, few_broadcasts):
+    members = spark.createDataFrame([("<urn:C>", {"<urn:p>": (1, 2)})], "class string, values map<string,struct<h1:bigint,h2:bigint>>")
+    rows = identifying.tested(members, spark.createDataFrame([("<urn:C>", ["<urn:p>"])], identifying.SETS))
+    assert "BroadcastHashJoin" in plan(rows)
+    assert [tuple(r) for r in rows.collect()] == [("<urn:C>", ["<urn:p>"], 1, True)]
+
+
 def test_sample_stands_for_the_class(spark):
     rows = [(f"<urn:n{i}>", TYPE, "<urn:Big>") for i in range(300)] + [(f"<urn:n{i}>", "<urn:p>", f'"{k}"') for i in range(300) for k in range(i % 7)]
     rows += [("<urn:n0>", "<urn:p>", '"x"')] * 400 + [("<urn:n1>", TYPE, "<urn:Small>")]
