@@ -23,12 +23,13 @@ def class_sets(triples: DataFrame, type_predicate: str = TYPE) -> DataFrame:
     return typed.groupBy("subject").agg(F.array_sort(F.collect_set("object")).alias("classes"))
 
 
-def class_link_summary(triples: DataFrame, type_predicate: str = TYPE) -> DataFrame:
+def class_link_summary(triples: DataFrame, type_predicate: str = TYPE, hub_links: int = 100_000) -> DataFrame:
     """Links per subject class, predicate and object class; '' stands for no class.
 
-    A link is a statement between resources other than a type statement. Both
-    sides of the first join are saved, so adaptive execution can split the links of a
-    hub. After it, links are counted per object, so no object is hot in the second.
+    A link is a statement between resources other than a type statement. The few
+    subjects with over ``hub_links`` links have their classes sent to every task, so
+    no task holds all links of a hub. After the first join, links are counted per
+    object, so no object is hot in the second.
     """
     links = triples.where((F.col("predicate") != type_predicate) & is_resource(F.col("object")))
     links = links.select("subject", "predicate", "object").checkpoint()
@@ -36,8 +37,12 @@ def class_link_summary(triples: DataFrame, type_predicate: str = TYPE) -> DataFr
     none = F.array(F.lit(""))
     of_subject = classes.withColumnRenamed("classes", "subject_classes")
     of_object = classes.select(F.col("subject").alias("object"), F.col("classes").alias("object_classes"))
+    hubs = links.groupBy("subject").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_links).select("subject")
+    hubs = hubs.join(of_subject, "subject", "left").checkpoint()
+    of_hubs = links.join(F.broadcast(hubs), "subject")
+    of_others = links.join(F.broadcast(hubs.select("subject")), "subject", "left_anti").join(of_subject, "subject", "left")
     by_object = (
-        links.join(of_subject, "subject", "left")
+        of_hubs.unionByName(of_others)
         .groupBy(F.coalesce("subject_classes", none).alias("subject_classes"), "predicate", "object")
         .agg(F.count(F.lit(1)).alias("links"))
     )

@@ -147,6 +147,13 @@ def test_only_statements_with_blank_nodes_need_colours(spark, monkeypatch):
     assert coloured and all("_:" in r.subject + r.object for r in coloured)
 
 
+def test_links_of_a_hub_stay_spread_over_tasks(spark, few_broadcasts):
+    triples = frame(spark, made_up(4))
+    rows = schema.class_link_summary(triples, TYPE, hub_links=20)
+    assert "BroadcastHashJoin" in plan(rows)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, schema.class_link_summary(triples, TYPE).collect()))
+
+
 def test_reach_keeps_one_round_on_disk(spark):
     folder = work_dir(spark, "rounds")
     before = set(fs.list_names(spark, folder))
