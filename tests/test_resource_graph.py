@@ -154,6 +154,13 @@ def test_links_of_a_hub_stay_spread_over_tasks(spark, few_broadcasts):
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, schema.class_link_summary(triples, TYPE).collect()))
 
 
+def test_statements_of_a_frequent_predicate_stay_spread_over_tasks(spark, few_broadcasts):
+    terms = spark.createDataFrame([(1, "<urn:a>"), (2, "<urn:p>")], "id bigint, term string")
+    rows = publishing.with_term_ids(frame(spark, [("<urn:a>", "<urn:p>", "<urn:a>")]), terms)
+    assert "BroadcastHashJoin" in plan(rows)
+    assert [tuple(r) for r in rows.collect()] == [(1, 2, 1)]
+
+
 def test_reach_keeps_one_round_on_disk(spark):
     folder = work_dir(spark, "rounds")
     before = set(fs.list_names(spark, folder))
