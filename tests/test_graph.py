@@ -62,3 +62,18 @@ def test_pagerank(spark, options):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node, i in idx.items():
         assert abs(got[node] - r[i]) <= 0.01 * r[i]
+
+
+@pytest.mark.parametrize("options", [{}, {"slice_links": 2}], ids=["no hubs", "hubs in slices"])
+def test_pagerank_of_closed_groups_takes_few_rounds(spark, options):
+    # 20 nodes lead into a node that links to itself, and a hub into a ring of two
+    edges = [(f"<urn:n{i}>", "<urn:end>") for i in range(20)] + [("<urn:end>", "<urn:end>")]
+    edges += [("<urn:hub>", f"<urn:m{i}>") for i in range(4)] + [(f"<urn:m{i}>", "<urn:r0>") for i in range(4)]
+    edges += [("<urn:r0>", "<urn:r1>"), ("<urn:r1>", "<urn:r0>")]
+    got = {r.node: r.rank for r in graph.pagerank(_triples(spark, edges), max_rounds=24, **options).collect()}
+    base = 0.15 / len(got)  # no node lacks links here
+    end = (base + 20 * 0.85 * base) / 0.15
+    assert abs(got["<urn:end>"] - end) <= 1e-4 * end
+    given = base + 4 * 0.85 * (base + 0.85 * base / 4)
+    r0 = (given + 0.85 * base) / (1 - 0.85**2)
+    assert abs(got["<urn:r0>"] - r0) <= 1e-4 * r0
