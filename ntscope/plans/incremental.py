statement_table_upsert: sort stored statements once, after the shuffle

Symptom: Merging stored versions of the statement table spills to disk when a task has little memory.
Evidence: Each version holds a statement once, so combining rows before the shuffle removed 2,000 of 2.34 million rows in the last merge, yet every task sorted all it had read for that, up to 92 MB; each row also carried its file names four times. In ten runs over 0.11 GB of lines with 1.2 GB of memory for six tasks, 571 MB were spilled.
Fix: Statements are counted once per run with the usual combining before the shuffle. Merges of versions deal rows out by statement first and sort them once, with each file name once per place. The stored format stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4474 -> 2260 s, shuffle 8.36 -> 7.91 GB, spill 1.32 -> 0.00 GB, read 74.89 -> 12.58 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 18479 -> 14955 s, shuffle 49.74 -> 47.35 GB, spill 8.45 -> 0.00 GB, read 507.34 -> 232.82 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1107 -> 336 MB; with hot keys, at 1 GB of input CPU 3931 -> 2238 s, shuffle 8.36 -> 7.91 GB, spill 0.87 -> 0.00 GB, read 74.89 -> 12.58 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 906 -> 302 MB.

@@ -113,16 +113,19 @@ class StoredTable:
         return self.rows("files", self.pieces(self.version() if version is None else version), "file_name string")
 
     def commit(self, version: int, rows: DataFrame, files: DataFrame) -> None:
-        """Store the rows and files of one run, merged with those of the runs that ``version`` takes in."""
+        """Store the rows and files of one run, merged with those of the runs that ``version`` takes in.
+
+        ``rows`` has one row per key.
+        """
         if version in self._commits():
             raise RuntimeError(f"version {version} of {self.state_dir} is already committed")
         taken_in = self.pieces(version - 1, first_merged(version) - 1)
         if taken_in:
-            rows = rows.unionByName(self.rows("table", taken_in, rows.schema))
+            rows = self.merge(rows.unionByName(self.rows("table", taken_in, rows.schema)))
             files = files.unionByName(self.rows("files", taken_in, files.schema))
         attempt = "attempt=a" + uuid.uuid4().hex
         with brief_shuffles(self.spark):  # a long schedule would fill the disks with them
-            self.merge(rows).write.parquet(self._path("table", version, attempt))
+            rows.write.parquet(self._path("table", version, attempt))
             files.write.parquet(self._path("files", version, attempt))
         fs.write_marker(self.spark, os.path.join(self.state_dir, "commits", f"{version}.{attempt}"))
 
@@ -159,8 +162,8 @@ def fold_new_files(
     """One scheduled run: fold the statements of new files into the stored table.
 
     ``count`` turns statements (with ``file_name``, ``line_no`` and the three
-    terms, plus the file's ``modified_at`` and the run's ``run``) into partial
-    rows; ``merge`` aggregates the union of stored and partial rows by key.
+    terms, plus the file's ``modified_at`` and the run's ``run``) into one row
+    per key; ``merge`` aggregates the rows of several versions by key.
     Returns the newest committed table.
     """
     store = StoredTable(spark, state_dir, merge)
@@ -176,9 +179,9 @@ def fold_new_files(
     statements = parse_ntriples(run_lines, keep=["modified_at"]).withColumn(
         "run", F.lit(version + 1)
     )
-    partial = count(statements)
-    store.commit(version + 1, partial, fresh.select("file_name"))
-    return store.table(version + 1, partial.schema)
+    counted = count(statements)
+    store.commit(version + 1, counted, fresh.select("file_name"))
+    return store.table(version + 1, counted.schema)
 
 
 def _term_counts(statements: DataFrame) -> DataFrame:
@@ -212,22 +215,38 @@ def fold_subject_counts(
     )
 
 
-def _statement_partials(statements: DataFrame) -> DataFrame:
+STATEMENT = ["subject", "predicate", "object"]
+
+
+def _with_files(rows: DataFrame) -> DataFrame:
+    # stored as the place in the merge order, o, beside the file's name, f
+    first, last = (F.struct(F.col(c).alias("o"), F.col(c)["file_name"].alias("f")).alias(c) for c in ("first", "last"))
+    return rows.select(*STATEMENT, "occurrences", first, last)
+
+
+def _statement_counts(statements: DataFrame) -> DataFrame:
     # merge order: run, then landing time, then file name
-    order = F.struct(F.col("run"), F.col("modified_at"), F.col("file_name"))
-    return statements.select(
-        "subject", "predicate", "object",
-        F.lit(1).cast("bigint").alias("occurrences"),
-        F.struct(order.alias("o"), F.col("file_name").alias("f")).alias("first"),
-        F.struct(order.alias("o"), F.col("file_name").alias("f")).alias("last"),
+    order = F.struct("run", "modified_at", "file_name")
+    return _with_files(
+        statements.groupBy(*STATEMENT).agg(
+            F.count(F.lit(1)).alias("occurrences"), F.min(order).alias("first"), F.max(order).alias("last")
+        )
     )
 
 
 def _merge_statements(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("subject", "predicate", "object").agg(
-        F.sum("occurrences").cast("bigint").alias("occurrences"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+    """One row per statement from several versions, each of which has it once at most.
+
+    So few rows can be combined before the shuffle that sorting them there does
+    not pay: they are dealt out by statement first, and sorted once.
+    """
+    places = rows.select(*STATEMENT, "occurrences", F.col("first.o").alias("first"), F.col("last.o").alias("last"))
+    return _with_files(
+        places.repartition(*STATEMENT).groupBy(*STATEMENT).agg(
+            F.sum("occurrences").cast("bigint").alias("occurrences"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
     )
 
 
@@ -243,7 +262,7 @@ def upsert_statements(
     with ``first_file`` and ``last_file``.
     """
     stored = fold_new_files(
-        spark, lines, listing, state_dir, _statement_partials, _merge_statements, landed_before
+        spark, lines, listing, state_dir, _statement_counts, _merge_statements, landed_before
     )
     return statement_view(stored)
 

@@ -106,6 +106,27 @@ def test_upserts_keep_first_and_last_file_over_many_runs(spark, scratch):
     assert incremental.StoredTable(spark, scratch).rows("table", [9]).count() == 2
 
 
+def test_stored_statements_are_sorted_only_after_the_shuffle(spark, scratch):
+    lines, listing = _daily_files(spark, 9)
+    for day in range(1, 10):
+        table = incremental.upsert_statements(spark, lines, listing, scratch, landed_before=T0 + dt.timedelta(days=day))
+    above, below = table._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in above and "Sort" not in below and "Aggregate" not in below
+
+
+def test_upserts_count_repeats_within_a_run_and_skip_files_without_statements(spark, scratch):
+    # made-up lines: a statement that comes three times a day, a line that is none, a blank line
+    day_lines = ["<urn:a> <urn:p> <urn:b> ."] * 3 + ["bad", ""]
+    names = [f"dumps/e-{day:03d}.nt" for day in range(10)]
+    rows = [(name, n, 0, v) for name in names[1:] for n, v in enumerate(day_lines, 1)] + [(names[0], 1, 0, "bad")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, byte_offset bigint, value string")
+    landed = [(name, 1, T0 + dt.timedelta(days=day)) for day, name in enumerate(names)]
+    listing = spark.createDataFrame(landed, "file_name string, byte_size bigint, modified_at timestamp_ntz")
+    for day in (1, 2, 4, 5, 6, 7, 8, 9, 10):
+        table = incremental.upsert_statements(spark, lines, listing, scratch, landed_before=T0 + dt.timedelta(days=day))
+    assert _rows(table) == [("<urn:a>", "<urn:p>", "<urn:b>", 27, names[1], names[9])]
+
+
 def test_runs_leave_no_shuffle_files(spark, scratch):
     def shuffle_files():
         disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
