incremental_term_stats_merge: read only row groups that hold new files

Symptom: Every daily run reads a large part of the line table again, so cost rises with the number of runs as well as with the data.
Evidence: 77 runs over 2.7 million lines read 46.5 million rows. The scan got only the first and the last name of a run's new files, and row groups with any name in between were read; one late file or backup widens that range.
Fix: The scan gets the names themselves, up to 100, in lists short enough for it to check each name against the row groups. Runs with more new files use the range as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2916 -> 1625 s, shuffle 4.87 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 74.15 -> 11.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15135 -> 11715 s, shuffle 29.41 -> 29.40 GB, spill 0.00 -> 0.00 GB, read 502.40 -> 228.61 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 2895 -> 2048 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 74.15 -> 11.93 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -30,8 +30,10 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +47,12 @@ from ntscope.sources.rounds import brief_shuffles
 #: Each power of this many runs is merged into one piece.
 MERGED_RUNS = 8
 
+#: A run with more new files looks for the range of their names, not for each name.
+NAMED_FILES = 100
+
+#: Spark's Parquet scan looks for each value of a list that is no longer than this.
+SCANNED_LIST = 10
+
 
 def first_merged(version: int) -> int:
     """The earliest run whose rows are merged into those of ``version``."""
@@ -150,6 +158,20 @@ def new_files(
     return files
 
 
+def _in_files(files: DataFrame) -> Column | None:
+    """Whether a line may be of one of the files, None without files.
+
+    The condition reaches the Parquet scan, which skips the row groups of other files.
+    """
+    name = F.col("file_name")
+    names = sorted(row[0] for row in files.select("file_name").limit(NAMED_FILES + 1).collect())
+    if len(names) > NAMED_FILES:
+        return name.between(*files.agg(F.min("file_name"), F.max("file_name")).first())
+    # of a longer list the scan would only look for the bounds
+    lists = [name.isin(names[i : i + SCANNED_LIST]) for i in range(0, len(names), SCANNED_LIST)]
+    return reduce(or_, lists) if lists else None
+
+
 def fold_new_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -170,12 +192,10 @@ def fold_new_files(
     version = store.version()
     done = store.files(version)
     fresh = new_files(listing, done, landed_before=landed_before).checkpoint()
-    # the names' bounds reach the Parquet scan, which skips the row groups of other files
-    first, last = fresh.agg(F.min("file_name"), F.max("file_name")).first()
-    if first is None:
+    in_fresh = _in_files(fresh)
+    if in_fresh is None:
         return store.table(version)
-    in_bounds = lines.where(F.col("file_name").between(first, last))
-    run_lines = scan_dump_lines(in_bounds).join(fresh, "file_name")
+    run_lines = scan_dump_lines(lines.where(in_fresh)).join(fresh, "file_name")
     statements = parse_ntriples(run_lines, keep=["modified_at"]).withColumn(
         "run", F.lit(version + 1)
     )

@@ -127,6 +127,29 @@ def test_upserts_count_repeats_within_a_run_and_skip_files_without_statements(sp
     assert _rows(table) == [("<urn:a>", "<urn:p>", "<urn:b>", 27, names[1], names[9])]
 
 
+def test_scan_looks_for_each_new_file(spark, scratch):
+    lines, listing = _daily_files(spark, 12)
+    lines.write.parquet(os.path.join(scratch, "lines"))
+    stored = spark.read.parquet(os.path.join(scratch, "lines"))
+    # the first and the last name, between which all other files lie
+    ends = listing.where(F.col("file_name").isin("dumps/d-000.nt", "dumps/d-011.nt"))
+    found = stored.where(incremental._in_files(ends))
+    pushed = found._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
+    assert "In(file_name, [dumps/d-000.nt,dumps/d-011.nt])" in pushed
+    assert found.count() == 4
+    many = stored.where(incremental._in_files(listing))
+    assert many.count() == stored.count() == 24
+    assert incremental._in_files(listing.limit(0)) is None
+
+
+def test_many_new_files_are_found_by_the_range_of_their_names(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "NAMED_FILES", 3)
+    lines, listing = _daily_files(spark, 6)
+    for day in (4, 6):
+        table = incremental.fold_subject_counts(spark, lines, listing, scratch, landed_before=T0 + dt.timedelta(days=day))
+    assert _rows(table) == [*((f"<urn:d-{day:03d}>", 1) for day in range(6)), ("<urn:shared>", 6)]
+
+
 def test_runs_leave_no_shuffle_files(spark, scratch):
     def shuffle_files():
         disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
