@@ -150,6 +150,16 @@ def test_many_new_files_are_found_by_the_range_of_their_names(spark, scratch, mo
     assert _rows(table) == [*((f"<urn:d-{day:03d}>", 1) for day in range(6)), ("<urn:shared>", 6)]
 
 
+def test_a_run_that_takes_in_no_other_is_not_merged(spark, scratch):
+    def merge(rows):
+        raise AssertionError("the counts of one run have each key once already")
+
+    store = incremental.StoredTable(spark, scratch, merge)
+    rows = spark.createDataFrame([("<urn:a>", 2), ("<urn:b>", 1)], "subject string, n bigint")
+    store.commit(1, rows, spark.createDataFrame([("dumps/a.nt",)], "file_name string"))
+    assert _rows(store.table(1)) == [("<urn:a>", 2), ("<urn:b>", 1)]
+
+
 def test_runs_leave_no_shuffle_files(spark, scratch):
     def shuffle_files():
         disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
